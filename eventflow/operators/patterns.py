@@ -92,20 +92,46 @@ def followed_by_within(
     )
 
 
-def _run_table(pdf: pd.DataFrame, n_states: int, table: np.ndarray, alert: np.ndarray, codes: dict, other: int):
-    # For one (key, bucket), in order: the state after every row and whether
-    # it alerts, for every possible state at the bucket's start.
-    ev = pdf["__event"].map(lambda e: codes.get(e, other)).to_numpy(dtype=np.int64)
-    state = np.arange(n_states)
-    states, alerts = [], []
-    for e in ev:
-        alerts.append(alert[state, e].copy())
-        state = table[state, e]
-        states.append(state.copy())
-    out = pdf.drop(columns=["__event"]).copy()
-    out["__states"] = [s.tolist() for s in states]
-    out["__alerts"] = [a.tolist() for a in alerts]
-    return out
+def _trace_machine(key: str, order_cols: list[str], k: int, table: np.ndarray, fire: np.ndarray, codes: dict, other: int):
+    # Rows arrive sorted by (key, bucket, order).  For each row: the state
+    # after it and whether it alerts, for every state the bucket could start
+    # in.  The state vector restarts at the identity for each (key, bucket).
+    def run(batches):
+        cur = None
+        state = np.arange(k)
+        for pdf in batches:
+            states, alerts = [], []
+            for kv, b, e in zip(pdf[key], pdf["__bucket"], pdf["__event"]):
+                if (kv, b) != cur:
+                    cur, state = (kv, b), np.arange(k)
+                code = codes.get(e, other)
+                alerts.append(fire[state, code].tolist())
+                state = table[state, code]
+                states.append(state.tolist())
+            out = pdf.drop(columns=["__event"])
+            out["__states"] = states
+            out["__alerts"] = alerts
+            yield out
+
+    return run
+
+
+def _compose_entries(key: str):
+    # Summary rows (key, bucket, f) sorted by key and bucket: the state each
+    # bucket starts in is the composition of the earlier buckets' functions
+    # applied to the initial state 0.
+    def run(batches):
+        cur, state = None, 0
+        for pdf in batches:
+            entry = []
+            for kv, f in zip(pdf[key], pdf["__f"]):
+                if kv != cur:
+                    cur, state = kv, 0
+                entry.append(state)
+                state = int(f[state])
+            yield pd.DataFrame({key: pdf[key], "__bucket": pdf["__bucket"], "__entry": entry})
+
+    return run
 
 
 def state_machine(
@@ -127,8 +153,8 @@ def state_machine(
     ``states[0]``.  Returns the alerting rows.
 
     The rows of a key are cut into buckets of the order.  Within a bucket
-    the machine is run once from every state (``applyInPandas`` per key and
-    bucket), giving the bucket's state-to-state function.  Composing those
+    the machine is run once from every state (one sorted scan per
+    partition), giving the bucket's state-to-state function.  Composing those
     small functions over each key's buckets gives the true start state of
     every bucket, so no task ever holds more than one bucket of one key.
     """
@@ -152,32 +178,19 @@ def state_machine(
         .add("__alerts", T.ArrayType(T.BooleanType()))
     )
 
-    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols, kind="stable")
-        return _run_table(pdf, k, table, fire, codes, other_code)
-
-    traced = staged.groupBy(key, "__bucket").applyInPandas(per_bucket, schema=schema)
+    ordered = staged.repartition(key, "__bucket").sortWithinPartitions(key, "__bucket", *order_cols)
+    traced = ordered.mapInPandas(_trace_machine(key, order_cols, k, table, fire, codes, other_code), schema=schema)
 
     # The bucket's function is the state vector after its last row.
     last = F.max(F.struct(*[F.col(c) for c in order_cols], F.col("__states").alias("s")))
     funcs = traced.groupBy(key, "__bucket").agg(last.alias("__last")).select(
         key, "__bucket", F.col("__last.s").alias("__f")
     )
-
-    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__bucket")
-        entry, state = [], 0
-        for f in pdf["__f"]:
-            entry.append(state)
-            state = int(f[state])
-        return pd.DataFrame({"__key": pdf["__key"].to_numpy(), "__bucket": pdf["__bucket"].to_numpy(), "__entry": entry})
-
     key_type = df.schema[key].dataType.simpleString()
     entries = (
-        funcs.withColumnRenamed(key, "__key")
-        .groupBy("__key")
-        .applyInPandas(compose, schema=f"__key {key_type}, __bucket bigint, __entry bigint")
-        .withColumnRenamed("__key", key)
+        funcs.repartition(key)
+        .sortWithinPartitions(key, "__bucket")
+        .mapInPandas(_compose_entries(key), schema=f"{key} {key_type}, __bucket bigint, __entry bigint")
     )
     joined = traced.join(entries, on=[key, "__bucket"], how="inner")
     alerted = joined.where(F.element_at(F.col("__alerts"), (F.col("__entry") + 1).cast("int")))

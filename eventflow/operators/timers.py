@@ -8,7 +8,6 @@ when the previous one fired, needs sequential per-key logic.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +32,35 @@ def every_nth(
     return numbered.where(F.col("n") % n == 0)
 
 
-def _session_timers(pdf: pd.DataFrame, delay_ms: int) -> pd.DataFrame:
-    # Rows arrive as (key, ts, rows at ts) sorted by ts.  The first row arms
-    # a timer at ts + delay; after a timer fires, the first later row arms
-    # the next one.  pv is the number of rows at or before the timer.
-    ts = pdf["ts"].to_numpy(dtype=np.int64)
-    order = np.argsort(ts, kind="stable")
-    ts = ts[order]
-    cum = np.cumsum(pdf["rows"].to_numpy(dtype=np.int64)[order]) + int(pdf["base"].iloc[0])
-    timers, pvs = [], []
-    i = 0
-    while i < len(ts):
-        t = ts[i] + delay_ms
-        last = np.searchsorted(ts, t, side="right") - 1
-        timers.append(t)
-        pvs.append(cum[last])
-        i = last + 1
-    return pd.DataFrame({"key": pdf["key"].iloc[0], "timer_ms": timers, "pv": pvs})
+def _scan_timers(delay_ms: int):
+    # Rows arrive sorted by (key, run, ts), one row per distinct time with
+    # its row count and the key's rows before the run ("base").  Within a
+    # run the first row arms a timer at ts + delay; the first row after the
+    # timer reports the count so far and arms the next one.  State is one
+    # timer and one count, carried across batches.
+    def run(batches):
+        cur = None
+        timer = None
+        cum = 0
+        for pdf in batches:
+            out_k, out_t, out_p = [], [], []
+            for k, r, ts, rows, base in zip(pdf["key"], pdf["run"], pdf["ts"], pdf["rows"], pdf["base"]):
+                if (k, r) != cur:
+                    if cur is not None and timer is not None:
+                        out_k.append(cur[0]); out_t.append(timer); out_p.append(cum)
+                    cur, timer, cum = (k, r), None, int(base)
+                if timer is not None and ts > timer:
+                    out_k.append(k); out_t.append(timer); out_p.append(cum)
+                    timer = None
+                if timer is None:
+                    timer = int(ts) + delay_ms
+                cum += int(rows)
+            if out_k:
+                yield pd.DataFrame({"key": out_k, "timer_ms": out_t, "pv": out_p})
+        if cur is not None and timer is not None:
+            yield pd.DataFrame({"key": [cur[0]], "timer_ms": [timer], "pv": [cum]})
+
+    return run
 
 
 def periodic_counts(df: DataFrame, key: str, ts_col: str, delay_ms: int, bucket_ms: int = 600_000) -> DataFrame:
@@ -59,9 +70,10 @@ def periodic_counts(df: DataFrame, key: str, ts_col: str, delay_ms: int, bucket_
     A gap longer than the delay between consecutive rows always ends the
     chain of timers, so the chain restarts in each run of rows separated by
     such gaps.  Rows are first reduced to counts per (key, time); each run is
-    then walked with a binary search per timer (``applyInPandas``), and the
-    lifetime count is the run's own count plus the key's rows before the
-    run, a two-level running sum.
+    then walked once in time order by a per-partition scan that keeps one
+    timer and one count (``mapInPandas`` over rows hash-partitioned by
+    ``(key, run)`` and sorted), and the count starts from the key's rows
+    before the run, a two-level running sum.
     """
     per_ts = df.groupBy(key, F.col(ts_col).alias("ts")).agg(F.count(F.lit(1)).alias("rows"))
     order = [F.col("ts").asc()]
@@ -77,7 +89,6 @@ def periodic_counts(df: DataFrame, key: str, ts_col: str, delay_ms: int, bucket_
         starts, [key], order, bucket,
         [Agg("run", "max", F.col("__run_start")), Agg("__run_base", "max", F.struct(F.col("__run_start"), F.col("__base")))],
     ).select(F.col(key).alias("key"), "run", "ts", "rows", F.col("__run_base.__base").alias("base"))
-    out = runs.groupBy("key", "run").applyInPandas(
-        lambda pdf: _session_timers(pdf, delay_ms), schema="key string, timer_ms bigint, pv bigint"
-    )
+    ordered = runs.repartition("key", "run").sortWithinPartitions("key", "run", "ts")
+    out = ordered.mapInPandas(_scan_timers(delay_ms), schema="key string, timer_ms bigint, pv bigint")
     return out.withColumnRenamed("key", key)

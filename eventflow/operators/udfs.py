@@ -140,6 +140,48 @@ def window_aggregate(
     )
 
 
+def _complete_groups(keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame]):
+    # Rows arrive sorted by the group keys.  Batches are cut so that fn
+    # always receives whole groups: the trailing, possibly unfinished group
+    # of a batch is carried into the next one.
+    def same(a, b) -> bool:
+        return all((x is None and y is None) or x == y for x, y in zip(a, b))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            tail = tuple(pdf[k].iloc[-1] for k in keys)
+            cut = len(pdf)
+            while cut > 0 and same(tuple(pdf[k].iloc[cut - 1] for k in keys), tail):
+                cut -= 1
+            done, carry = pdf.iloc[:cut], pdf.iloc[cut:]
+            if len(done):
+                yield fn(done)
+        if carry is not None and len(carry):
+            yield fn(carry)
+
+    return run
+
+
+def apply_to_groups(
+    df: DataFrame, keys: list[str], order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Run ``fn`` over whole groups of rows, many groups per call.
+
+    Rows are hash-partitioned by ``keys`` and sorted by ``keys`` then
+    ``order``; ``fn`` receives a pandas DataFrame holding one or more
+    *complete* groups (typically handled with ``pdf.groupby(keys)``).
+    One Python call per batch instead of per group keeps the cost per group
+    low when groups are small and many.
+    """
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInPandas(_complete_groups(keys, fn), schema=schema)
+
+
 def window_apply(
     df: DataFrame,
     keys: list[str],
@@ -147,11 +189,14 @@ def window_apply(
     size_ms: int,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
+    order: list[str] | None = None,
 ) -> DataFrame:
-    """Apply ``fn`` to all rows of one key and tumbling window at once.
+    """Apply ``fn`` to all rows of each key and tumbling window at once.
 
-    Groups are bounded by the window, and ``fn`` sees them as a pandas
-    DataFrame with a ``window_start_ms`` column.
+    ``fn`` receives complete (key, window) groups, with a
+    ``window_start_ms`` column, sorted by ``order`` within each group.
+    Groups are bounded by the window.
     """
     start = bucket_start(ts_col, size_ms)
-    return df.withColumn("window_start_ms", start).groupBy(*keys, "window_start_ms").applyInPandas(fn, schema=schema)
+    staged = df.withColumn("window_start_ms", start)
+    return apply_to_groups(staged, [*keys, "window_start_ms"], order or [ts_col], fn, schema)

@@ -87,20 +87,26 @@ FROM click_log WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL GROUP BY ALL
 """
 
 
-def approx_window_uv(spark: SparkSession, base_dir: str, size_ms: int = TEN_S, rsd: float = 0.01) -> DataFrame:
-    """Distinct visitors per tumbling window from a fixed-size HyperLogLog++ sketch."""
+def _hll_estimate(col: str, lg_k: int) -> "F.Column":
+    # A HyperLogLog sketch of at most 2^lg_k registers per group: exact
+    # while a group is small, about 1.6% relative error at lg_k = 12.
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))).cast("bigint")
+
+
+def approx_window_uv(spark: SparkSession, base_dir: str, size_ms: int = TEN_S, lg_k: int = 12) -> DataFrame:
+    """Distinct visitors per tumbling window from a bounded-size HyperLogLog sketch."""
     out = windows.tumbling_aggregate(
-        _with_user(spark, base_dir), [], "ts_ms", size_ms, [F.approx_count_distinct("user_id", rsd).alias("uv_est")]
+        _with_user(spark, base_dir), [], "ts_ms", size_ms, [_hll_estimate("user_id", lg_k).alias("uv_est")]
     )
     return out.select("window_start_ms", "window_end_ms", "uv_est")
 
 
-def approx_hourly_url_uv(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct visitors per url and hour from a fixed-size HyperLogLog++ sketch."""
+def approx_hourly_url_uv(spark: SparkSession, base_dir: str, lg_k: int = 12) -> DataFrame:
+    """Distinct visitors per url and hour from a bounded-size HyperLogLog sketch."""
     rows = clicks(spark, base_dir).where(
         F.col("user_id").isNotNull() & F.col("url").isNotNull() & F.col("ts_ms").isNotNull()
     )
-    out = windows.tumbling_aggregate(rows, ["url"], "ts_ms", HOUR, [F.approx_count_distinct("user_id", rsd).alias("uv_est")])
+    out = windows.tumbling_aggregate(rows, ["url"], "ts_ms", HOUR, [_hll_estimate("user_id", lg_k).alias("uv_est")])
     return out.select("url", "window_start_ms", "window_end_ms", "uv_est")
 
 
@@ -349,20 +355,20 @@ FROM click_log WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL GROUP BY ALL
 
 
 def _window_summary(pdf):
+    # Whole (user, window) groups, each sorted by event time then seq.
     import pandas as pd
 
-    pdf = pdf.sort_values(["ts_ms", "seq"], kind="stable")
-    urls = pdf["url"].dropna()
-    return pd.DataFrame(
-        {
-            "user_id": [pdf["user_id"].iloc[0]],
-            "window_start_ms": [int(pdf["window_start_ms"].iloc[0])],
-            "window_end_ms": [int(pdf["window_start_ms"].iloc[0]) + TEN_S],
-            "clicks": [len(pdf)],
-            "first_url": [urls.iloc[0] if len(urls) else None],
-            "last_url": [urls.iloc[-1] if len(urls) else None],
-        }
-    )
+    urls = pdf.dropna(subset=["url"])
+    g = pdf.groupby(["user_id", "window_start_ms"], sort=False)
+    u = urls.groupby(["user_id", "window_start_ms"], sort=False)["url"]
+    out = g.size().rename("clicks").to_frame()
+    out["first_url"] = u.first()
+    out["last_url"] = u.last()
+    out = out.reset_index()
+    out["window_end_ms"] = out["window_start_ms"] + TEN_S
+    out["first_url"] = out["first_url"].astype(object).where(out["first_url"].notna(), None)
+    out["last_url"] = out["last_url"].astype(object).where(out["last_url"].notna(), None)
+    return out[["user_id", "window_start_ms", "window_end_ms", "clicks", "first_url", "last_url"]]
 
 
 def window_apply(spark: SparkSession, base_dir: str, size_ms: int = TEN_S) -> DataFrame:
@@ -374,6 +380,7 @@ def window_apply(spark: SparkSession, base_dir: str, size_ms: int = TEN_S) -> Da
     return apply_fn(
         rows, ["user_id"], "ts_ms", size_ms, _window_summary,
         "user_id string, window_start_ms bigint, window_end_ms bigint, clicks bigint, first_url string, last_url string",
+        order=["ts_ms", "seq"],
     )
 
 

@@ -34,8 +34,9 @@ def last_url_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LAST_URL_PER_USER_SQL = """
-SELECT user_id, arg_max(url, (arrival_ms, seq)) AS url, arg_max(seq, (arrival_ms, seq)) AS last_seq
-FROM click_log WHERE user_id IS NOT NULL GROUP BY user_id
+SELECT user_id, l.u AS url, l.s AS last_seq FROM (
+  SELECT user_id, arg_max({'u': url, 's': seq}, (arrival_ms, seq)) AS l
+  FROM click_log WHERE user_id IS NOT NULL GROUP BY user_id)
 """
 
 

@@ -17,6 +17,7 @@ from typing import Protocol
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_text_rolling(lines: DataFrame, path: str, max_file_bytes: int = 1 << 30, line_col: str = "line") -> None:
@@ -122,7 +123,7 @@ def assign_batches(df: DataFrame, batch_size: int = 10) -> DataFrame:
             offset += len(pdf)
             yield pdf.assign(batch_id=(task << 32) + (idx.to_numpy() // batch_size))
 
-    schema = df.schema.add("batch_id", "bigint")
+    schema = T.StructType(df.schema.fields + [T.StructField("batch_id", T.LongType())])
     return df.mapInPandas(tag, schema=schema)
 
 
