@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,17 +62,44 @@ def string_hash32(s: Column | str) -> Column:
     32-bit integer; the empty string gives 0 and null gives null.
     """
     s = _col(s)
-    hexed = F.hex(F.encode(s, "UTF-16BE"))
-    n_units = F.length(hexed) / 4
-    units = F.transform(
-        F.sequence(F.lit(0), (n_units - 1).cast("int")),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"),
-    )
+    # Four hex digits per UTF-16 code unit, split once into an array.
+    units = F.filter(F.split(F.hex(F.encode(s, "UTF-16BE")), r"(?<=\G.{4})"), lambda c: c != F.lit(""))
     folded = F.aggregate(
         units,
         F.lit(0).cast("bigint"),
-        lambda acc, c: F.pmod(acc * 31 + c, F.lit(_TWO_POW_32)),
+        lambda acc, c: F.pmod(acc * 31 + F.conv(c, 16, 10).cast("bigint"), F.lit(_TWO_POW_32)),
     )
-    unsigned = F.when(n_units == 0, F.lit(0).cast("bigint")).otherwise(folded)
+    unsigned = F.when(s == F.lit(""), F.lit(0).cast("bigint")).otherwise(folded)
     signed = F.when(unsigned >= _TWO_POW_31, unsigned - _TWO_POW_32).otherwise(unsigned)
     return F.when(s.isNull(), F.lit(None)).otherwise(signed).cast("int")
+
+
+def string_hash32_values(values: pd.Series) -> pd.Series:
+    """``string_hash32`` for a pandas Series of strings, vectorized with numpy.
+
+    All strings of the batch are encoded to UTF-16 code units at once; each
+    unit is multiplied by the power of 31 for its distance from the end of
+    its string (all modulo 2^32), and the products are summed per string.
+    """
+    import numpy as np
+
+    mask = np.uint64(0xFFFFFFFF)
+    valid = values.notna().to_numpy()
+    out = np.zeros(len(values), dtype=np.int64)
+    encoded = [v.encode("utf-16-be") for v in values[valid].tolist()]
+    if encoded:
+        lens = np.fromiter((len(e) // 2 for e in encoded), dtype=np.int64, count=len(encoded))
+        units = np.frombuffer(b"".join(encoded), dtype=">u2").astype(np.uint64)
+        starts = np.concatenate(([0], np.cumsum(lens)[:-1]))
+        exponent = np.repeat(starts + lens, lens) - 1 - np.arange(int(lens.sum()))
+        powers = np.ones(int(lens.max()) + 1, dtype=np.uint64)
+        for k in range(1, len(powers)):
+            powers[k] = (powers[k - 1] * np.uint64(31)) & mask
+        terms = (units * powers[exponent]) & mask
+        sums = np.zeros(len(encoded), dtype=np.uint64)
+        filled = lens > 0
+        if filled.any():
+            sums[filled] = np.add.reduceat(terms, starts[filled]) & mask
+        signed = sums.astype(np.int64)
+        out[valid] = np.where(signed >= 2**31, signed - 2**32, signed)
+    return pd.Series(out, index=values.index).astype("Int32").where(valid, None)

@@ -22,17 +22,32 @@ CASE WHEN s IS NULL THEN CAST(NULL AS INT)
      WHEN s = '' THEN 0
      ELSE CAST(
        (aggregate(
-          transform(sequence(0, CAST(length(hex(encode(s, 'UTF-16BE'))) / 4 AS INT) - 1),
-                    i -> CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT)),
+          filter(split(hex(encode(s, 'UTF-16BE')), '(?<=\\\\G.{4})'), c -> c != ''),
           CAST(0 AS BIGINT),
-          (acc, c) -> pmod(acc * 31 + c, 4294967296)) + 2147483648) % 4294967296 - 2147483648
+          (acc, c) -> pmod(acc * 31 + CAST(conv(c, 16, 10) AS BIGINT), 4294967296)) + 2147483648) % 4294967296 - 2147483648
        AS INT)
 END
 """
 
 
 def register_string_hash(spark: SparkSession, name: str = "string_hash32") -> None:
-    """Register ``name(s STRING) -> INT``, the 32-bit polynomial string hash."""
+    """Register ``name(s STRING) -> INT``, the 32-bit polynomial string hash.
+
+    Registered as an Arrow-batched pandas function: a batch of strings is
+    hashed with a handful of numpy operations, several times faster than
+    evaluating the fold as a SQL lambda per character.
+    """
+    from eventflow.functions.text import string_hash32_values
+
+    spark.udf.register(name, F.pandas_udf(string_hash32_values, "int"))
+
+
+def register_string_hash_sql(spark: SparkSession, name: str = "string_hash32_sql") -> None:
+    """Register the same hash as a SQL function with a pure expression body.
+
+    It needs no Python workers (useful where none are available) but its
+    per-character lambda is interpreted, so it is slower on large tables.
+    """
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT RETURN {STRING_HASH_BODY}")
 
 
@@ -48,13 +63,13 @@ def register_split_table(spark: SparkSession, name: str = "split_words", separat
     body = f"""
       SELECT CAST(p + 1 AS INT) AS pos, w AS word,
              CAST(octet_length(encode(w, 'UTF-16BE')) / 2 AS INT) AS length
-      FROM (SELECT posexplode(
-              CASE WHEN s = '' THEN array('')
-                   ELSE slice(split(s, '{pattern}', -1), 1,
-                              size(split(s, '{pattern}', -1))
-                              - coalesce(array_position(reverse(transform(split(s, '{pattern}', -1), x -> x != '')), true) - 1,
-                                         size(split(s, '{pattern}', -1))))
-              END) AS (p, w))
+      FROM (
+        SELECT CASE WHEN s = '' THEN array('')
+                    ELSE slice(parts, 1, size(parts) - coalesce(
+                           array_position(reverse(transform(parts, x -> x != '')), true) - 1, size(parts)))
+               END AS kept
+        FROM (SELECT split(s, '{pattern}', -1) AS parts)
+      ) LATERAL VIEW posexplode(kept) t AS p, w
     """
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) "

@@ -52,6 +52,15 @@ def test_string_hash_matches_java(spark):
     assert _one(spark, string_hash32("s"), "Bob") == 66965
     assert _one(spark, string_hash32("s"), "Mary") == 2390779
     assert _one(spark, string_hash32("s"), None) is None
+    from eventflow.operators.udfs import register_string_hash, register_string_hash_sql
+
+    register_string_hash(spark, "hash_fast")
+    register_string_hash_sql(spark, "hash_sql")
+    words = ["Bob", "Mary", "", None, " u_bot_4471", "a\U0001F4E6b", "é" * 30]
+    spark.createDataFrame([(w,) for w in words], "s string").createOrReplaceTempView("hash_words")
+    for row in spark.sql("SELECT s, hash_fast(s) AS a, hash_sql(s) AS b FROM hash_words").collect():
+        want = None if row["s"] is None else java_hash(row["s"])
+        assert row["a"] == want and row["b"] == want, row
 
 
 def test_timestamp_format_trims_millis(spark):
