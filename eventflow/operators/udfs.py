@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.arith import div_trunc
 from eventflow.functions.time import bucket_start
 
 # h = 31 * h + c over the UTF-16 code units, modulo 2^32, read as signed.
@@ -98,14 +99,7 @@ def weighted_avg(value: Column, weight: Column) -> Column:
     """
     vw = F.sum(value.cast("decimal(38,0)") * weight)
     w = F.sum(F.when(value.isNotNull(), weight.cast("bigint")))
-    return _int_div(vw, w)
-
-
-def _int_div(num: Column, den: Column) -> Column:
-    """``num div den`` (truncating toward zero) with null for a zero divisor."""
-    return F.when(den == 0, F.lit(None).cast("bigint")).otherwise(
-        F.when((num < 0) != (den < 0), F.ceil(num / den)).otherwise(F.floor(num / den)).cast("bigint")
-    )
+    return div_trunc(vw, w)
 
 
 def map_with_setup(

@@ -16,7 +16,7 @@ from eventflow.operators.aggregates import count_changelog as changelog
 from eventflow.operators.aggregates import running_leader as leader
 from eventflow.operators.prefix import Agg, running
 from eventflow.operators.timers import every_nth, follow_up_timers, periodic_counts
-from eventflow.operators.udfs import _int_div
+from eventflow.functions.arith import div_trunc
 from eventflow.plans._common import arrival_bucket, arrival_order, clicks
 
 
@@ -120,7 +120,7 @@ def every_nth_average(spark: SparkSession, base_dir: str, n: int = 5) -> DataFra
     fired = every_nth(
         rows, "user_id", arrival_order(), arrival_bucket(), n, [Agg("__sum", "sum", F.col("ts_ms").cast("decimal(38,0)"))]
     )
-    return fired.select("user_id", F.col("n").cast("bigint"), "seq", _int_div(F.col("__sum"), F.col("n")).alias("avg_ts_ms"))
+    return fired.select("user_id", F.col("n").cast("bigint"), "seq", div_trunc(F.col("__sum"), F.col("n")).alias("avg_ts_ms"))
 
 
 EVERY_NTH_AVERAGE_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import ranking, windows
-from eventflow.operators.udfs import _int_div
+from eventflow.functions.arith import div_trunc
 from eventflow.plans._common import EVENT_BUCKET_MS, arrival_bucket, arrival_order, clicks
 from eventflow.operators.prefix import Agg, running
 
@@ -59,7 +59,7 @@ def window_avg_time(spark: SparkSession, base_dir: str, size_ms: int = TEN_S) ->
     total = F.sum(F.col("ts_ms").cast("decimal(38,0)"))
     out = windows.tumbling_aggregate(
         _with_user(spark, base_dir), ["user_id"], "ts_ms", size_ms,
-        [_int_div(total, F.count(F.lit(1))).alias("avg_ts_ms"), F.count(F.lit(1)).alias("cnt")],
+        [div_trunc(total, F.count(F.lit(1))).alias("avg_ts_ms"), F.count(F.lit(1)).alias("cnt")],
     )
     return out.select("user_id", "window_start_ms", "window_end_ms", "avg_ts_ms", "cnt")
 
