@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force versions, exact
+"""Jobs without equivalent SQL, checked against brute-force versions, exact
 round trips and their laws on the small and odd table sets."""
 
 from __future__ import annotations

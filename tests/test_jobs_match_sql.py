@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL run in
+"""Every job that has equivalent SQL returns the same rows as that SQL run in
 DuckDB over the same tables: the regular tables and the small table set with
 nulls, repeated rows and repeated keys."""
 
@@ -40,7 +40,7 @@ for _m in MODULES:
             if _f is not None:
                 CASES.append(pytest.param(_f, getattr(_m, _c), id=_c[:-4].lower()))
 
-# periodic_pv's reference SQL is a recursive search that is slow on the
+# periodic_pv's equivalent SQL is a recursive search that is slow on the
 # larger tables; it runs on the smallest table set only.
 SLOW_SQL = {"periodic_pv"}
 
@@ -56,10 +56,10 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job, sql", CASES)
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_equivalent_sql(spark, tables, job, sql):
     label, base, con = tables
     if job.__name__ in SLOW_SQL and label != "sf0.001":
-        pytest.skip("reference SQL too slow at this scale")
+        pytest.skip("equivalent SQL too slow at this scale")
     got = job(spark, base).collect()
     want = con.execute(sql).fetchall()
     assert_same_rows(got, want)
