@@ -14,14 +14,16 @@ def partition_by_key(df: DataFrame, n: int, key: str) -> DataFrame:
     return df.repartition(n, F.col(key)).withColumn("part", F.spark_partition_id())
 
 
-def rebalance(df: DataFrame, n: int, row_id: Column) -> DataFrame:
-    """Spread rows evenly over ``n`` partitions regardless of key.
-
-    Round-robin placement depends on the order rows reach a task, which a
-    retried task does not promise; hashing a unique row id is repeatable and
-    even, so a retried task places rows as its first attempt did.
+def rebalance(df: DataFrame, n: int) -> DataFrame:
+    """Spread rows round-robin over ``n`` partitions regardless of key.
+
+    Each source task deals its rows out in turn, so partition sizes differ
+    by at most one row per source task and a hot key cannot fill one
+    partition.  Spark sorts a task's rows before dealing them
+    (``spark.sql.execution.sortBeforeRepartition``), so a retried task
+    places every row where its first attempt did.
     """
-    return df.repartition(n, F.xxhash64(row_id)).withColumn("part", F.spark_partition_id())
+    return df.repartition(n).withColumn("part", F.spark_partition_id())
 
 
 def partition_custom(df: DataFrame, n: int, part_expr: Column) -> DataFrame:

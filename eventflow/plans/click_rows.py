@@ -111,7 +111,7 @@ def partition_by_key(spark: SparkSession, base_dir: str, n: int = 4) -> DataFram
 
 def rebalance(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
     """Each click with the partition it was evenly spread to."""
-    return partitioning.rebalance(clicks(spark, base_dir).select("seq"), n, F.col("seq")).select(
+    return partitioning.rebalance(clicks(spark, base_dir).select("seq"), n).select(
         "seq", F.col("part").cast("int")
     )
 

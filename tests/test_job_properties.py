@@ -63,7 +63,8 @@ def test_placement_invariants(spark, base):
     assert len(by_key) == total
     spread = click_rows.rebalance(spark, base).groupBy("part").count().collect()
     assert sum(r["count"] for r in spread) == total and len(spread) == 4
-    assert max(r["count"] for r in spread) < total / 4 * 1.2
+    tasks = spark.read.parquet(f"{base}/click_log.parquet").rdd.getNumPartitions()
+    assert max(r["count"] for r in spread) - min(r["count"] for r in spread) <= tasks
     custom = click_rows.partition_custom(spark, base).collect()
     assert all(r["part"] == r["seq"] % 2 for r in custom) and len(custom) == total
 
