@@ -91,6 +91,27 @@ def register_weighted_avg(spark: SparkSession, name: str = "weighted_avg_final")
     )
 
 
+def _weighted_avg_values(value: pd.Series, weight: pd.Series) -> int | None:
+    # Exact integer arithmetic: Python ints do not overflow.
+    keep = value.notna()
+    total_w = int(weight[keep].sum())
+    if total_w == 0:
+        return None
+    total = sum(int(v) * int(w) for v, w in zip(value[keep], weight[keep]))
+    q = abs(total) // abs(total_w)
+    return q if (total >= 0) == (total_w > 0) else -q
+
+
+def register_weighted_avg_aggregate(spark: SparkSession, name: str = "weighted_avg") -> None:
+    """Register ``name(value BIGINT, weight INT)`` as an aggregate for SQL.
+
+    An Arrow grouped aggregate: each group's values reach one Python call,
+    so it suits groups of moderate size.  For tables with very large groups,
+    ``weighted_avg`` (native partial sums) is the scalable form.
+    """
+    spark.udf.register(name, F.pandas_udf(_weighted_avg_values, "bigint"))
+
+
 def weighted_avg(value: Column, weight: Column) -> Column:
     """Truncated ``sum(value * weight) / sum(weight)`` over non-null values, exact.
 

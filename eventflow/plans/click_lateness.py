@@ -117,3 +117,9 @@ def state_window_pv(spark: SparkSession, base_dir: str, size_ms: int = TEN_S) ->
 STATE_WINDOW_PV_SQL = _CLASSIFIED_SQL.replace("2001", "1") + """
 SELECT url, s AS window_start_ms, e AS window_end_ms, count(*) AS cnt FROM k WHERE cls = 'on_time' GROUP BY ALL
 """
+
+
+def write_late_data_outputs(spark: SparkSession, base_dir: str, counts_path: str, late_path: str) -> None:
+    """Write the window emissions and, as a side output, the too-late clicks."""
+    late_data_url_count(spark, base_dir).write.mode("overwrite").parquet(counts_path)
+    late_rows(spark, base_dir).write.mode("overwrite").parquet(late_path)

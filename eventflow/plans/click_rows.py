@@ -229,9 +229,12 @@ def udaf_weighted_avg(spark: SparkSession, base_dir: str, weight: int = 1) -> Da
     """Per user, the truncated weighted average of click times, weight 1.
 
     Runs as SQL: two native sums (partially aggregated per task) finished by
-    a registered function.
+    a registered function, so the crawler's clicks never meet in one task.
+    The same aggregate is also registered whole as ``weighted_avg(value,
+    weight)`` for SQL callers with moderate groups.
     """
     udfs.register_weighted_avg(spark, "weighted_avg_final")
+    udfs.register_weighted_avg_aggregate(spark, "weighted_avg")
     clicks(spark, base_dir).createOrReplaceTempView("clicks_for_wavg")
     return spark.sql(
         """

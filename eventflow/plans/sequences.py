@@ -170,3 +170,8 @@ def order_timeouts(spark: SparkSession, base_dir: str) -> DataFrame:
 ORDER_TIMEOUTS_SQL = (
     "SELECT order_id, user_id, create_ts_ms, deadline_ms FROM (" + ORDER_TIMEOUT_DETECT_SQL + ") WHERE status = 'timeout'"
 )
+
+
+def write_order_outcomes(outcomes: DataFrame, path: str) -> None:
+    """Write paid and timed-out orders as separate outputs ``status=<name>``."""
+    outcomes.write.mode("overwrite").partitionBy("status").parquet(path)

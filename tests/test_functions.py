@@ -74,3 +74,15 @@ def test_timestamp_format_trims_millis(spark):
 def test_bucket_start_negative_times(spark):
     assert _one(spark, bucket_start("s", 10_000), -1, "s long") == -10_000
     assert _one(spark, bucket_start("s", 10_000), 10_000, "s long") == 10_000
+
+
+def test_weighted_average_aggregate_for_sql(spark):
+    from eventflow.operators.udfs import register_weighted_avg_aggregate, weighted_avg
+
+    register_weighted_avg_aggregate(spark, "wavg_test")
+    rows = [("a", 10, 1), ("a", 11, 1), ("a", None, 5), ("b", 7, 0), ("c", -7, 2), ("c", 0, 1)]
+    df = spark.createDataFrame(rows, "k string, v long, w int")
+    df.createOrReplaceTempView("wavg_rows")
+    sql = {r["k"]: r["x"] for r in spark.sql("SELECT k, wavg_test(v, w) AS x FROM wavg_rows GROUP BY k").collect()}
+    native = {r["k"]: r["x"] for r in df.groupBy("k").agg(weighted_avg(F.col("v"), F.col("w")).alias("x")).collect()}
+    assert sql == native == {"a": 10, "b": None, "c": -4}
