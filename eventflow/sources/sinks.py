@@ -140,3 +140,31 @@ def index_documents(df: DataFrame, id_col: str, doc_col: str, make_client: Calla
 def put_cells(df: DataFrame, make_client: Callable[[int], ChunkClient], chunk: int = 500) -> None:
     """Put ``(row_key, family, qualifier, value)`` cells into a wide-column store."""
     write_batched(df.select("row_key", "family", "qualifier", "value"), make_client, chunk)
+
+
+def stream_text_rolling(
+    lines: DataFrame,
+    path: str,
+    checkpoint: str,
+    max_file_bytes: int = 1 << 30,
+    max_line_bytes: int = 1 << 16,
+    roll_interval: str = "5 minutes",
+    line_col: str = "line",
+):
+    """Write a stream of text lines into rolled files under ``path``.
+
+    Spark's file sink records committed files in its own log, so each line
+    is written exactly once across restarts.  A new file starts with every
+    trigger (``roll_interval``) and whenever ``max_file_bytes`` would be
+    exceeded by lines of at most ``max_line_bytes``.
+    """
+    per_file = max(max_file_bytes // max_line_bytes, 1)
+    return (
+        lines.select(line_col)
+        .writeStream.format("text")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", per_file)
+        .trigger(processingTime=roll_interval)
+        .start()
+    )
