@@ -168,34 +168,51 @@ def read_top_urls(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------- login alerts
 
 
+_LOGIN_SCHEMA = "seq bigint, user_id string, ip string, event_type string, ts_ms bigint"
+
+
 def start_login_alerts(
     logins: DataFrame, output: str, state: str, checkpoint: str, delay_ms: int = 30_000, trigger: dict | None = None
 ) -> StreamingQuery:
     """Three straight failed logins per user, in event-time order despite disorder.
 
     Rows at or behind the per-row watermark (in ``seq`` order) are dropped as
-    late; accepted rows are kept.  A match is final once the watermark
-    reaches its third row's time, since no later row that is not late can
-    fall before it; each batch writes the matches that became final.
+    late.  Rows at or below the watermark are final: no later row that is not
+    late can sort before them.  A match is written once the watermark
+    reaches its third row.  The state each batch hands to the next is small:
+    per user, the last two final rows (all a new match can reach back to)
+    and the rows still above the watermark.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         wm = exact_watermark.annotate(
             batch, batch_id, f"{state}/hwm", "ts_ms", [F.col("seq")], F.floor(F.col("seq") / 50_000), delay_ms
         )
         accepted = wm.rows.where(F.col("watermark_ms").isNull() | (F.col("ts_ms") > F.col("watermark_ms")))
-        write_for_batch(accepted.drop("watermark_ms"), f"{state}/accepted", batch_id)
+        accepted = accepted.select("seq", "user_id", "ip", "event_type", "ts_ms")
+        carried = read_batches(spark, f"{state}/carry", _LOGIN_SCHEMA, before=batch_id)
+        if carried is not None:
+            last = carried.agg(F.max("batch_id")).first()[0]
+            carried = carried.where(F.col("batch_id") == last).drop("batch_id")
+            work = carried.unionByName(accepted)
+        else:
+            work = accepted
+        work = work.persist()
         if wm.after is not None:
-            kept = read_batches(
-                batch.sparkSession, f"{state}/accepted",
-                "seq bigint, user_id string, ip string, event_type string, ts_ms bigint", before=batch_id + 1,
-            )
-            matches = login_fail_detect_frame(kept.drop("batch_id"))
-            final = matches.where(F.col("third_ts_ms") <= wm.after)
+            matches = login_fail_detect_frame(work).where(F.col("third_ts_ms") <= wm.after)
             if wm.before is not None:
-                final = final.where(F.col("third_ts_ms") > wm.before)
-            write_for_batch(final, output, batch_id)
+                matches = matches.where(F.col("third_ts_ms") > wm.before)
+            write_for_batch(matches, output, batch_id)
+            final = work.where(F.col("ts_ms") <= wm.after)
+            newest = Window.partitionBy("user_id").orderBy(F.col("ts_ms").desc(), F.col("seq").desc())
+            tail = final.withColumn("__r", F.row_number().over(newest)).where(F.col("__r") <= 2).drop("__r")
+            keep = tail.unionByName(work.where(F.col("ts_ms") > wm.after))
+        else:
+            keep = work
+        write_for_batch(keep, f"{state}/carry", batch_id)
+        work.unpersist()
         batch.unpersist()
 
     return _start(logins, sink, checkpoint, trigger, "login_alerts")
