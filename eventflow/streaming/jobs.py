@@ -379,14 +379,28 @@ def read_payment_reconcile(spark: SparkSession, output: str) -> DataFrame:
 # --------------------------------------------------------- last url upsert
 
 
-def start_last_url_upsert(clicks: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+_LAST_URL = "user_id string, url string, last_seq bigint, last_arrival_ms bigint"
+
+
+def _newest_per_user(rows: DataFrame) -> DataFrame:
+    pick = F.max(F.struct("last_arrival_ms", "last_seq", "url"))
+    return rows.groupBy("user_id").agg(pick.alias("p")).select(
+        "user_id", F.col("p.url").alias("url"), F.col("p.last_seq").alias("last_seq"),
+        F.col("p.last_arrival_ms").alias("last_arrival_ms"),
+    )
+
+
+def start_last_url_upsert(
+    clicks: DataFrame, table: str, checkpoint: str, compact_every: int = 10, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep a keyed table of each user's last-arriving url current.
 
-    Each batch merges its last row per user into the previous version of
-    the table and writes the next version; a replayed batch rebuilds the
-    same version from the same inputs, so it leaves the table unchanged.
+    The table is merged on read: each batch writes only the users it
+    changed (their last-arriving row in the batch) under ``deltas``, and
+    every ``compact_every`` batches the newest snapshot and the deltas since
+    are folded into a new snapshot.  A row replaces a user's row only if it
+    arrived later, so replaying a batch leaves the table unchanged.
     """
-    schema = "user_id string, url string, last_seq bigint, last_arrival_ms bigint"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -394,26 +408,36 @@ def start_last_url_upsert(clicks: DataFrame, table: str, checkpoint: str, trigge
         updates = batch.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(last.alias("l")).select(
             "user_id", F.col("l.url").alias("url"), F.col("l.seq").alias("last_seq"), F.col("l.arrival_ms").alias("last_arrival_ms")
         )
-        versions = read_batches(spark, table, schema, before=batch_id)
-        if versions is not None:
-            latest = versions.agg(F.max("batch_id")).first()[0]
-            if latest is not None:
-                current = versions.where(F.col("batch_id") == latest).drop("batch_id")
-                both = current.unionByName(updates)
-                pick = F.max(F.struct("last_arrival_ms", "last_seq", "url"))
-                updates = both.groupBy("user_id").agg(pick.alias("p")).select(
-                    "user_id", F.col("p.url").alias("url"), F.col("p.last_seq").alias("last_seq"),
-                    F.col("p.last_arrival_ms").alias("last_arrival_ms"),
-                )
-        write_for_batch(updates, table, batch_id)
+        write_for_batch(updates, f"{table}/deltas", batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            current = _merged(spark, table, upto=batch_id)
+            write_for_batch(current, f"{table}/snapshots", batch_id)
 
     return _start(clicks, sink, checkpoint, trigger, "last_url_upsert")
 
 
+def _merged(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """Newest snapshot folded with the deltas written after it."""
+    limit = None if upto is None else upto + 1
+    snaps = read_batches(spark, f"{table}/snapshots", _LAST_URL, before=limit)
+    deltas = read_batches(spark, f"{table}/deltas", _LAST_URL, before=limit)
+    since = -1
+    parts = []
+    if snaps is not None:
+        newest = snaps.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            since = newest
+            parts.append(snaps.where(F.col("batch_id") == newest).drop("batch_id"))
+    if deltas is not None:
+        parts.append(deltas.where(F.col("batch_id") > since).drop("batch_id"))
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    return _newest_per_user(rows)
+
+
 def read_last_url_table(spark: SparkSession, table: str) -> DataFrame:
-    versions = read_batches(spark, table, "user_id string, url string, last_seq bigint, last_arrival_ms bigint")
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == latest).select("user_id", "url", "last_seq")
+    return _merged(spark, table).select("user_id", "url", "last_seq")
 
 
 # -------------------------------------------------------------- click ingest
