@@ -68,9 +68,10 @@ def periodic_click_report(delay_ms: int = 10_000) -> Handler:
             state.update((count, timer))
             if timer is not None:
                 state.setTimeoutTimestamp(timer)
-        yield pd.DataFrame({"user_id": [key[0]] * len(fired_t), "timer_ms": fired_t, "pv": fired_pv}).astype(
-            {"timer_ms": "int64", "pv": "int64"}
-        )
+        if fired_t:
+            yield pd.DataFrame({"user_id": [key[0]] * len(fired_t), "timer_ms": fired_t, "pv": fired_pv}).astype(
+                {"timer_ms": "int64", "pv": "int64"}
+            )
 
     return handle
 
