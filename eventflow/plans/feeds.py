@@ -196,3 +196,21 @@ CONNECT_MAP_SQL = """
 SELECT 'login' AS kind, seq, user_id, event_type AS detail, ts_ms FROM login_events
 UNION ALL SELECT 'action', seq, user_id, action, ts_ms FROM user_actions
 """
+
+
+def reconcile_summary(spark: SparkSession, base_dir: str, tolerance_ms: int = FIVE_S) -> DataFrame:
+    """Per day, app channel and provider channel: how many orders matched or
+    were seen on one side only, from the reconciliation's own rows."""
+    rows = reconcile_payments(spark, base_dir, tolerance_ms)
+    day = F.coalesce(F.col("app_ts_ms"), F.col("provider_ts_ms"))
+    return rows.groupBy(
+        (day - F.pmod(day, F.lit(86_400_000))).alias("day_start_ms"), "app_channel", "provider_channel", "status"
+    ).agg(F.count(F.lit(1)).alias("orders"))
+
+
+RECONCILE_SUMMARY_SQL = (
+    "SELECT coalesce(app_ts_ms, provider_ts_ms) - (((coalesce(app_ts_ms, provider_ts_ms) % 86400000) + 86400000) % 86400000) "
+    "AS day_start_ms, app_channel, provider_channel, status, count(*) AS orders FROM ("
+    + RECONCILE_PAYMENTS_SQL
+    + ") GROUP BY ALL"
+)

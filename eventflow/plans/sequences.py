@@ -175,3 +175,27 @@ ORDER_TIMEOUTS_SQL = (
 def write_order_outcomes(outcomes: DataFrame, path: str) -> None:
     """Write paid and timed-out orders as separate outputs ``status=<name>``."""
     outcomes.write.mode("overwrite").partitionBy("status").parquet(path)
+
+
+def hourly_order_conversion(spark: SparkSession, base_dir: str, within_ms: int = FIFTEEN_MIN) -> DataFrame:
+    """Per hour of creation: orders created, paid within 15 minutes, timed out, and the paid share.
+
+    Built on the per-creation outcomes, so its counts partition the starts
+    exactly as ``order_timeout_detect`` does.
+    """
+    outcomes = order_timeout_detect(spark, base_dir)
+    hourly = outcomes.groupBy((F.col("create_ts_ms") - F.pmod("create_ts_ms", F.lit(3_600_000))).alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("created"),
+        F.count(F.when(F.col("status") == "paid", 1)).alias("paid"),
+        F.count(F.when(F.col("status") == "timeout", 1)).alias("timed_out"),
+    )
+    return hourly.withColumn("paid_share", F.round(F.col("paid") / F.col("created"), 6))
+
+
+HOURLY_ORDER_CONVERSION_SQL = (
+    "SELECT create_ts_ms - (((create_ts_ms % 3600000) + 3600000) % 3600000) AS hour_start_ms, count(*) AS created, "
+    "count(*) FILTER (WHERE status = 'paid') AS paid, count(*) FILTER (WHERE status = 'timeout') AS timed_out, "
+    "round(count(*) FILTER (WHERE status = 'paid') / count(*), 6) AS paid_share FROM ("
+    + ORDER_TIMEOUT_DETECT_SQL
+    + ") GROUP BY ALL"
+)
