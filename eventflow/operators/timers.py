@@ -8,6 +8,7 @@ when the previous one fired, needs sequential per-key logic.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,25 +37,49 @@ def _scan_timers(delay_ms: int):
     # Rows arrive sorted by (key, run, ts), one row per distinct time with
     # its row count and the key's rows before the run ("base").  Within a
     # run the first row arms a timer at ts + delay; the first row after the
-    # timer reports the count so far and arms the next one.  State is one
-    # timer and one count, carried across batches.
+    # timer reports the count so far and arms the next one.  Each batch is
+    # cut into (key, run) segments with numpy, and each segment is walked
+    # from timer to timer with a binary search, so the work per batch grows
+    # with the number of timers, not of rows.  One pending timer and one
+    # count are carried across batches.
     def run(batches):
-        cur = None
+        cur = None  # (key, run) of the segment still open
         timer = None
         cum = 0
         for pdf in batches:
+            if not len(pdf):
+                continue
+            keys = pdf["key"].to_numpy(dtype=object)
+            runs = pdf["run"].to_numpy(dtype=np.int64)
+            ts = pdf["ts"].to_numpy(dtype=np.int64)
+            totals = np.cumsum(pdf["rows"].to_numpy(dtype=np.int64))
+            bases = pdf["base"].to_numpy(dtype=np.int64)
+            change = np.ones(len(pdf), dtype=bool)
+            change[1:] = (keys[1:] != keys[:-1]) | (runs[1:] != runs[:-1])
+            starts = np.flatnonzero(change)
+            ends = np.append(starts[1:], len(pdf))
             out_k, out_t, out_p = [], [], []
-            for k, r, ts, rows, base in zip(pdf["key"], pdf["run"], pdf["ts"], pdf["rows"], pdf["base"]):
-                if (k, r) != cur:
+            for a, b in zip(starts, ends):
+                seg = (keys[a], int(runs[a]))
+                before = totals[a - 1] if a > 0 else 0
+                if seg != cur:
                     if cur is not None and timer is not None:
                         out_k.append(cur[0]); out_t.append(timer); out_p.append(cum)
-                    cur, timer, cum = (k, r), None, int(base)
-                if timer is not None and ts > timer:
-                    out_k.append(k); out_t.append(timer); out_p.append(cum)
-                    timer = None
-                if timer is None:
-                    timer = int(ts) + delay_ms
-                cum += int(rows)
+                    cur, timer, cum = seg, None, int(bases[a])
+                offset = cum - int(before)  # count before the segment, less the batch prefix
+                pos = a
+                while pos < b:
+                    if timer is None:
+                        timer = int(ts[pos]) + delay_ms
+                    nxt = a + int(np.searchsorted(ts[a:b], timer, side="right"))
+                    if nxt < b:
+                        out_k.append(seg[0]); out_t.append(timer)
+                        out_p.append(offset + int(totals[nxt - 1]) if nxt > 0 else offset)
+                        timer = None
+                        pos = nxt
+                    else:
+                        pos = b
+                cum = offset + int(totals[b - 1])
             if out_k:
                 yield pd.DataFrame({"key": out_k, "timer_ms": out_t, "pv": out_p})
         if cur is not None and timer is not None:
