@@ -46,24 +46,37 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def append_jdbc_once(
-    df: DataFrame, url: str, table: str, key_col: str, properties: dict[str, str] | None = None
+    df: DataFrame,
+    url: str,
+    table: str,
+    key_col: str,
+    properties: dict[str, str] | None = None,
+    max_connections: int = 8,
 ) -> None:
     """Append rows to a database table, skipping rows whose key it already holds.
 
-    A retried or replayed batch first anti-joins against the keys already in
-    the table, so it never inserts a row twice, and rows already written are
-    never updated or removed.
+    A retried or replayed batch first anti-joins against the keys the table
+    already has *within this batch's key range* (the range is pushed into
+    the database query, so only that slice is read), so it never inserts a
+    row twice, and rows already written are never updated or removed.  At
+    most ``max_connections`` tasks write at once.
     """
     props = dict(properties or {})
     spark = df.sparkSession
+    bounds = df.agg(F.min(key_col).alias("lo"), F.max(key_col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return
     try:
-        present = spark.read.jdbc(url, table, properties=props).select(key_col)
+        stored = spark.read.jdbc(url, table, properties=props)
+        stored.schema  # resolves the table; raises when it does not exist yet
+    except Exception:
+        stored = None
+    fresh = df
+    if stored is not None:
+        # Spark pushes the range filter into the database query.
+        present = stored.where(F.col(key_col).between(bounds["lo"], bounds["hi"])).select(key_col)
         fresh = df.join(present, on=key_col, how="left_anti")
-    except Exception as err:  # the table does not exist yet
-        if "does not exist" not in str(err).lower() and "not found" not in str(err).lower():
-            raise
-        fresh = df
-    fresh.write.jdbc(url, table, mode="append", properties=props)
+    fresh.write.option("numPartitions", max_connections).jdbc(url, table, mode="append", properties=props)
 
 
 class ChunkClient(Protocol):
