@@ -356,8 +356,6 @@ FROM click_log WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL GROUP BY ALL
 
 def _window_summary(pdf):
     # Whole (user, window) groups, each sorted by event time then seq.
-    import pandas as pd
-
     urls = pdf.dropna(subset=["url"])
     g = pdf.groupby(["user_id", "window_start_ms"], sort=False)
     u = urls.groupby(["user_id", "window_start_ms"], sort=False)["url"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import joins, lateness, windows
 from eventflow.operators.aggregates import count_changelog, running_leader
-from eventflow.operators.patterns import adjacent_runs, followed_by_within, state_machine
+from eventflow.operators.patterns import adjacent_runs, state_machine
 from eventflow.operators.prefix import Agg, running
 from eventflow.operators.timers import periodic_counts
 from eventflow.plans.feeds import reconcile_frames
