@@ -111,6 +111,9 @@ def test_rule_match_uses_rule_in_force(spark):
                       "UNION ALL SELECT 2, 'login', 'buy', timestamp_millis(5000)")
     got = [(r["user_id"], r["rule_id"]) for r in joins.rule_match(actions, rules, bucket_ms=1000).collect()]
     assert sorted(got) == [("Alice", 1), ("Bob", 2)]
+    # Over the size limit the rule table is joined by shuffle instead of broadcast.
+    shuffled = joins.rule_match(actions, rules, bucket_ms=1000, broadcast_max_rows=1)
+    assert sorted((r["user_id"], r["rule_id"]) for r in shuffled.collect()) == [("Alice", 1), ("Bob", 2)]
 
 
 def _logins(spark, rows):
