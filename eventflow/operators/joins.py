@@ -168,24 +168,23 @@ def previous_row(
     return out.drop("__prev")
 
 
-def rule_match(
-    actions: DataFrame,
+def match_rules(
+    with_prev: DataFrame,
     rules: DataFrame,
     key: str = "user_id",
     action_col: str = "action",
     ts_col: str = "ts_ms",
     seq_col: str = "seq",
-    bucket_ms: int = 60_000,
     broadcast_max_rows: int = 100_000,
 ) -> DataFrame:
-    """Alert when (previous action, action) equals the pair of the rule in force.
+    """Rows whose (previous action, action) equals the pair of the rule in force.
 
-    The rule in force at a row's time is the one with the greatest
+    ``with_prev`` carries ``prev_<action_col>`` and ``prev_<seq_col>``.  The
+    rule in force at a row's time is the one with the greatest
     ``valid_from`` not after it.  The rule table is broadcast to every task
     when its row count is under ``broadcast_max_rows``; larger tables are
     joined by shuffle, with adaptive execution splitting hot action pairs.
     """
-    with_prev = previous_row(actions, key, [ts_col, seq_col], [action_col], time_bucket(ts_col, bucket_ms))
     ranged = rules_in_force(rules, "valid_from")
     small = ranged.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows
     side = F.broadcast(ranged) if small else ranged
@@ -196,12 +195,20 @@ def rule_match(
         & (F.col("__to_ms").isNull() | (F.col(ts_col) < F.col("__to_ms")))
     )
     joined = with_prev.where(F.col(f"prev_{seq_col}").isNotNull()).join(side, cond, "inner")
-    return joined.select(
-        seq_col,
-        key,
-        ts_col,
-        F.col(f"prev_{seq_col}").alias(f"prev_{seq_col}"),
-        "rule_id",
-        "action1",
-        "action2",
-    )
+    return joined.select(seq_col, key, ts_col, f"prev_{seq_col}", "rule_id", "action1", "action2")
+
+
+def rule_match(
+    actions: DataFrame,
+    rules: DataFrame,
+    key: str = "user_id",
+    action_col: str = "action",
+    ts_col: str = "ts_ms",
+    seq_col: str = "seq",
+    bucket_ms: int = 60_000,
+    broadcast_max_rows: int = 100_000,
+) -> DataFrame:
+    """Alert when (previous action, action) in event-time order equals the
+    pair of the rule in force (see ``match_rules``)."""
+    with_prev = previous_row(actions, key, [ts_col, seq_col], [action_col], time_bucket(ts_col, bucket_ms))
+    return match_rules(with_prev, rules, key, action_col, ts_col, seq_col, broadcast_max_rows)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.functions.text import java_split
 from eventflow.functions.time import bucket_start
 from eventflow.operators.prefix import time_bucket
+from eventflow.operators.joins import match_rules, previous_row
 from eventflow.operators.windows import window_starts
 from eventflow.plans.feeds import reconcile_frames
 from eventflow.plans.sequences import login_fail_detect_frame, order_outcomes
@@ -376,6 +377,61 @@ def read_payment_reconcile(spark: SparkSession, output: str) -> DataFrame:
     return out.drop("batch_id", "outcome")
 
 
+# ------------------------------------------------------------- rule matching
+
+_ACTION_SCHEMA = "seq bigint, user_id string, action string, ts_ms bigint"
+
+
+def start_rule_match(
+    actions: DataFrame, rules_path: str, output: str, state: str, checkpoint: str, delay_ms: int = 120_000,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Alerts when a user's previous and current actions equal the rule in force.
+
+    Actions are ordered by event time; rows at or behind the per-row
+    watermark (``delay_ms`` of disorder, in ``seq`` order) are dropped as
+    late.  Rows at or below the watermark are final, so each batch alerts on
+    the rows that became final, and carries forward each user's last final
+    row and the rows still above the watermark.  The rule table is read
+    again for every batch, so a new rule applies from its ``valid_from``.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        wm = exact_watermark.annotate(
+            batch, batch_id, f"{state}/hwm", "ts_ms", [F.col("seq")], F.floor(F.col("seq") / 50_000), delay_ms
+        )
+        accepted = wm.rows.where(F.col("watermark_ms").isNull() | (F.col("ts_ms") > F.col("watermark_ms")))
+        accepted = accepted.select("seq", "user_id", "action", "ts_ms")
+        carried = _latest(spark, f"{state}/carry", _ACTION_SCHEMA, batch_id)
+        work = (accepted if carried is None else carried.unionByName(accepted)).persist()
+        if wm.after is not None:
+            with_prev = previous_row(work, "user_id", ["ts_ms", "seq"], ["action"], time_bucket("ts_ms", 60_000))
+            final = with_prev.where(F.col("ts_ms") <= wm.after)
+            if wm.before is not None:
+                final = final.where(F.col("ts_ms") > wm.before)
+            write_for_batch(match_rules(final, spark.read.parquet(rules_path)), output, batch_id)
+            newest = Window.partitionBy("user_id").orderBy(F.col("ts_ms").desc(), F.col("seq").desc())
+            done = work.where(F.col("ts_ms") <= wm.after)
+            tail = done.withColumn("__r", F.row_number().over(newest)).where(F.col("__r") == 1).drop("__r")
+            keep = tail.unionByName(work.where(F.col("ts_ms") > wm.after))
+        else:
+            keep = work
+        write_for_batch(keep, f"{state}/carry", batch_id)
+        work.unpersist()
+        batch.unpersist()
+
+    return _start(actions, sink, checkpoint, trigger, "rule_match")
+
+
+def read_rule_match(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(
+        spark, output,
+        "seq bigint, user_id string, ts_ms bigint, prev_seq bigint, rule_id int, action1 string, action2 string",
+    ).drop("batch_id")
+
+
 # --------------------------------------------------------- last url upsert
 
 
