@@ -1,8 +1,8 @@
 """User-defined functions registered for SQL, and hooks for callers' logic.
 
 Concrete functions are registered as SQL functions whose bodies are Spark
-expressions, so the optimizer inlines them and they run inside generated
-code.  Python hooks (``applyInPandas``, ``mapInPandas``) are offered for
+expressions, which the optimizer inlines, or, where such a body would be
+slow, as Arrow-batched pandas functions.  Python hooks (``applyInPandas``, ``mapInPandas``) are offered for
 callers' own logic, where Spark partitions and shuffles the work.
 """
 
@@ -66,10 +66,13 @@ def register_split_table(spark: SparkSession, name: str = "split_words", separat
              CAST(octet_length(encode(w, 'UTF-16BE')) / 2 AS INT) AS length
       FROM (
         SELECT CASE WHEN s = '' THEN array('')
-                    ELSE slice(parts, 1, size(parts) - coalesce(
-                           array_position(reverse(transform(parts, x -> x != '')), true) - 1, size(parts)))
+                    WHEN last_filled = 0 THEN slice(parts, 1, 0)
+                    ELSE slice(parts, 1, size(parts) - last_filled + 1)
                END AS kept
-        FROM (SELECT split(s, '{pattern}', -1) AS parts)
+        FROM (
+          SELECT parts, array_position(reverse(transform(parts, x -> x != '')), true) AS last_filled
+          FROM (SELECT split(s, '{pattern}', -1) AS parts)
+        )
       ) LATERAL VIEW posexplode(kept) t AS p, w
     """
     spark.sql(

@@ -86,3 +86,15 @@ def test_weighted_average_aggregate_for_sql(spark):
     sql = {r["k"]: r["x"] for r in spark.sql("SELECT k, wavg_test(v, w) AS x FROM wavg_rows GROUP BY k").collect()}
     native = {r["k"]: r["x"] for r in df.groupBy("k").agg(weighted_avg(F.col("v"), F.col("w")).alias("x")).collect()}
     assert sql == native == {"a": 10, "b": None, "c": -4}
+
+
+def test_split_table_function_odd_urls(spark):
+    from eventflow.operators.udfs import register_split_table
+
+    register_split_table(spark, "split_test", "?")
+    urls = [(1, "?"), (2, "a??"), (3, ""), (4, "?a"), (5, " ./prod?id=100"), (6, "x\U0001F4E6?")]
+    spark.createDataFrame(urls, "id int, url string").createOrReplaceTempView("split_urls")
+    rows = spark.sql("SELECT u.id, w.pos, w.word, w.length FROM split_urls u, LATERAL split_test(u.url) w").collect()
+    got = sorted((r["id"], r["pos"], r["word"], r["length"]) for r in rows)
+    assert got == [(2, 1, "a", 1), (3, 1, "", 0), (4, 1, "", 0), (4, 2, "a", 1),
+                   (5, 1, " ./prod", 7), (5, 2, "id=100", 6), (6, 1, "x\U0001F4E6", 3)]
