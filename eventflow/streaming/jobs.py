@@ -52,9 +52,10 @@ def start_word_count(lines: DataFrame, output: str, checkpoint: str, trigger: di
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_for_batch(batch.select("word", F.col("count").alias("cnt")), output, batch_id)
 
-    return counts.writeStream.outputMode("update").foreachBatch(sink).option(
-        "checkpointLocation", checkpoint
-    ).trigger(**(trigger or {"availableNow": True})).queryName("word_count").start()
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.queryName("word_count").start()
 
 
 def read_word_count(spark: SparkSession, output: str) -> DataFrame:

@@ -93,4 +93,6 @@ def start_periodic_click_report(
         write_for_batch(batch, output, batch_id)
 
     writer = report.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).queryName("periodic_click_report").start()
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.queryName("periodic_click_report").start()
