@@ -88,7 +88,8 @@ def running(
     ``bucket``: an integer Column that never decreases along ``order`` (or
     never increases, with ``bucket_descending``).
     ``exclusive``: aggregate the rows strictly before each row instead of up
-    to and including it; a row with no such rows gets null (0 for counts).
+    to and including it; a row with no such rows gets null for ``max`` and
+    ``min``, and 0 for ``count`` and ``sum``.
     """
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     staged = df.withColumn(_KEY, key).withColumn(_BUCKET, bucket.cast("bigint"))
