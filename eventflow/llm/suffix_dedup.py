@@ -167,12 +167,13 @@ def sort_buckets(suffixes: DataFrame, length: int, gram_bytes: int) -> DataFrame
     """``doc_id, start, end, string``: repeated ranges, or with ``string`` set, strings to compare across buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, schema=schema)
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        held = pa.Table.from_batches(parts)
         for bucket in np.unique(held.column("bucket").to_numpy()):
             yield from repeats_in_bucket(held.filter(pa.compute.equal(held.column("bucket"), bucket)), length, gram_bytes)
 
-    schema = pa.schema([("bucket", pa.int32()), ("gram", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()),
-                        ("before", pa.int16()), ("after", pa.int16()), ("around", pa.binary())])
     return suffixes.mapInArrow(run, "doc_id long, start int, end int, string binary")
 
 
@@ -226,8 +227,8 @@ def remove_repeated_bytes(
     per_doc = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at", "before", "after")).alias("suffixes"))
     buckets = around_anchors(texts.join(per_doc, "doc_id"), length, bounds).repartitionById(len(bounds) + 1, F.col("bucket"))
     ranges = sort_buckets(buckets, length, gram_bytes)
-    known = F.coalesce("string", F.concat(F.col("doc_id").cast("binary"), F.col("start").cast("binary")))
-    ranked = ranges.withColumn("nth", F.rank().over(Window.partitionBy(known).orderBy("doc_id", "start")))
+    spread = F.when(F.col("string").isNull(), F.xxhash64("doc_id", "start"))
+    ranked = ranges.withColumn("nth", F.rank().over(Window.partitionBy("string", spread).orderBy("doc_id", "start")))
     removed = ranked.where("string IS NULL OR nth > 1").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return cut(texts.join(removed, "doc_id", "left"), with_text)
 
