@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.rolling import Hasher, anchors, merged
+from eventflow.llm.shared import written
 from eventflow.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -112,22 +113,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool
     others; rows that repeat an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = half_windows(texts.where("doc_id IS NOT NULL"), window)
+    named = texts.where("doc_id IS NOT NULL")
+    runs = half_windows(named, window)
     repeated = runs.groupBy("gram").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("passage") != F.max("passage")).alias("varied")
     ).where("low < high").select("gram", "varied")
-    survivors = runs.join(repeated, "gram")
+    survivors = written(runs.join(repeated, "gram").drop("gram"), "repeated-runs")
     holders = survivors.groupBy("passage").agg(F.min("doc_id").alias("holder"))
     judged = survivors.join(holders, "passage")
     settled = judged.where("holder < doc_id").select("doc_id", "first", "last")
     open_runs = judged.where("holder = doc_id AND varied").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = full_windows(texts.join(open_runs, "doc_id"), window)
+    windows = full_windows(named.join(open_runs, "doc_id"), window)
     earliest = windows.groupBy("window_hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("high")).where("holder < high")
     found = windows.join(earliest.drop("high"), "window_hash").where("holder < doc_id").select(
         "doc_id", F.col("start").alias("first"), F.col("start").alias("last")
     )
     removed = settled.unionByName(found).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return cut(texts.join(removed, "doc_id", "left"), window, with_text)
+    unnamed = texts.where("doc_id IS NULL").withColumn("runs", F.lit(None).cast(removed.schema["runs"].dataType))
+    return cut(named.join(removed, "doc_id", "left").unionByName(unnamed), window, with_text)
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

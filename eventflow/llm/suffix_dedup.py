@@ -5,8 +5,9 @@ here holds only the suffixes at anchors (see ``rolling``) whose leading gram
 occurs more than once; every repeated string is anchored at one of them.
 
 The anchored suffixes are ordered by the code of their leading gram and then by
-document.  A sample of them gives splitters that deal this order into buckets of similar
-size, so a gram found in a third of all documents spans several buckets.
+document.  The anchors of sampled documents give splitters that deal this order
+into buckets of similar size, so a gram found in a third of all documents spans
+several buckets.  A first pass over the buckets drops grams that occur once.
 Each bucket sorts its suffixes by multikey quicksort, eight bytes at a time,
 and its prefixes (the bytes before each anchor, read backwards) likewise.  Strings
 are equal when both neighbours in these two orders agree far enough.  The
@@ -22,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.rolling import anchors, merged
-from eventflow.llm.shared import written
+from eventflow.llm.rolling import Hasher, anchors, merged
+from eventflow.llm.shared import uniform
 from eventflow.sources.tables import read_table
 
 STRING_BYTES = 100
@@ -39,54 +41,97 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
-def anchored(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """``gram, doc_id, at, before, after``: the anchored strings start ``before`` down to ``after`` bytes before ``at``."""
+def _bucket(bounds: list[tuple[int, int]], gram: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """How many of the sorted ``(gram, doc_id)`` bounds are at most each suffix's key."""
+    grams = np.array([g for g, _ in bounds], np.int64)
+    low, high = np.searchsorted(grams, gram, "left"), np.searchsorted(grams, gram, "right")
+    for i in np.flatnonzero(low != high):
+        low[i] = bisect.bisect_right(bounds, (int(gram[i]), int(doc_id[i])))
+    return low.astype(np.int32)
+
+
+def anchored(docs: DataFrame, length: int, gram: int, bounds: list[tuple[int, int]]) -> DataFrame:
+    """``bucket, gram, doc_id, place`` for each anchor.
+
+    ``place`` packs the anchor's position and how far before it the first and
+    the last string start that it anchors.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             codes = (_CODES[np.frombuffer(t, np.uint8)] for t in _texts(batch))
             for a in anchors(codes, length, gram):
+                place = a.at << 32 | (a.at - a.first) << 16 | (a.at - a.last)
                 yield pa.RecordBatch.from_arrays(
-                    [a.gram, ids[a.doc], a.at.astype(np.int32), (a.at - a.first).astype(np.int16), (a.at - a.last).astype(np.int16)],
-                    ["gram", "doc_id", "at", "before", "after"],
+                    [_bucket(bounds, a.gram, ids[a.doc]), a.gram, ids[a.doc], place], ["bucket", "gram", "doc_id", "place"]
                 )
 
-    return docs.mapInArrow(run, "gram long, doc_id long, at int, before short, after short")
+    return docs.mapInArrow(run, "bucket int, gram long, doc_id long, place long")
 
 
-def splitters(suffixes: DataFrame, bucket_rows: int) -> list[tuple[int, int]]:
-    """Sampled ``(gram, doc_id)`` keys that part the suffixes into buckets of about ``bucket_rows``.
+def splitters(docs: DataFrame, length: int, gram: int, bucket_rows: int) -> list[tuple[int, int]]:
+    """Keys that part all anchors into buckets of about ``bucket_rows``, from sampled documents.
 
-    The sample holds about fifty keys per bucket and at most 100,000.
+    The sample aims at 2,000 documents and holds at most 200,000 anchors.
     """
-    total = suffixes.count()
-    buckets = -(-total // bucket_rows)
+    n_docs, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = -(-(2 * n_bytes // (length - gram)) // bucket_rows)
     if buckets < 2:
         return []
-    wanted = min(50 * buckets, 90_000)
-    sample = suffixes.select("gram", "doc_id").where(F.rand(7) < wanted / total).limit(100_000).collect()
-    keys = sorted((r.gram, r.doc_id) for r in sample)
+    picked = docs.where(uniform(F.lit(3), F.col("doc_id")) * n_docs < 2000)
+    keys = sorted(map(tuple, anchored(picked, length, gram, []).select("gram", "doc_id").limit(200_000).collect()))
     return sorted({keys[i * len(keys) // buckets] for i in range(1, buckets)}) if keys else []
 
 
-def around_anchors(docs: DataFrame, length: int, bounds: list[tuple[int, int]]) -> DataFrame:
-    """The bytes around each suffix in ``suffixes``, with the bucket it belongs to."""
+def repeated_anchors(found: DataFrame) -> DataFrame:
+    """``doc_id, place`` of anchors whose gram occurs again, or may do so in the next bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        held = pa.Table.from_batches(parts)
+        buckets, grams = held.column("bucket").to_numpy(), held.column("gram").to_numpy()
+        order = np.lexsort((grams, buckets))
+        buckets, grams = buckets[order], grams[order]
+        new_bucket = np.append(True, buckets[1:] != buckets[:-1])
+        same = np.append(False, (grams[1:] == grams[:-1]) & ~new_bucket[1:])
+        keep = same | np.append(same[1:], False) | new_bucket | np.append(new_bucket[1:], True)
+        for batch in held.select(["doc_id", "place"]).take(np.sort(order[keep])).to_batches(100_000):
+            yield batch
+
+    return found.mapInArrow(run, "doc_id long, place long")
+
+
+def around_anchors(docs: DataFrame, length: int, gram_bytes: int, bounds: list[tuple[int, int]]) -> DataFrame:
+    """``bucket, doc_id, place, around``: the bytes around each anchor in ``places``.
+
+    ``around`` is null where equal bytes were met before in the same batch, at
+    a smaller id or position: those strings are known to be repeated.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, suffixes in zip(batch.column("doc_id").to_pylist(), _texts(batch), batch.column("suffixes")):
-                gram, at, before, after = (suffixes.values.field(i).to_numpy() for i in range(4))
+            seen: set[bytes] = set()
+            rows = zip(batch.column("doc_id").to_pylist(), _texts(batch), batch.column("places"))
+            for doc_id, text, places in sorted(rows, key=lambda r: r[0]):
+                place = np.sort(places.values.to_numpy())
+                around, grams = [], []
+                for p in place.tolist():
+                    at = p >> 32
+                    found = text[at - (p >> 16 & 0xFFFF) : at - (p & 0xFFFF) + length]
+                    digest = xxhash.xxh3_128_digest(found, p & 0xFFFFFFFF)
+                    grams.append(text[at : at + gram_bytes])
+                    around.append(None if digest in seen else found)
+                    seen.add(digest)
+                ids = np.full(len(place), doc_id)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([bisect.bisect_right(bounds, (g, doc_id)) for g in gram.tolist()], pa.int32()),
-                     gram, np.full(len(gram), doc_id), at, before, after,
-                     pa.array([text[a - b : a - c + length] for a, b, c in zip(at.tolist(), before.tolist(), after.tolist())], pa.binary())],
-                    ["bucket", "gram", "doc_id", "at", "before", "after", "around"],
+                    [_bucket(bounds, gram_codes(_matrix(grams, gram_bytes)), ids), ids, place, pa.array(around, pa.binary())],
+                    ["bucket", "doc_id", "place", "around"],
                 )
 
-    return docs.mapInArrow(
-        run, "bucket int, gram long, doc_id long, at int, before short, after short, around binary"
-    )
+    return docs.mapInArrow(run, "bucket int, doc_id long, place long, around binary")
 
 
 def multikey_order(rows: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,13 +167,38 @@ def _matrix(strings: list[bytes], width: int) -> np.ndarray:
     return np.frombuffer(b"".join(s.ljust(width, b"\0") for s in strings), np.uint8).reshape(-1, width)
 
 
+def gram_codes(grams: np.ndarray) -> np.ndarray:
+    """The hashes that anchors carry, for the rows of a byte matrix."""
+    width = grams.shape[1]
+    found = [Hasher(_CODES[grams[i : i + 4096].ravel()]).windows(width)[::width] for i in range(0, len(grams), 4096)]
+    return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+
+
+def _ranges(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(doc_id), 50_000):
+        part = slice(i, i + 50_000)
+        yield pa.RecordBatch.from_arrays(
+            [doc_id[part], start[part].astype(np.int32), end[part].astype(np.int32), pa.nulls(len(doc_id[part]), pa.binary())],
+            ["doc_id", "start", "end", "string"],
+        )
+
+
 def repeats_in_bucket(table: pa.Table, length: int, gram_bytes: int) -> Iterator[pa.RecordBatch]:
     """Ranges of repeated bytes in one bucket, and first occurrences that other buckets may precede."""
-    table = table.sort_by([("doc_id", "ascending"), ("at", "ascending")])
-    gram, doc_id, at, before, after = (table.column(c).to_numpy() for c in ("gram", "doc_id", "at", "before", "after"))
-    around, n = table.column("around").to_pylist(), len(gram)
+    known = table.filter(pa.compute.is_null(table.column("around")))
+    ids, place = known.column("doc_id").to_numpy(), known.column("place").to_numpy()
+    at = place >> 32
+    yield from _ranges(ids, at - (place >> 16 & 0xFFFF), at - (place & 0xFFFF) + length)
+    table = table.filter(pa.compute.is_valid(table.column("around"))).sort_by([("doc_id", "ascending"), ("place", "ascending")])
+    if not table.num_rows:
+        return
+    doc_id, place = table.column("doc_id").to_numpy(), table.column("place").to_numpy()
+    at, before, after = place >> 32, place >> 16 & 0xFFFF, place & 0xFFFF
+    around, n = table.column("around").to_pylist(), len(at)
     most = length - gram_bytes
-    onward, shared_on = multikey_order(_matrix([s[b:] for s, b in zip(around, before.tolist())], length), gram)
+    suffixes = _matrix([s[b:] for s, b in zip(around, before.tolist())], length)
+    gram = gram_codes(suffixes[:, :gram_bytes])
+    onward, shared_on = multikey_order(suffixes, gram)
     backward, shared_back = multikey_order(_matrix([s[:b][::-1] for s, b in zip(around, before.tolist())], max(most, 1)), gram)
     repeated = np.zeros((n, most + 3), np.int8)
     first_in_bucket = np.zeros((n, most + 1), bool)
@@ -146,12 +216,7 @@ def repeats_in_bucket(table: pa.Table, length: int, gram_bytes: int) -> Iterator
     row, step = np.nonzero(np.diff(repeated, axis=1))
     low, high = step[0::2], step[1::2] - 1
     start, end = at[row[0::2]] - high, at[row[0::2]] - low + length
-    ids = doc_id[row[0::2]]
-    for i in range(0, len(ids), 50_000):
-        part = slice(i, i + 50_000)
-        yield pa.RecordBatch.from_arrays(
-            [ids[part], start[part].astype(np.int32), end[part].astype(np.int32),
-             pa.array([None] * len(ids[part]), pa.binary())], ["doc_id", "start", "end", "string"])
+    yield from _ranges(doc_id[row[0::2]], start, end)
     row, offset = np.nonzero(first_in_bucket)
     for i in range(0, len(row), 50_000):
         r, o = row[i : i + 50_000], offset[i : i + 50_000]
@@ -208,7 +273,7 @@ def cut(docs: DataFrame, with_text: bool) -> DataFrame:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = STRING_BYTES, gram_bytes: int = GRAM_BYTES, bucket_rows: int = 60_000, with_text: bool = True
+    docs: DataFrame, length: int = STRING_BYTES, gram_bytes: int = GRAM_BYTES, bucket_rows: int = 200_000, with_text: bool = True
 ) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
@@ -220,17 +285,18 @@ def remove_repeated_bytes(
     from others; rows that repeat an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = anchored(texts.where("doc_id IS NOT NULL"), length, gram_bytes)
-    repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    suffixes = written(found.join(repeated, "gram"), "suffixes")
-    bounds = splitters(suffixes, bucket_rows)
-    per_doc = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "at", "before", "after")).alias("suffixes"))
-    buckets = around_anchors(texts.join(per_doc, "doc_id"), length, bounds).repartitionById(len(bounds) + 1, F.col("bucket"))
+    named = texts.where("doc_id IS NOT NULL")
+    bounds = splitters(named, length, gram_bytes, bucket_rows)
+    found = anchored(named, length, gram_bytes, bounds).repartitionById(len(bounds) + 1, F.col("bucket"))
+    places = repeated_anchors(found).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    around = around_anchors(named.join(places, "doc_id"), length, gram_bytes, bounds)
+    buckets = around.repartitionById(len(bounds) + 1, F.col("bucket"))
     ranges = sort_buckets(buckets, length, gram_bytes)
     spread = F.when(F.col("string").isNull(), F.xxhash64("doc_id", "start"))
     ranked = ranges.withColumn("nth", F.rank().over(Window.partitionBy("string", spread).orderBy("doc_id", "start")))
     removed = ranked.where("string IS NULL OR nth > 1").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return cut(texts.join(removed, "doc_id", "left"), with_text)
+    unnamed = texts.where("doc_id IS NULL").withColumn("ranges", F.lit(None).cast(removed.schema["ranges"].dataType))
+    return cut(named.join(removed, "doc_id", "left").unionByName(unnamed), with_text)
 
 
 def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
