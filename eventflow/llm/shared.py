@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,34 @@ def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """``doc_id`` as a long, and ``text``.
+
+    Columns that already fit are passed on as they are, so that Spark sees equal
+    reads of the texts in one query as equal and shuffles them once.
+    """
+    if dict(docs.dtypes)["doc_id"] != "bigint":
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    return docs.select("doc_id", "text")
+
+
+def in_bulk(run: Callable, rows: int = 50_000) -> Callable:
+    """``run``, a function for ``mapInArrow``, with its small batches joined to about ``rows`` rows."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in run(batches):
+            held.append(batch)
+            n += batch.num_rows
+            if n >= rows:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, n = [], 0
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    return joined
+
+
 def in_fold(doc_id: Column | str, fold: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of the id, as text, leaves ``fold``; false for a null id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.rolling import Hasher, anchors, merged
-from eventflow.llm.shared import written
+from eventflow.llm.shared import id_and_text, in_bulk, written
 from eventflow.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -69,7 +69,7 @@ def full_windows(docs: DataFrame, window: int) -> DataFrame:
                         ["window_hash", "doc_id", "start"],
                     )
 
-    return docs.mapInArrow(run, "window_hash long, doc_id long, start int")
+    return docs.mapInArrow(in_bulk(run), "window_hash long, doc_id long, start int")
 
 
 def cut(docs: DataFrame, window: int, with_text: bool) -> DataFrame:
@@ -112,7 +112,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool
     lose nothing.  Rows without an id lose nothing and take nothing from
     others; rows that repeat an id count as one document.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = id_and_text(docs)
     named = texts.where("doc_id IS NOT NULL")
     runs = half_windows(named, window)
     repeated = runs.groupBy("gram").agg(

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.rolling import Hasher, anchors, merged
-from eventflow.llm.shared import uniform
+from eventflow.llm.shared import id_and_text, in_bulk, uniform
 from eventflow.sources.tables import read_table
 
 STRING_BYTES = 100
@@ -131,7 +131,7 @@ def around_anchors(docs: DataFrame, length: int, gram_bytes: int, bounds: list[t
                     ["bucket", "doc_id", "place", "around"],
                 )
 
-    return docs.mapInArrow(run, "bucket int, doc_id long, place long, around binary")
+    return docs.mapInArrow(in_bulk(run), "bucket int, doc_id long, place long, around binary")
 
 
 def multikey_order(rows: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -284,7 +284,7 @@ def remove_repeated_bytes(
     short texts lose nothing.  Rows without an id lose nothing and take nothing
     from others; rows that repeat an id count as one document.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = id_and_text(docs)
     named = texts.where("doc_id IS NOT NULL")
     bounds = splitters(named, length, gram_bytes, bucket_rows)
     found = anchored(named, length, gram_bytes, bounds).repartitionById(len(bounds) + 1, F.col("bucket"))
