@@ -12,6 +12,4 @@ def div_trunc(num: Column, den: Column) -> Column:
     Pass exact (DECIMAL(38, 0)) sums of epoch milliseconds, so the result
     carries no overflow or floating-point loss.
     """
-    return F.when(den == 0, F.lit(None).cast("bigint")).otherwise(
-        F.when((num < 0) != (den < 0), F.ceil(num / den)).otherwise(F.floor(num / den)).cast("bigint")
-    )
+    return F.when(den != 0, F.call_function("div", num, den))

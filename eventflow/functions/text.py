@@ -38,7 +38,7 @@ def java_split(s: Column | str, separator: str) -> Column:
     return F.slice(parts, 1, keep)
 
 
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def java_trim(s: Column | str) -> Column:
