@@ -18,10 +18,10 @@ def format_timestamp_ms(ms: Column | str) -> Column:
     ``f`` holds the millisecond digits without trailing zeros but keeps at
     least one digit (``.0``, ``.25``, ``.123``).  The date and clock parts are
     computed arithmetically, so the result never depends on the session time
-    zone.
+    zone.  Times beyond the range of dates give null.
     """
     ms = _col(ms).cast("bigint")
-    day = F.floor(ms / _DAY_MS).cast("int")
+    day = F.floor(ms / _DAY_MS).try_cast("int")
     in_day = F.pmod(ms, F.lit(_DAY_MS))
     clock = F.format_string(
         "%02d:%02d:%02d",

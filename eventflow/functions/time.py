@@ -28,3 +28,9 @@ def bucket_start(ms: Column | str, size_ms: int, offset_ms: int = 0) -> Column:
     """
     ms = _col(ms)
     return ms - F.pmod(ms - F.lit(offset_ms), F.lit(size_ms))
+
+
+def instant(ms: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))

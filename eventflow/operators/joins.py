@@ -146,7 +146,9 @@ def rules_in_force(rules: DataFrame, valid_from_col: str) -> DataFrame:
     from pyspark.sql import Window
 
     w = Window.orderBy(F.col(valid_from_col).asc())
-    return rules.withColumn("__from_ms", F.unix_millis(F.col(valid_from_col))).withColumn(
+    # The first whole millisecond that is not before the rule's start.
+    start = F.unix_millis(valid_from_col) + (F.unix_micros(valid_from_col) % 1000 != 0).cast("bigint")
+    return rules.withColumn("__from_ms", start).withColumn(
         "__to_ms", F.lead("__from_ms").over(w)
     )
 

@@ -157,6 +157,11 @@ WHERE len(p) = 3 AND regexp_full_match(trim(p[3], ' '), '[+-]?[0-9]+')
 
 
 def click_topic_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parsed lines rendered as event strings, one message per good line."""
-    parsed = parse_clicks(_lines(spark, base_dir)).where("ok")
-    return parsed.select("line_id", format_event("user_id", "url", "ts_ms").alias("value"))
+    """Parsed lines rendered as event strings, one message per good line.
+
+    The observed metrics ``click_topic_etl`` count all lines and those that fail to parse.
+    """
+    parsed = parse_clicks(_lines(spark, base_dir)).observe(
+        "click_topic_etl", F.count("*").alias("lines"), F.count_if(~F.col("ok")).alias("failed")
+    )
+    return parsed.where("ok").select("line_id", format_event("user_id", "url", "ts_ms").alias("value"))

@@ -8,6 +8,8 @@ time.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -29,12 +31,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Raises when the session has none: a job that must cut lineage or keep
-    streaming state needs a folder every executor can reach.
+    A session that runs in one process may lack the setting and then gets a
+    temporary folder; on a cluster that raises, because executors do not see
+    each other's disks.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
-    return path
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        path = tempfile.mkdtemp(prefix="eventflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    return path.rstrip("/")

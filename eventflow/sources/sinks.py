@@ -45,6 +45,10 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
+#: How databases say that a table does not exist: SQL states, and the words of those without one.
+MISSING_TABLE = ("42X05", "42S02", "42P01", "does not exist", "no such table")
+
+
 def append_jdbc_once(
     df: DataFrame,
     url: str,
@@ -69,7 +73,9 @@ def append_jdbc_once(
     try:
         stored = spark.read.jdbc(url, table, properties=props)
         stored.schema  # resolves the table; raises when it does not exist yet
-    except Exception:
+    except Exception as err:
+        if not any(sign in str(err) for sign in MISSING_TABLE):
+            raise
         stored = None
     fresh = df
     if stored is not None:

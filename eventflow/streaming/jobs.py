@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.text import java_split
-from eventflow.functions.time import bucket_start
+from eventflow.functions.time import bucket_start, instant
 from eventflow.operators.prefix import time_bucket
 from eventflow.operators.joins import match_rules, previous_row
 from eventflow.operators.windows import window_starts
-from eventflow.plans.feeds import reconcile_frames
-from eventflow.plans.sequences import login_fail_detect_frame, order_outcomes
+from eventflow.plans.sequences import login_fail_detect_frame
 from eventflow.plans.text_lines import parse_clicks
-from eventflow.streaming import exact_watermark
+from eventflow.streaming import exact_watermark, keyed
 from eventflow.streaming.batches import high_water_mark, read_batches, write_for_batch
 
 HOUR = 3_600_000
@@ -239,142 +238,55 @@ def _latest(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataF
     return None if last is None else stored.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def _event_watermark(batch: DataFrame, batch_id: int, state: str, delay_ms: int) -> int | None:
-    """Largest event time of all batches so far, less ``delay_ms``."""
-    prior = high_water_mark(batch.sparkSession, f"{state}/hwm", batch_id)
-    batch_max = batch.agg(F.max("ts_ms").alias("max_ts"))
-    write_for_batch(batch_max, f"{state}/hwm", batch_id)
-    now = batch_max.first()["max_ts"]
-    best = max((v for v in (prior, now) if v is not None), default=None)
-    return None if best is None else best - delay_ms
-
-
-_ORDER_ROWS = "user_id string, order_id string, event_type string, ts_ms bigint"
-_ORDER_OUT = "order_id string, user_id string, create_ts_ms bigint, deadline_ms bigint, status string, pay_ts_ms bigint"
-
-
 def start_order_timeouts(
-    orders: DataFrame, output: str, state: str, checkpoint: str, within_ms: int = 900_000, delay_ms: int = 0,
-    retention_ms: int = 86_400_000, trigger: dict | None = None,
+    orders: DataFrame, output: str, checkpoint: str, within_ms: int = 900_000, lateness: str = "1 hour",
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Paid orders as their payment becomes final, unpaid ones at their deadline.
 
-    No row is dropped.  An outcome is written once the event-time watermark
-    (largest time seen less ``delay_ms``) passes the payment or the
-    deadline; ``status=paid`` and ``status=timeout`` are separate folders.
-    Each batch carries forward only the rows of orders that still have an
-    undecided creation, and the starts decided within ``retention_ms``, so a
-    repeated creation arriving later is not reported twice.
+    Each creation is reported once, when the watermark (largest event time
+    less ``lateness``) has passed its payment or its deadline.  Choose a
+    ``lateness`` that covers the feed: a payment arriving later than that
+    finds its order already timed out.  ``status=paid`` and
+    ``status=timeout`` are separate folders.
     """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        wm = _event_watermark(batch, batch_id, state, delay_ms)
-        carried = _latest(spark, f"{state}/open", _ORDER_ROWS, batch_id)
-        work = (batch if carried is None else carried.unionByName(batch)).dropDuplicates().persist()
-        decided_before = _latest(spark, f"{state}/decided", "order_id string, create_ts_ms bigint", batch_id)
-        outcomes = order_outcomes(work, within_ms)
-        if decided_before is not None:
-            outcomes = outcomes.join(decided_before, ["order_id", "create_ts_ms"], "left_anti")
-        if wm is None:
-            ready = outcomes.limit(0)
-        else:
-            ready = outcomes.where(
-                ((F.col("status") == "paid") & (F.col("pay_ts_ms") <= wm))
-                | ((F.col("status") == "timeout") & (F.col("deadline_ms") <= wm))
-            )
-        ready = ready.persist()
-        write_for_batch(ready.withColumn("status_dir", F.col("status")), output, batch_id, ("status_dir",))
-        now_decided = ready.select("order_id", "create_ts_ms")
-        decided = now_decided if decided_before is None else decided_before.unionByName(now_decided)
-        if wm is not None:
-            decided = decided.where(F.col("create_ts_ms") > wm - retention_ms)
-        write_for_batch(decided, f"{state}/decided", batch_id)
-        # Orders with a creation still undecided keep all their rows.
-        open_orders = (
-            outcomes.join(now_decided, ["order_id", "create_ts_ms"], "left_anti").select("order_id").distinct()
-        )
-        orphans = work.groupBy("order_id").agg(F.max("ts_ms").alias("__last"))
-        if wm is not None:
-            orphans = orphans.where(F.col("__last") > wm - retention_ms)
-        keep_ids = open_orders.unionByName(
-            orphans.join(work.where(F.col("event_type") == "create").select("order_id").distinct(), "order_id", "left_anti").select("order_id")
-        ).distinct()
-        write_for_batch(work.join(keep_ids, "order_id", "left_semi"), f"{state}/open", batch_id)
-        ready.unpersist()
-        work.unpersist()
-        batch.unpersist()
-
-    return _start(orders, sink, checkpoint, trigger, "order_timeouts")
+    rows = orders.where("order_id IS NOT NULL AND ts_ms IS NOT NULL").select("order_id", "user_id", "event_type", "ts_ms")
+    outcomes = keyed.keyed_process(
+        rows, "order_id", "ts_ms", lateness, keyed.order_tracking(within_ms), keyed.ORDERS, keyed.ORDERS_STATE
+    )
+    by_status = outcomes.withColumn("status_dir", F.col("status"))
+    return keyed.start_keyed(by_status, output, checkpoint, "order_timeouts", trigger, ("status_dir",))
 
 
 def read_order_timeouts(spark: SparkSession, output: str) -> DataFrame:
-    out = read_batches(spark, output, _ORDER_OUT + ", status_dir string")
+    out = read_batches(spark, output, keyed.ORDERS + ", status_dir string")
     return out.drop("batch_id", "status_dir")
 
 
-_PAYMENT_ROWS = "order_id string, channel string, status string, ts_ms bigint, side string"
-_PAYMENT_OUT = (
-    "order_id string, status string, app_channel string, app_ts_ms bigint, provider_channel string, "
-    "provider_status string, provider_ts_ms bigint"
-)
-
-
 def start_payment_reconcile(
-    app: DataFrame, provider: DataFrame, output: str, state: str, checkpoint: str, tolerance_ms: int = 5000,
-    delay_ms: int = 0, retention_ms: int = 86_400_000, trigger: dict | None = None,
+    app: DataFrame, provider: DataFrame, output: str, checkpoint: str, tolerance_ms: int = 5000,
+    lateness: str = "1 hour", trigger: dict | None = None,
 ) -> StreamingQuery:
     """Reconcile the app feed against provider callbacks, each order and status once.
 
-    Both feeds are read as one tagged stream.  An order is decided once the
-    watermark is ``tolerance_ms`` past its earliest row on either side: a
-    partner arriving after that can no longer match.  Matched and unmatched
-    orders are written to separate folders.  Each batch carries forward the
-    rows of undecided orders and the (order, status) pairs written within
-    ``retention_ms``.
+    Both feeds are read as one tagged stream.  An order is decided when the
+    watermark has passed both its rows, or one row's time plus
+    ``tolerance_ms`` if no partner came.  Matched and unmatched orders are
+    written to separate folders.
     """
     tagged = app.select("order_id", "channel", F.lit(None).cast("string").alias("status"), "ts_ms", F.lit("app").alias("side")).unionByName(
         provider.select("order_id", "channel", "status", "ts_ms", F.lit("provider").alias("side"))
     )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        wm = _event_watermark(batch, batch_id, state, delay_ms)
-        carried = _latest(spark, f"{state}/open", _PAYMENT_ROWS, batch_id)
-        work = (batch if carried is None else carried.unionByName(batch)).persist()
-        a = work.where(F.col("side") == "app").select("order_id", "channel", "ts_ms")
-        p = work.where(F.col("side") == "provider").select("order_id", "channel", "status", "ts_ms")
-        result = reconcile_frames(a, p, tolerance_ms)
-        first = work.groupBy("order_id").agg(F.min("ts_ms").alias("__first"))
-        timed = result.join(first, "order_id")
-        ready = timed.where(F.lit(wm is not None) & (F.col("__first") + tolerance_ms <= F.lit(wm if wm is not None else 0)))
-        ready = ready.drop("__first")
-        written_before = _latest(spark, f"{state}/written", "order_id string, status string, last_ms bigint", batch_id)
-        if written_before is not None:
-            ready = ready.join(written_before.select("order_id", "status"), ["order_id", "status"], "left_anti")
-        ready = ready.persist()
-        outcome = F.when(F.col("status") == "matched", "matched").otherwise("unmatched")
-        write_for_batch(ready.withColumn("outcome", outcome), output, batch_id, ("outcome",))
-        stamp = F.greatest(F.col("app_ts_ms"), F.col("provider_ts_ms")).alias("last_ms")
-        written = ready.select("order_id", "status", stamp)
-        if written_before is not None:
-            written = written_before.unionByName(written)
-        if wm is not None:
-            written = written.where(F.col("last_ms") > wm - retention_ms)
-        write_for_batch(written, f"{state}/written", batch_id)
-        undecided = first.where(F.lit(wm is None) | (F.col("__first") + tolerance_ms > F.lit(wm if wm is not None else 0)))
-        write_for_batch(work.join(undecided.select("order_id"), "order_id", "left_semi"), f"{state}/open", batch_id)
-        ready.unpersist()
-        work.unpersist()
-        batch.unpersist()
-
-    return _start(tagged, sink, checkpoint, trigger, "payment_reconcile")
+    decided = keyed.keyed_process(
+        tagged.where("order_id IS NOT NULL AND ts_ms IS NOT NULL"), "order_id", "ts_ms", lateness,
+        keyed.payment_matching(tolerance_ms), keyed.PAYMENTS, keyed.PAYMENTS_STATE,
+    )
+    outcome = F.when(F.col("status") == "matched", "matched").otherwise("unmatched")
+    return keyed.start_keyed(decided.withColumn("outcome", outcome), output, checkpoint, "payment_reconcile", trigger, ("outcome",))
 
 
 def read_payment_reconcile(spark: SparkSession, output: str) -> DataFrame:
-    out = read_batches(spark, output, _PAYMENT_OUT + ", outcome string")
+    out = read_batches(spark, output, keyed.PAYMENTS + ", outcome string")
     return out.drop("batch_id", "outcome")
 
 
@@ -508,7 +420,7 @@ def start_click_ingest(lines: DataFrame, clicks_out: str, quarantine: str, check
         parsed = parse_clicks(batch).persist()
         good = parsed.where("ok").select(
             "line_id", "source", "user_id", "url", "ts_ms",
-            F.to_date(F.timestamp_millis("ts_ms")).alias("event_date"),
+            F.to_date(instant("ts_ms")).alias("event_date"),
         )
         write_for_batch(good, clicks_out, batch_id, ("event_date",))
         write_for_batch(parsed.where(~F.col("ok")).select("line_id", "source", "line"), quarantine, batch_id)

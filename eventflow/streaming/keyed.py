@@ -1,17 +1,20 @@
-"""Caller-supplied per-key logic with keyed state and event-time timers.
+"""Per-key logic with keyed state and event-time timers.
 
 ``keyed_process`` wraps ``applyInPandasWithState``: Spark groups the stream
 by key, keeps each key's state in the checkpointed state store, and calls
-the caller's handler with the key's new rows, or with no rows when the
-key's event-time timer has passed the watermark.
-
-``periodic_click_report`` is such a handler: a click that finds no timer
-pending arms one ``delay_ms`` later; when it fires, the user's click count
-so far is reported.
+the handler with the key's new rows, or with none when the key's timer has
+passed the watermark.  Late rows reach the handler like any other, which
+decides what they mean.
+
+The handlers here hold back what later rows could still change and report it
+once the watermark has passed it, so their results do not depend on how the
+input is batched, as long as no row is later than the stated lateness.  Keys
+keep their state for good; for many keys, set Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -20,79 +23,174 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventflow.functions.time import instant
 from eventflow.streaming.batches import write_for_batch
 
 Handler = Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]
 
+REPORT = "user_id string, timer_ms long, pv long"
+REPORT_STATE = "count long, timer long, times array<long>"
+ORDERS = "order_id string, user_id string, create_ts_ms long, deadline_ms long, status string, pay_ts_ms long"
+ORDERS_STATE = "users array<string>, creates array<long>, reported array<boolean>, pays array<long>"
+PAYMENTS = (
+    "order_id string, status string, app_channel string, app_ts_ms long, provider_channel string, "
+    "provider_status string, provider_ts_ms long"
+)
+PAYMENTS_STATE = (
+    "app_ms long, app_channel string, app_done boolean, "
+    "provider_ms long, provider_channel string, provider_status string, provider_done boolean"
+)
+
 
 def keyed_process(
-    stream: DataFrame,
-    key: str,
-    event_time_col: str,
-    delay: str,
-    handler: Handler,
-    output_schema: str,
-    state_schema: str,
+    stream: DataFrame, key: str, time_ms_col: str, lateness: str, handler: Handler, output_schema: str, state_schema: str
 ) -> DataFrame:
-    """Run ``handler`` per key with state and event-time timers."""
+    """Run ``handler`` per key with state and event-time timers.
+
+    Spark drops rows whose event time lies behind the watermark.  So each row
+    is doubled: one copy carries the time that moves the watermark and goes no
+    further, the other has no event time and is never dropped.
+    """
+    times = F.array(F.lit(None).cast("timestamp"), instant(time_ms_col))
     return (
-        stream.withWatermark(event_time_col, delay)
+        stream.withColumn("event_time", F.explode(times))
+        .withWatermark("event_time", lateness)
+        .where("event_time IS NULL")
         .groupBy(key)
         .applyInPandasWithState(handler, output_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 
+def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[field.split()[0] for field in schema.split(", ")], dtype=object)
+
+
+def _wake(state: GroupState, due: list[int]) -> None:
+    """Call the handler again when the watermark has passed the first of ``due``."""
+    if due:
+        state.setTimeoutTimestamp(max(min(due), state.getCurrentWatermarkMs() + 1))
+
+
 def periodic_click_report(delay_ms: int = 10_000) -> Handler:
-    """Handler: report a user's lifetime clicks at timers armed by clicks that find none pending."""
+    """Handler: a user's clicks so far, at timers armed by clicks that find none pending."""
+
+    def handle(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, timer, times = state.get if state.exists else (0, None, [])
+        times = sorted([*times, *(int(t) for pdf in rows for t in pdf["ts_ms"])])
+        watermark, at, fired = state.getCurrentWatermarkMs(), 0, []
+        while True:
+            if timer is None and at < len(times) and times[at] < watermark:
+                timer = times[at] + delay_ms
+            if timer is None or timer >= watermark:
+                break
+            at = bisect_right(times, timer, at)
+            fired.append((key[0], timer, count + at))
+            timer = None
+        state.update((count + at, timer, times[at:]))
+        _wake(state, [timer] if timer is not None else times[at : at + 1])
+        if fired:
+            yield _frame(fired, REPORT)
+
+    return handle
+
+
+def order_tracking(within_ms: int) -> Handler:
+    """Handler: each creation of an order once, with its first payment in time or as timed out."""
 
     def handle(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, timer = state.get if state.exists else (0, None)
-        fired_t, fired_pv = [], []
-        if state.hasTimedOut:
-            fired_t.append(timer)
-            fired_pv.append(count)
-            state.update((count, None))
+        users, creates, reported, pays = (list(v) for v in state.get) if state.exists else ([], [], [], [])
+        known = set(zip(users, creates))
+        for pdf in rows:
+            for user, kind, ts in zip(pdf["user_id"], pdf["event_type"], pdf["ts_ms"].astype("int64").tolist()):
+                if kind == "pay" and ts not in pays:
+                    pays.append(ts)
+                elif kind == "create" and (user, ts) not in known:
+                    known.add((user, ts))
+                    users.append(user)
+                    creates.append(ts)
+                    reported.append(False)
+        watermark, due, out = state.getCurrentWatermarkMs(), [], []
+        for i, (user, create) in enumerate(zip(users, creates)):
+            if reported[i]:
+                continue
+            deadline = create + within_ms
+            pay = min((p for p in pays if create <= p < deadline), default=None)
+            final = deadline if pay is None else pay
+            if final < watermark:
+                reported[i] = True
+                out.append((key[0], user, create, deadline, "timeout" if pay is None else "paid", pay))
+            else:
+                due.append(final)
+        state.update((users, creates, reported, pays))
+        _wake(state, due)
+        if out:
+            yield _frame(out, ORDERS)
+
+    return handle
+
+
+def payment_matching(tolerance_ms: int) -> Handler:
+    """Handler: an order's earliest app and provider rows, matched or each on its own; repeats change nothing."""
+
+    def rank(row: tuple) -> list[tuple]:
+        return [(v is not None, v) if v is not None else (False,) for v in row]
+
+    def handle(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = tuple(state.get) if state.exists else (None, None, False, None, None, None, False)
+        app, app_done, provider, provider_done = held[:2], held[2], held[3:6], held[6]
+        for pdf in rows:
+            for side, ts, channel, status in zip(pdf["side"], pdf["ts_ms"].tolist(), pdf["channel"], pdf["status"]):
+                if side == "app" and not app_done and (app[0] is None or rank((ts, channel)) < rank(app)):
+                    app = (ts, channel)
+                elif side == "provider" and not provider_done and (
+                    provider[0] is None or rank((ts, channel, status)) < rank(provider)
+                ):
+                    provider = (ts, channel, status)
+        watermark, due, out = state.getCurrentWatermarkMs(), [], []
+        waits = [app[0] is not None and not app_done, provider[0] is not None and not provider_done]
+        if all(waits) and abs(app[0] - provider[0]) <= tolerance_ms:
+            due.append(max(app[0], provider[0]))
+            if due[0] < watermark:
+                due, app_done, provider_done = [], True, True
+                out.append((key[0], "matched", app[1], app[0], provider[1], provider[2], provider[0]))
         else:
-            watermark = state.getCurrentWatermarkMs()
-            if timer is not None and timer <= watermark:
-                # The timer passed before these rows came in: report it first.
-                fired_t.append(timer)
-                fired_pv.append(count)
-                timer = None
-            for pdf in rows:
-                if len(pdf) == 0:
-                    continue
-                count += len(pdf)
-                if timer is None:
-                    timer = max(int(pdf["ts_ms"].min()) + delay_ms, watermark + 1)
-            state.update((count, timer))
-            if timer is not None:
-                state.setTimeoutTimestamp(timer)
-        if fired_t:
-            yield pd.DataFrame({"user_id": [key[0]] * len(fired_t), "timer_ms": fired_t, "pv": fired_pv}).astype(
-                {"timer_ms": "int64", "pv": "int64"}
-            )
+            if waits[0] and app[0] + tolerance_ms < watermark:
+                app_done = True
+                out.append((key[0], "app_only", app[1], app[0], None, None, None))
+            elif waits[0]:
+                due.append(app[0] + tolerance_ms)
+            if waits[1] and provider[0] + tolerance_ms < watermark:
+                provider_done = True
+                out.append((key[0], "provider_only", None, None, provider[1], provider[2], provider[0]))
+            elif waits[1]:
+                due.append(provider[0] + tolerance_ms)
+        state.update((*app, app_done, *provider, provider_done))
+        _wake(state, due)
+        if out:
+            yield _frame(out, PAYMENTS)
 
     return handle
 
 
-def start_periodic_click_report(
-    clicks: DataFrame, output: str, checkpoint: str, delay_ms: int = 10_000, lateness: str = "2 seconds",
-    trigger: dict | None = None,
+def start_keyed(
+    results: DataFrame, output: str, checkpoint: str, name: str, trigger: dict | None = None, partition_cols: tuple[str, ...] = ()
 ) -> StreamingQuery:
-    """Stream the periodic click report into ``output``."""
-    rows = clicks.where(F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull()).withColumn(
-        "event_time", F.timestamp_millis("ts_ms")
-    )
-    report = keyed_process(
-        rows.select("user_id", "ts_ms", "event_time"), "user_id", "event_time", lateness,
-        periodic_click_report(delay_ms), "user_id string, timer_ms long, pv long", "count long, timer long",
-    )
+    """Write what the handlers report into ``output``, one folder per batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_for_batch(batch, output, batch_id)
+        write_for_batch(batch, output, batch_id, partition_cols)
 
-    writer = report.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = results.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.queryName("periodic_click_report").start()
+    return writer.queryName(name).start()
+
+
+def start_periodic_click_report(
+    clicks: DataFrame, output: str, checkpoint: str, delay_ms: int = 10_000, lateness: str = "3 hours",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Stream the periodic click report into ``output``."""
+    rows = clicks.where("user_id IS NOT NULL AND ts_ms IS NOT NULL").select("user_id", "ts_ms")
+    report = keyed_process(rows, "user_id", "ts_ms", lateness, periodic_click_report(delay_ms), REPORT, REPORT_STATE)
+    return start_keyed(report, output, checkpoint, "periodic_click_report", trigger)

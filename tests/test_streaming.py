@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from eventflow.operators import lateness
-from eventflow.sources.tables import CLICK_SCHEMA, LINE_SCHEMA
-from eventflow.streaming import jobs
+from eventflow.operators.joins import rules_in_force
+from eventflow.plans import text_lines
+from eventflow.plans.sequences import order_outcomes
+from eventflow.sources.tables import CLICK_SCHEMA, LINE_SCHEMA, ORDER_EVENT_SCHEMA
+from eventflow.streaming import jobs, keyed
 
 FAR = 4_102_444_800_000
 
@@ -43,3 +46,64 @@ def test_url_view_count_drops_late_rows_exactly(spark, scratch):
     ).where("late_class = 'on_time'").groupBy("url", "window_start_ms").count()
     assert got == sorted((r["url"], r["window_start_ms"], r["count"]) for r in batch.collect())
     assert ("./a", 0, 2) in got
+
+
+def _parts(spark, scratch, schema, parts, start):
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/feed/part-{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/feed")
+        assert start(stream).awaitTermination(300)
+
+
+def test_orders_with_late_and_repeated_events_equal_the_batch_result(spark, scratch):
+    minute, t = 60_000, 1_700_000_000_000
+    first = [("u", "a", "create", t), ("u", "b", "create", t), (None, "c", "create", t), ("u", "x", "create", t + 20 * minute)]
+    # The payment of "a" arrives after rows that lie beyond its deadline.
+    second = [("u", "a", "pay", t + minute), ("u", "b", "create", t), (None, None, "pay", t), ("u", "c", "pay", None)]
+    third = [("u", "end", "end", FAR)]
+    fourth = [("u", "b", "create", t), ("u", "a", "pay", t + minute)]
+    _parts(spark, scratch, ORDER_EVENT_SCHEMA, [first, second, third, fourth],
+           lambda s: jobs.start_order_timeouts(s, f"{scratch}/out", f"{scratch}/ckpt", trigger={"availableNow": True}))
+    got = sorted(map(tuple, jobs.read_order_timeouts(spark, f"{scratch}/out").collect()))
+    batch = order_outcomes(spark.createDataFrame(first + second + third + fourth, ORDER_EVENT_SCHEMA))
+    assert got == sorted(map(tuple, batch.collect()))
+    assert [(r[0], r[4]) for r in got] == [("a", "paid"), ("b", "timeout"), ("c", "timeout"), ("x", "timeout")]
+
+
+def test_repeated_payments_after_a_match_report_nothing(spark, scratch):
+    t = 1_700_000_000_000
+    schema = "side STRING, order_id STRING, channel STRING, status STRING, ts_ms BIGINT"
+    pair = [("app", "a", "web", None, t), ("provider", "a", "paynet", "success", t + 5000)]
+    alone = [("app", "b", "web", None, t), ("provider", "c", "paynet", None, t), ("provider", "c", "cardlink", None, t)]
+    end = [("app", "end", "end", None, FAR)]
+    _parts(spark, scratch, schema, [pair[:1] + alone, pair[1:] + end, pair, pair[:1]],
+           lambda s: jobs.start_payment_reconcile(s.where("side = 'app'"), s.where("side = 'provider'"), f"{scratch}/out",
+                                                  f"{scratch}/ckpt", trigger={"availableNow": True}))
+    got = jobs.read_payment_reconcile(spark, f"{scratch}/out").where("order_id != 'end'").collect()
+    assert sorted((r["order_id"], r["status"], r["provider_channel"]) for r in got) == [
+        ("a", "matched", "paynet"), ("b", "app_only", None), ("c", "provider_only", "cardlink")]
+
+
+def test_click_report_does_not_depend_on_batches(spark, scratch):
+    t = 1_700_000_000_000
+    rows = [(i, "u", "./a", t + ms, i) for i, ms in enumerate([0, 10_000, 10_001, 3000, 20_001, 20_002])]
+    _parts(spark, scratch, CLICK_SCHEMA, [rows[:3], rows[3:], [(9, "end", "./a", FAR, 9)]],
+           lambda s: keyed.start_periodic_click_report(s, f"{scratch}/out", f"{scratch}/ckpt", trigger={"availableNow": True}))
+    got = spark.read.parquet(f"{scratch}/out").where("user_id = 'u'").collect()
+    assert sorted((r["timer_ms"] - t, r["pv"]) for r in got) == [(10_000, 3), (20_001, 5), (30_002, 6)]
+
+
+def test_a_time_beyond_all_dates_does_not_stop_the_ingest(spark, scratch):
+    lines = [(1, "f", "u, ./a, 9223372036854775807"), (2, "f", "u, ./b, 1700000000000"), (3, "f", "words")]
+    _parts(spark, scratch, LINE_SCHEMA, [lines],
+           lambda s: jobs.start_click_ingest(s, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ckpt", {"availableNow": True}))
+    got = jobs.read_ingested_clicks(spark, f"{scratch}/out").collect()
+    assert sorted(r["ts_ms"] for r in got) == [1_700_000_000_000, 2**63 - 1]
+    spark.createDataFrame(lines, LINE_SCHEMA).write.parquet(f"{scratch}/raw_lines.parquet")
+    assert text_lines.click_topic_etl(spark, scratch).count() == 2
+    assert len(text_lines.click_topic_etl(spark, scratch).collect()) == 2
+
+
+def test_a_rule_starts_at_its_microsecond(spark):
+    rules = spark.sql("SELECT timestamp_micros(1700000000000500) AS valid_from")
+    assert rules_in_force(rules, "valid_from").first()["__from_ms"] == 1_700_000_000_001
