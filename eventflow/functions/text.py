@@ -10,6 +10,7 @@ token and a string of separators only gives none.  Trimming follows
 from __future__ import annotations
 
 import re
+import string
 
 import pandas as pd
 from pyspark.sql import Column
@@ -46,6 +47,11 @@ def java_trim(s: Column | str) -> Column:
     return F.regexp_replace(_col(s), _CONTROL_EDGES, "")
 
 
+def ascii_lower(s: Column | str) -> Column:
+    """``s`` with A-Z in lower case and all other characters kept."""
+    return F.translate(_col(s), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def utf16_length(s: Column | str) -> Column:
     """Length in UTF-16 code units: characters beyond the BMP count two."""
     return (F.octet_length(F.encode(_col(s), "UTF-16BE")) / 2).cast("int")

@@ -74,6 +74,25 @@ def window_cogroup(
     return grouped.withColumn("window_end_ms", F.col("window_start_ms") + size_ms)
 
 
+def latest_before(
+    rows: DataFrame, events: DataFrame, key: str, ts_col: str, order: list[str], bucket_ms: int, name: str = "latest"
+) -> DataFrame:
+    """Add to each row its key's latest event at or before the row's time, as struct ``name``.
+
+    ``order``: the columns of ``events`` that order them, event time first.
+    The struct holds all columns of ``events`` but the key, and is null when
+    there is no such event.  Both tables form one sequence per key, in which
+    the latest event is a running maximum, so no row meets all events of a
+    busy key.
+    """
+    payload = F.struct(*order, *[c for c in events.columns if c not in (key, *order)])
+    marked = events.select(key, F.col(order[0]).alias(ts_col), payload.alias("__event"))
+    both = rows.unionByName(marked, allowMissingColumns=True)
+    in_time = [F.col(ts_col).asc(), F.col("__event").isNull().asc()] + [F.col(f"__event.{c}").asc() for c in order[1:]]
+    found = running(both, [key], in_time, time_bucket(ts_col, bucket_ms), [Agg(name, "max", F.col("__event"))])
+    return found.where("__event IS NULL").select(*rows.columns, name)
+
+
 def history_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner equi-join over all history, with no time bound.
 

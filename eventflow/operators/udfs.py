@@ -53,32 +53,25 @@ def register_string_hash_sql(spark: SparkSession, name: str = "string_hash32_sql
 
 
 def register_split_table(spark: SparkSession, name: str = "split_words", separator: str = "?") -> None:
-    """Register table function ``name(s STRING)`` giving ``(pos, word, length)`` rows.
+    """Register ``name(s STRING)``, an array of ``(pos, word, length)``, one per part of ``s``.
 
     Splits at every ``separator`` with Java rules (trailing empty parts
-    dropped), length in UTF-16 units.  Use it laterally:
-    ``SELECT ... FROM t, LATERAL name(t.url) w``.
+    dropped), length in UTF-16 units.  Use it laterally, which expands rows in
+    place, without a join:
+    ``SELECT ... FROM (SELECT *, name(url) AS parts FROM t) LATERAL VIEW inline(parts) w AS pos, word, length``.
     """
     sep = separator.replace("\\", "\\\\").replace("'", "\\'")
-    pattern = "\\\\Q" + sep + "\\\\E"
-    body = f"""
-      SELECT CAST(p + 1 AS INT) AS pos, w AS word,
-             CAST(octet_length(encode(w, 'UTF-16BE')) / 2 AS INT) AS length
-      FROM (
-        SELECT CASE WHEN s = '' THEN array('')
-                    WHEN last_filled = 0 THEN slice(parts, 1, 0)
-                    ELSE slice(parts, 1, size(parts) - last_filled + 1)
-               END AS kept
-        FROM (
-          SELECT parts, array_position(reverse(transform(parts, x -> x != '')), true) AS last_filled
-          FROM (SELECT split(s, '{pattern}', -1) AS parts)
-        )
-      ) LATERAL VIEW posexplode(kept) t AS p, w
-    """
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) "
-        f"RETURNS TABLE (pos INT, word STRING, length INT) RETURN {body}"
-    )
+    part = rf"\\Q{sep}\\E"
+    spark.sql(rf"""
+      CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING)
+      RETURNS ARRAY<STRUCT<pos: INT, word: STRING, length: INT>>
+      RETURN transform(
+        CASE WHEN s = '' THEN array('')
+             WHEN s RLIKE '\\A(?:{part})+\\z' THEN array()
+             ELSE split(regexp_replace(s, '(?:{part})+\\z', ''), '{part}', -1)
+        END,
+        (w, i) -> named_struct('pos', i + 1, 'word', w, 'length', CAST(octet_length(encode(w, 'UTF-16BE')) / 2 AS INT)))
+    """)
 
 
 def register_weighted_avg(spark: SparkSession, name: str = "weighted_avg_final") -> None:

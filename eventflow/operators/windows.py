@@ -9,6 +9,7 @@ with the number of rows times windows per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import gcd
 
 from pyspark.sql import Column, DataFrame
@@ -131,7 +132,13 @@ def cumulate_count(
 
 
 def session_windows(
-    df: DataFrame, keys: list[str], ts_col: str, gap_ms: int, tiebreak: list[str], bucket_ms: int = 60_000
+    df: DataFrame,
+    keys: list[str],
+    ts_col: str,
+    gap_ms: int,
+    tiebreak: list[str],
+    bucket_ms: int = 60_000,
+    before: Sequence[Agg] = (),
 ) -> DataFrame:
     """Label each row with the start of its session.
 
@@ -139,11 +146,12 @@ def session_windows(
     ``gap_ms`` later; rows exactly ``gap_ms`` apart stay together.  The
     previous time and the session start are two-level running maxima, so a
     hot key is spread over time buckets rather than held by one task.
-    Adds ``session_start_ms``.
+    Adds ``session_start_ms``, and the values of ``before`` over the key's
+    rows that precede each row, in this session or an earlier one.
     """
     order = [F.col(ts_col).asc()] + [F.col(c).asc() for c in tiebreak]
     bucket = time_bucket(ts_col, bucket_ms)
-    with_prev = running(df, keys, order, bucket, [Agg("__prev_ts", "max", F.col(ts_col))], exclusive=True)
+    with_prev = running(df, keys, order, bucket, [Agg("__prev_ts", "max", F.col(ts_col)), *before], exclusive=True)
     starts = with_prev.withColumn(
         "__start",
         F.when(

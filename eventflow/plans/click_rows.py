@@ -200,12 +200,13 @@ FROM u
 
 
 def udtf_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Urls split at '?' by a table function registered for lateral SQL use."""
+    """Urls split at '?' by a function registered for lateral SQL use."""
     udfs.register_split_table(spark, "split_url", "?")
     clicks(spark, base_dir).createOrReplaceTempView("clicks_for_split")
     return spark.sql(
-        "SELECT c.seq, c.user_id, c.url, w.pos, w.word, w.length "
-        "FROM clicks_for_split c, LATERAL split_url(c.url) w WHERE c.url IS NOT NULL"
+        "SELECT seq, user_id, url, pos, word, length "
+        "FROM (SELECT seq, user_id, url, split_url(url) AS parts FROM clicks_for_split WHERE url IS NOT NULL) "
+        "LATERAL VIEW inline(parts) w AS pos, word, length"
     )
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.text import ascii_lower
 from eventflow.operators import joins, transforms
 from eventflow.plans._common import EVENT_BUCKET_MS, clicks
 from eventflow.sources.tables import read_table
@@ -141,6 +142,44 @@ SELECT order_id, 'provider_only', NULL, NULL, p_ch, p_st, p_ts FROM j WHERE p_ts
 """
 
 
+def order_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's first times in the order service, the app and the providers, and whether all three agree on payment.
+
+    ``feeds_agree`` is true when all three feeds show a payment or none does.
+    Event types and statuses are compared without outer spaces and in any case.
+    """
+    events = read_table(spark, base_dir, "order_events").select("order_id", ascii_lower(F.trim("event_type")).alias("kind"), "ts_ms")
+    app = _app(spark, base_dir).select("order_id", F.lit("app").alias("kind"), "ts_ms")
+    confirmed = F.when(ascii_lower(F.trim("status")) == "success", "confirmed")
+    provider = _provider(spark, base_dir).select("order_id", confirmed.alias("kind"), "ts_ms")
+    known = events.withColumn("kind", F.when(F.col("kind").isin("create", "pay", "cancel"), F.col("kind")))
+    first = {"create": "created_ms", "pay": "paid_ms", "cancel": "cancelled_ms", "app": "app_ms", "confirmed": "confirmed_ms"}
+    orders = known.unionByName(app).unionByName(provider).where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        *[F.min(F.when(F.col("kind") == kind, F.col("ts_ms"))).alias(name) for kind, name in first.items()],
+        *[F.count(F.when(F.col("kind") == kind, 1)).alias(f"__{kind}") for kind in ("pay", "app", "confirmed")],
+    )
+    paid = F.col("__pay") > 0
+    agree = (paid == (F.col("__app") > 0)) & (paid == (F.col("__confirmed") > 0))
+    return orders.select("order_id", *first.values(), agree.alias("feeds_agree"))
+
+
+ORDER_LEDGER_SQL = """
+WITH e AS (SELECT order_id, lower(trim(event_type, ' ')) AS k, ts_ms FROM order_events),
+p AS (SELECT order_id, ts_ms FROM provider_payments WHERE lower(trim(status, ' ')) = 'success'),
+o AS (SELECT order_id FROM order_events UNION SELECT order_id FROM app_payments UNION SELECT order_id FROM provider_payments)
+SELECT order_id,
+       (SELECT min(ts_ms) FROM e WHERE e.order_id = o.order_id AND k = 'create') AS created_ms,
+       (SELECT min(ts_ms) FROM e WHERE e.order_id = o.order_id AND k = 'pay') AS paid_ms,
+       (SELECT min(ts_ms) FROM e WHERE e.order_id = o.order_id AND k = 'cancel') AS cancelled_ms,
+       (SELECT min(ts_ms) FROM app_payments a WHERE a.order_id = o.order_id) AS app_ms,
+       (SELECT min(ts_ms) FROM p WHERE p.order_id = o.order_id) AS confirmed_ms,
+       CAST(order_id IN (SELECT order_id FROM e WHERE k = 'pay' AND order_id IS NOT NULL) AS INT)
+         + CAST(order_id IN (SELECT order_id FROM app_payments WHERE order_id IS NOT NULL) AS INT)
+         + CAST(order_id IN (SELECT order_id FROM p WHERE order_id IS NOT NULL) AS INT) IN (0, 3) AS feeds_agree
+FROM o WHERE order_id IS NOT NULL
+"""
+
+
 def write_reconciliation(result: DataFrame, path: str) -> None:
     """Write matched and unmatched orders as separate outputs ``status=<name>``."""
     result.write.mode("overwrite").partitionBy("status").parquet(path)

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.prefix import Agg, running
 from eventflow.plans._common import clicks
 
 
-def _byte_prefix_bucket(s: Column) -> Column:
-    # The first three UTF-8 bytes as a number: never decreases in Spark's
-    # (byte-wise) string order, so it can split a sorted string domain.
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(s, "UTF-8"), 1, 3)), 6, "0"), 16, 10).cast("bigint")
-
-
-def dense_index(values: DataFrame, col: str) -> DataFrame:
-    """Number the distinct values 0..k-1 in string order, without a global sort task."""
+def dense_index(values: DataFrame, col: str, buckets: int = 1024) -> DataFrame:
+    """Number the distinct values 0..k-1, by hash bucket and then in string order, without a global sort task."""
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    numbered = running(distinct, [], [F.col(col).asc()], _byte_prefix_bucket(F.col(col)), [Agg("idx", "count", F.lit(1))])
+    bucket = F.pmod(F.xxhash64(col), F.lit(buckets))
+    numbered = running(distinct, [], [F.col(col).asc()], bucket, [Agg("idx", "count", F.lit(1))])
     return numbered.withColumn("idx", F.col("idx") - 1)
 
 

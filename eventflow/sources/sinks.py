@@ -14,10 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def write_text_rolling(lines: DataFrame, path: str, max_file_bytes: int = 1 << 30, line_col: str = "line") -> None:
@@ -130,20 +128,10 @@ def write_batched(df: DataFrame, make_client: Callable[[int], ChunkClient], batc
 
 def assign_batches(df: DataFrame, batch_size: int = 10) -> DataFrame:
     """Tag every row with the id of the chunk ``write_batched`` sends it in."""
-
-    def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        task = ctx.partitionId() if ctx is not None else 0
-        offset = 0
-        for pdf in batches:
-            idx = pd.RangeIndex(offset, offset + len(pdf))
-            offset += len(pdf)
-            yield pdf.assign(batch_id=(task << 32) + (idx.to_numpy() // batch_size))
-
-    schema = T.StructType(df.schema.fields + [T.StructField("batch_id", T.LongType())])
-    return df.mapInPandas(tag, schema=schema)
+    # The id holds the task above bit 33 and the row's number in the task below it.
+    row = F.monotonically_increasing_id()
+    chunk = F.floor(row.bitwiseAND((1 << 33) - 1) / batch_size)
+    return df.withColumn("batch_id", F.shiftleft(F.shiftright(row, 33), 32) + chunk)
 
 
 def upsert_key_value(df: DataFrame, key_col: str, value_col: str, make_client: Callable[[int], ChunkClient], chunk: int = 500) -> None:

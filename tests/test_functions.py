@@ -94,7 +94,7 @@ def test_split_table_function_odd_urls(spark):
     register_split_table(spark, "split_test", "?")
     urls = [(1, "?"), (2, "a??"), (3, ""), (4, "?a"), (5, " ./prod?id=100"), (6, "x\U0001F4E6?")]
     spark.createDataFrame(urls, "id int, url string").createOrReplaceTempView("split_urls")
-    rows = spark.sql("SELECT u.id, w.pos, w.word, w.length FROM split_urls u, LATERAL split_test(u.url) w").collect()
+    rows = spark.sql("SELECT id, pos, word, length FROM (SELECT id, split_test(url) AS parts FROM split_urls) LATERAL VIEW inline(parts) w AS pos, word, length").collect()
     got = sorted((r["id"], r["pos"], r["word"], r["length"]) for r in rows)
     assert got == [(2, 1, "a", 1), (3, 1, "", 0), (4, 1, "", 0), (4, 2, "a", 1),
                    (5, 1, " ./prod", 7), (5, 2, "id=100", 6), (6, 1, "x\U0001F4E6", 3)]

@@ -14,12 +14,13 @@ from eventflow.plans import (
     click_windows,
     exports,
     feeds,
+    journeys,
     sequences,
     text_lines,
 )
 from tests.compare import assert_same_rows
 
-MODULES = [text_lines, click_rows, click_windows, click_running, click_lateness, feeds, sequences, exports]
+MODULES = [text_lines, click_rows, click_windows, click_running, click_lateness, feeds, journeys, sequences, exports]
 TABLES = ["click_log", "raw_lines", "order_events", "app_payments", "provider_payments",
           "login_events", "user_actions", "action_rules"]
 
