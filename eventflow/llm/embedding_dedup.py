@@ -93,13 +93,16 @@ def _linked(rows: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray]:
         np.minimum.at(root, i, root[j])
         pairs.append((i[root[i] != root[j]], j[root[i] != root[j]]))
     i, j = (np.concatenate([p[k] for p in pairs]) for k in (0, 1))
-    while len(i):
-        # Hook the larger root of each link below the smaller one, then flatten all paths.
-        np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
+    while True:
+        # Flatten all paths, then hook the larger root of each link below the smaller one.
+        # Only roots may be hooked: any other row would lose the row that it points at.
         while (root != root[root]).any():
             root = root[root]
         apart = root[i] != root[j]
         i, j = i[apart], j[apart]
+        if not len(i):
+            break
+        np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
     return links, root
 
 

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,14 @@ def test_similar_vectors(spark, block_rows):
     assert sum(found[i].n_links for i in links) >= 0.9 * sum(map(len, links.values())) > 0
     assert all(found[i].n_links <= len(links[i]) and found[i].component_id >= root[i] for i in links)
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
+
+
+def test_chain_of_similar_vectors_is_one_group():
+    zeros = np.zeros(5, np.int32)
+    for turns in itertools.permutations(range(5)):
+        vectors = pa.array([[math.cos(0.15 * t), math.sin(0.15 * t)] for t in turns], pa.list_(pa.float32()))
+        same = {c: zeros for c in ("table", "mine", "low", "high")}
+        block = pa.table({"embedding": vectors, "code": np.zeros(5, np.int64), "copies": np.ones(5, np.int64), **same})
+        links, root = embedding_dedup._linked(block, 0.98)
+        assert links.tolist() == [1 if t in (0, 4) else 2 for t in turns]
+        assert root.tolist() == [0] * 5
