@@ -107,13 +107,38 @@ def test_text_scores(odd_docs, no_docs):
     assert context_tree.score_texts(no_docs, training).collect() == []
 
 
+def _chances(strings, n):
+    return context_tree.log10_chance(strings, n, [context_tree.crown(x) for x in context_tree.branches(strings, n)])
+
+
 def test_tree_gives_a_distribution():
-    strings, word = context_tree.strings_of([b"abab", b"abc", b"b"])
-    levels = context_tree.grow(strings, np.full(len(strings), context_tree.DEPTH), np.ones(len(strings)))
-    for before in (b" ", b" ab", b" zz"):
-        context = int.from_bytes(before, "big") << 8
-        every = np.array([context | b for b in range(256)], np.uint64)
-        assert math.isclose((10 ** context_tree.log10_chance(levels, every)).sum(), 1, rel_tol=1e-6)
+    seen, n = np.unique(context_tree.strings_of([b"abab abc b\n", b"b abab\n"])[0], return_counts=True)
+    for before in (b"\n\n\n\n\n\n\n", b"ab abab", b"b abc z", b"zzzzzzz"):
+        every = np.array([int.from_bytes(bytes([b]) + before[::-1], "big") for b in range(256)], np.uint64)
+        strings = np.union1d(seen, every)
+        counts = np.zeros(len(strings))
+        counts[np.searchsorted(strings, seen)] = n
+        chances = _chances(strings, counts)[np.searchsorted(strings, every)]
+        assert math.isclose((10**chances).sum(), 1, rel_tol=1e-6)
+
+
+def test_text_scores_learn_across_words_and_from_all_texts(spark):
+    rng = np.random.default_rng(4)
+    follows = {w: f"{w[::-1]}{i}" for i, w in enumerate("".join(rng.choice(list("abcdefgh"), 3)) for _ in range(60))}
+    texts = [" ".join(f"{w} {follows[w]}" for w in rng.choice(list(follows), 40)) for _ in range(60)]
+    words = texts[0].split()
+    rows = [*enumerate(texts), (1000, texts[0]), (1001, " ".join(rng.permutation(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
+    got = [
+        {r.doc_id: r.score for r in context_tree.score_texts(docs, F.col("doc_id") < 1000, block_bytes=size).collect()}
+        for size in (context_tree.BLOCK_BYTES, 2_000)
+    ]
+    assert got[0][1000] > 0.7 * got[0][1001]
+    assert all(math.isclose(got[0][i], got[1][i], rel_tol=1e-5) for i in got[0])
+    strings, text = context_tree.strings_of([t.encode() + b"\n" for _, t in rows])
+    unique, place = np.unique(strings, return_inverse=True)
+    want = np.bincount(text, _chances(unique, np.bincount(place, text < 60))[place])
+    assert all(math.isclose(got[0][i], w, rel_tol=1e-5) for (i, _), w in zip(rows, want))
 
 
 @pytest.mark.parametrize("block_rows", [4_000, 7])
