@@ -114,9 +114,13 @@ def around_anchors(docs: DataFrame, length: int, gram_bytes: int, bounds: list[t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[bytes] = set()
+            last = None
             rows = zip(batch.column("doc_id").to_pylist(), _texts(batch), batch.column("places"))
-            for doc_id, text, places in sorted(rows, key=lambda r: r[0]):
-                place = np.sort(places.values.to_numpy())
+            for doc_id, text, places in sorted(rows, key=lambda r: r[:2]):
+                if (doc_id, text) == last:
+                    continue
+                last = doc_id, text
+                place = np.unique(places.values.to_numpy())
                 around, grams = [], []
                 for p in place.tolist():
                     at = p >> 32
@@ -193,6 +197,13 @@ def repeats_in_bucket(table: pa.Table, length: int, gram_bytes: int) -> Iterator
     if not table.num_rows:
         return
     doc_id, place = table.column("doc_id").to_numpy(), table.column("place").to_numpy()
+    # A row that occurs again brings the same places; they are no repeats of themselves.
+    same = np.flatnonzero((doc_id[1:] == doc_id[:-1]) & (place[1:] == place[:-1])) + 1
+    if len(same):
+        string = table.column("around")
+        again = [i for i in same.tolist() if string[i].as_py() == string[i - 1].as_py()]
+        table = table.take(np.delete(np.arange(len(place)), again))
+        doc_id, place = table.column("doc_id").to_numpy(), table.column("place").to_numpy()
     at, before, after = place >> 32, place >> 16 & 0xFFFF, place & 0xFFFF
     around, n = table.column("around").to_pylist(), len(at)
     most = length - gram_bytes

@@ -60,6 +60,19 @@ def test_repeated_bytes(docs, corpus, bucket_rows):
         assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept_bytes)) == (len(text), sum(gone), spans, kept)
 
 
+@pytest.mark.parametrize("batch_rows", [10_000, 1])
+def test_repeated_rows_lose_no_more_bytes(spark, docs, batch_rows):
+    once = {r.doc_id: r.n_removed for r in suffix_dedup.remove_repeated_bytes(docs).collect()}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        twice = suffix_dedup.remove_repeated_bytes(docs.unionByName(docs)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(twice) == 2 * len(once)
+    assert all(r.n_removed == once[r.doc_id] for r in twice)
+
+
 def _fingerprint(text):
     words = _bytes(text).lower().split()
     grams = [b" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
