@@ -16,8 +16,8 @@ import functools
 import math
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -32,10 +32,26 @@ SPACE = "▁"
 _UNITS = re.compile(r" *[^ \n]+|\n| +")
 
 
+class _Known(dict):
+    """Units and their ids, as 32-bit numbers in bytes; unknown units are encoded when they are looked up."""
+
+    def __init__(self, best_path: Callable[[str], array], remembered: int):
+        super().__init__()
+        self.best_path, self.remembered = best_path, remembered
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.best_path(unit).tobytes()
+        if len(unit) < 64:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[unit] = ids
+        return ids
+
+
 class PieceModel:
     """A vocabulary with scores, read from a serialized SentencePiece model with byte pieces."""
 
-    def __init__(self, serialized: bytes, remembered: int = 300_000):
+    def __init__(self, serialized: bytes, remembered: int = 500_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
         self.automaton = ahocorasick.Automaton()
         self.bytes_of, self.byte_ids, lowest = [], [0] * 256, 0.0
@@ -56,45 +72,39 @@ class PieceModel:
                 self.automaton.add_word(piece.replace(SPACE, " "), (i, len(piece), scores[i]))
         self.automaton.make_automaton()
         self.unknown = lowest - 10.0
-        self.remembered, self.memory = remembered, {}
-
-    def best_path(self, unit: str) -> tuple[int, ...]:
-        """Ids of the best-scoring pieces; of equal scores the longest last piece wins."""
-        n = len(unit)
-        ends: list[list[tuple[int, int, float]]] = [[] for _ in range(n + 1)]
-        for last, found in self.automaton.iter(unit):
-            ends[last + 1].append(found)
-        best, step = [0.0] + [0.0] * n, [(0, -1)] * (n + 1)
-        for end in range(1, n + 1):
-            top, how, single = None, None, False
-            for piece, length, score in sorted(ends[end], key=lambda p: -p[1]):
-                single |= length == 1
-                reached = best[end - length] + score
-                if top is None or reached > top:
-                    top, how = reached, (end - length, piece)
-            if not single and (top is None or best[end - 1] + self.unknown > top):
-                top, how = best[end - 1] + self.unknown, (end - 1, -1)
-            best[end], step[end] = top, how
-        ids, at = [], n
+        self.lengths = [len(b.decode(errors="replace")) for b in self.bytes_of] + [1]
+        self.known = _Known(self.best_path, remembered)
+
+    def best_path(self, unit: str) -> array:
+        """Ids of the best-scoring pieces; of equal scores the longest last piece wins.
+
+        At each position the automaton reports the longest piece that ends there
+        first, then the shorter ones along its output links.
+        """
+        n, unknown = len(unit), self.unknown
+        best = [0.0] * (n + 1) if n < 10_000 else array("d", bytes(8 * n + 8))
+        last_piece = array("i", [-1]) * (n + 1)
+        at = 0
+        for last, (piece, length, score) in self.automaton.iter(unit):
+            while at <= last:
+                at += 1
+                best[at] = best[at - 1] + unknown
+            reached = best[at - length] + score
+            if reached > best[at]:
+                best[at], last_piece[at] = reached, piece
+        ids, at = array("i"), n
         while at:
-            start, piece = step[at]
-            ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(unit[start:at].encode())])
-            at = start
-        return tuple(reversed(ids))
-
-    def ids(self, unit: str) -> tuple[int, ...]:
-        known = self.memory.get(unit)
-        if known is None:
-            known = self.best_path(unit)
-            if len(unit) < 64:
-                if len(self.memory) >= self.remembered:
-                    self.memory.clear()
-                self.memory[unit] = known
-        return known
-
-    def encode(self, text: str) -> Iterator[int]:
-        """Ids of a text; like the vocabulary's own library, one space is put before it."""
-        return chain.from_iterable(map(self.ids, _UNITS.findall(" " + text))) if text else iter(())
+            piece = last_piece[at]
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids.extend(self.byte_ids[b] for b in reversed(unit[at - 1].encode()))
+            at -= self.lengths[piece]
+        return ids[::-1]
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit numbers; like the vocabulary's own library, one space is put before it."""
+        return b"".join(map(self.known.__getitem__, _UNITS.findall(" " + text))) if text else b""
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
@@ -113,7 +123,7 @@ def encode(docs: DataFrame, serialized: bytes) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                found = [None if t is None else np.fromiter(model.encode(t), np.int32) for t in part.column("text").to_pylist()]
+                found = [None if t is None else np.frombuffer(model.encode(t), np.int32) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "piece_ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, piece_ids array<int>")
@@ -127,7 +137,7 @@ def decode(encoded: DataFrame, serialized: bytes) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
-                texts = [None if ids is None else model.decode(ids) for ids in part.column("piece_ids").to_pylist()]
+                texts = [model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in part.column("piece_ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "piece_ids", "text"])
 
     return encoded.select("doc_id", "piece_ids").mapInArrow(run, "doc_id long, piece_ids array<int>, text string")

@@ -1,12 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints, found through a Golay code.
 
-The binary Golay code maps every 23-bit word to its one nearest codeword.  A
-64-bit fingerprint is cut into three segments.  If two fingerprints differ in
-at most three bits, at least two segments differ in one bit or none.  So each
-fingerprint is filed under the codewords nearest to a segment and to all its
-one-bit neighbours, which are one codeword or six, for each pair of segments;
-two similar fingerprints then share a key, and one of them is filed there by
-its own nearest codewords.  Fingerprints that share keys are compared in full.
+The binary Golay code maps every 23-bit word to its one nearest codeword.  If two
+64-bit fingerprints differ in at most three bits, one of four segments of 16
+bits is equal in both, and of the two halves of the other 48 bits one differs in
+one bit or none.  So each fingerprint is filed under every segment, joined with the
+codewords nearest to a half and to all its one-bit neighbours, which are one
+codeword or six; two similar fingerprints then share a key, and one of them is
+filed there by its own nearest codeword.  Fingerprints that share keys are
+compared in full.
 
 Equal fingerprints are one row from the start.  A key shared by many is dealt
 into blocks that are compared two at a time, and each block pair reports a
@@ -31,9 +32,8 @@ from eventflow.sources.tables import read_table
 
 #: Generator polynomial of the binary Golay code of length 23.
 GOLAY = 0b110001110101
-#: First bit and width of the three segments, and the pairs of segments that form keys.
-SEGMENTS = ((0, 22), (22, 21), (43, 21))
-PAIRS = ((0, 1), (0, 2), (1, 2))
+#: Bits of a codeword and of the segments that must be equal.
+WORD, SEGMENT = 23, 16
 
 
 def fingerprint(text: bytes | None, shingle: int = 3, seed: int = 42) -> int:
@@ -90,37 +90,42 @@ def codeword(words: np.ndarray) -> np.ndarray:
 
 
 @functools.cache
-def _codewords_near(width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of ``width`` bits: the nearest codeword, and those nearest to its one-bit neighbours, -1 filling up."""
-    words = np.arange(1 << width)
-    nearest = codeword(words).astype(np.int16)
-    near = np.full((1 << width, 6), -1, np.int16)
-    near[:, 0] = nearest
-    held = np.ones(1 << width, np.int8)
-    for bit in range(width):
-        other = nearest[words ^ (1 << bit)]
-        new = np.flatnonzero((near != other[:, None]).all(1))
-        near[new, held[new]] = other[new]
+def _changes() -> np.ndarray:
+    """For each syndrome, how the codeword's index changes if one bit of the word flips: 0 and up to five others, -1 filling up."""
+    leaders, syndromes = _leaders(), np.arange(1 << 11)
+    changes, held = np.full((1 << 11, 6), -1), np.ones(1 << 11, np.int64)
+    changes[:, 0] = 0
+    for bit in 1 << np.arange(WORD):
+        other = (leaders ^ bit ^ leaders[syndromes ^ _syndromes(bit)]) >> 11
+        new = np.flatnonzero((changes != other[:, None]).all(1))
+        changes[new, held[new]] = other[new]
         held[new] += 1
-    return nearest, near
+    return changes
+
+
+def keys_of(fps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys of unsigned fingerprints, the position of the fingerprint for each, and whether its own nearest codeword made it."""
+    for segment in range(0, 64, SEGMENT):
+        at = np.uint64(segment)
+        below = fps & np.uint64((1 << segment) - 1)
+        rest = (fps >> at >> np.uint64(SEGMENT) << at | below).astype(np.int64)
+        equal = (fps >> at).astype(np.int64) & ((1 << SEGMENT) - 1)
+        for half in (0, 1):
+            words = rest >> 24 * half & ((1 << WORD) - 1)
+            changes = _changes()[_syndromes(words)]
+            row, nth = np.nonzero(changes >= 0)
+            place = (segment // SEGMENT * 2 + half << SEGMENT) + equal[row]
+            yield (place << 12) + (codeword(words)[row] ^ changes[row, nth]), row, nth == 0
 
 
 def filed(unique: DataFrame) -> DataFrame:
-    """``key, fp, own``: the keys of each fingerprint; ``own`` marks keys made of its own nearest codewords."""
+    """``key, fp, own``: the keys of each fingerprint; ``own`` marks keys made of its own nearest codeword."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = batch.column("fp").to_numpy()
-            for at in range(0, len(fps), 2000):
-                fp = fps[at : at + 2000]
-                near = [_codewords_near(w)[1][(fp.view(np.uint64) >> np.uint64(s)).astype(np.int64) & ((1 << w) - 1)].astype(np.int64)
-                        for s, w in SEGMENTS]
-                for pair, (a, b) in enumerate(PAIRS):
-                    keys = (pair << 24) + (near[a][:, :, None] << 12) + near[b][:, None, :]
-                    row, i, j = np.nonzero((near[a][:, :, None] >= 0) & (near[b][:, None, :] >= 0))
-                    yield pa.RecordBatch.from_arrays(
-                        [keys[row, i, j], fp[row], ((i == 0) & (j == 0)).astype(np.int32)], ["key", "fp", "own"]
-                    )
+            for keys, row, own in keys_of(fps.view(np.uint64)):
+                yield pa.RecordBatch.from_arrays([keys, fps[row], own.astype(np.int32)], ["key", "fp", "own"])
 
     return unique.mapInArrow(run, "key long, fp long, own int")
 

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -101,3 +102,17 @@ def test_odd_and_empty_tables(odd_docs, no_docs, find):
     for r in got:
         if r.doc_id is None and "n_removed" in r:
             assert r.n_removed == 0
+
+
+def test_fingerprints_three_bits_apart_share_a_key():
+    rng = np.random.default_rng(0)
+    some = rng.integers(0, 1 << 64, 3000, dtype=np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (3000, 3), dtype=np.uint64), axis=1)
+    filed, own = [set() for _ in some], [set() for _ in some]
+    for keys, row, _ in simhash.keys_of(some):
+        for key, i in zip(keys.tolist(), row.tolist()):
+            filed[i].add(key)
+    for keys, row, nearest in simhash.keys_of(some ^ flips):
+        for key, i in zip(keys[nearest].tolist(), row[nearest].tolist()):
+            own[i].add(key)
+    assert all(a & b for a, b in zip(filed, own))
