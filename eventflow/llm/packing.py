@@ -17,7 +17,6 @@ import base64
 import functools
 import os
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,9 @@ SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 #: How the vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECE = "doc_id long, doc_tokens long, start long, ids array<int>"
+#: Ids are stored as little-endian unsigned numbers of 32 bits.
+ID = np.dtype("<u4")
+_PIECE = "doc_id long, doc_tokens long, start long, ids binary"
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -57,14 +58,11 @@ def encoded_pieces(docs: DataFrame, ranks: bytes, size: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                ids = [np.append(encode(t.as_py() or "", disallowed_special=()), SEPARATOR) for t in rows.column("text")]
-                doc = np.repeat(np.arange(len(ids)), [-(-len(i) // size) for i in ids])
-                starts = np.concatenate([np.arange(0, len(i), size) for i in ids])
-                tokens = np.array([len(i) for i in ids])[doc]
-                ends = np.cumsum(np.minimum(size, tokens - starts))
-                cut = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+                ids = [np.append(encode(t.as_py() or "", disallowed_special=()), SEPARATOR).astype(ID) for t in rows.column("text")]
+                cuts = [(doc, len(i), start, i[start : start + size].tobytes()) for doc, i in enumerate(ids) for start in range(0, len(i), size)]
+                doc, tokens, starts, held = zip(*cuts)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(doc)), pa.array(tokens), pa.array(starts), cut], ["doc_id", "doc_tokens", "start", "ids"]
+                    [rows.column("doc_id").take(pa.array(doc)), *map(pa.array, (tokens, starts, held))], ["doc_id", "doc_tokens", "start", "ids"]
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, _PIECE)
@@ -118,6 +116,7 @@ def pack(
 ) -> DataFrame:
     """Every piece with its ids and its place: ``doc_id, doc_tokens, start, ids, sequence_id, offset``.
 
+    ``ids`` holds little-endian unsigned numbers of 32 bits, as ``numpy.frombuffer`` reads them.
     ``start`` counts the document's ids before the piece, ``doc_tokens`` all its ids
     with the separator.  A sequence is padded to ``size`` unless its length is a
     power of two, and needs at most ``most_padding`` ids for that (a sixteenth of
@@ -127,52 +126,39 @@ def pack(
     """
     padding = size // 16 if most_padding is None else most_padding
     cut = written(encoded_pieces(docs, ranks, size).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    rests = cut.where(F.size("ids") < size)
+    rests = cut.where(F.length("ids") < size * ID.itemsize)
     groups = max(1, -(-rests.count() // group_pieces))
 
     def run(group: pa.Table) -> pa.Table:
-        rows = group.sort_by("piece").combine_chunks()
-        ids = rows.column("ids").combine_chunks()
-        bounds, flat, number = ids.offsets.to_numpy(), ids.values.to_numpy(), rows.column("piece").to_numpy()
-        places = [
-            (piece, first, last, number[sequence[0][0]] * size + sequence[0][1], offset)
-            for sequence in lay_out(np.diff(bounds).tolist(), size, padding)
-            for (piece, first, last), offset in zip(sequence, np.cumsum([0] + [b - a for _, a, b in sequence]))
-        ]
-        piece, first, last, sequence_id, offset = np.array(places, np.int64).T
-        held = np.concatenate([flat[a:b] for a, b in zip(bounds[piece] + first, bounds[piece] + last)])
+        rows = group.sort_by("piece")
+        ids = [np.frombuffer(i.as_py(), ID) for i in rows.column("ids")]
+        number = rows.column("piece").to_numpy()
+        places, held = [], []
+        for sequence in lay_out([len(i) for i in ids], size, padding):
+            sequence_id, offset = number[sequence[0][0]] * size + sequence[0][1], 0
+            for piece, first, last in sequence:
+                places.append((piece, first, sequence_id, offset))
+                held.append(ids[piece][first:last].tobytes())
+                offset += last - first
+        piece, first, sequence_id, offset = np.array(places, np.int64).T
         kept = rows.select(["doc_id", "doc_tokens", "start"]).take(pa.array(piece))
         return pa.table({
-            "doc_id": kept.column("doc_id"), "doc_tokens": kept.column("doc_tokens"),
-            "start": pa.array(kept.column("start").to_numpy() + first),
-            "ids": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(last - first)), pa.int32()), pa.array(held)),
-            "sequence_id": sequence_id, "offset": offset,
+            "doc_id": kept.column("doc_id"), "doc_tokens": kept.column("doc_tokens"), "start": pa.array(kept.column("start").to_numpy() + first),
+            "ids": pa.array(held, pa.binary()), "sequence_id": sequence_id, "offset": offset,
         })
 
     packed = rests.groupBy(F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group")).applyInArrow(
         run, f"{_PIECE}, sequence_id long, offset long"
     )
-    full = cut.where(F.size("ids") == size)
+    full = cut.where(F.length("ids") == size * ID.itemsize)
     return packed.unionByName(
         full.select("doc_id", "doc_tokens", "start", "ids", (F.col("piece") * size).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     )
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Length and CRC-32 of each piece in place of its ids, which count as little-endian unsigned numbers of 32 bits."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [i.values.to_numpy().astype("<u4") for i in batch.column("ids")]
-            checks = [pa.array([len(i) for i in ids], pa.int64()), pa.array([crc32(i.tobytes()) for i in ids], pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), *checks], [*kept, "length", "ids_crc32"]
-            )
-
-    kept = ["doc_id", "start", "doc_tokens", "sequence_id", "offset"]
-    return pieces.mapInArrow(run, ", ".join(f"{c} long" for c in [*kept, "length", "ids_crc32"]))
-
-
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Where the ids of every document lie in the packed sequences."""
-    pieces = with_checksums(pack(read_table(spark, base_dir, "documents"), read_ranks()))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """Where the ids of every document lie in the packed sequences, with their checksums."""
+    return pack(read_table(spark, base_dir, "documents"), read_ranks()).select(
+        "doc_id", "start", (F.length("ids") / ID.itemsize).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )

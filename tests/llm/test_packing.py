@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
 from eventflow.llm import packing
@@ -31,7 +32,8 @@ def _ids(texts):
 def test_every_id_lies_in_one_piece(odd_docs, ranks, size, group_pieces):
     rows = odd_docs.select("doc_id", "text").collect()
     want = Counter((r.doc_id, tuple(ids)) for r, ids in zip(rows, _ids([r.text for r in rows])))
-    got = packing.pack(odd_docs, ranks, size=size, group_pieces=group_pieces).collect()
+    got = [Row(**{**r.asDict(), "ids": np.frombuffer(r.ids, "<u4").tolist()})
+           for r in packing.pack(odd_docs, ranks, size=size, group_pieces=group_pieces).collect()]
     sequences, docs = defaultdict(list), defaultdict(list)
     for r in got:
         sequences[r.sequence_id].append(r)
@@ -52,11 +54,14 @@ def test_every_id_lies_in_one_piece(odd_docs, ranks, size, group_pieces):
     assert sum(len(r.ids) for r in got) == sum(len(ids) * n for (_, ids), n in want.items())
 
 
-def test_checksums(odd_docs, no_docs, ranks):
-    pieces = packing.pack(odd_docs, ranks).persist()
-    want = Counter((r.doc_id, r.start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes()), r.offset) for r in pieces.collect())
-    got = packing.with_checksums(pieces).collect()
-    assert Counter((r.doc_id, r.start, r.length, r.ids_crc32, r.offset) for r in got) == want
+def test_folder_of_documents(odd_docs, no_docs, ranks, spark, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = odd_docs.collect()
+    want = {r.doc_id: ids for r, ids in zip(rows, _ids([r.text for r in rows]))}
+    got = packing.packed_documents(spark, str(tmp_path)).collect()
+    for r in got:
+        ids = np.array(want[r.doc_id][r.start : r.start + r.length], "<u4")
+        assert r.doc_id is None or (len(ids), zlib.crc32(ids.tobytes()), len(want[r.doc_id])) == (r.length, r.ids_crc32, r.doc_tokens)
     assert packing.pack(no_docs, ranks).collect() == []
 
 
