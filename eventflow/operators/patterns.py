@@ -92,49 +92,45 @@ def followed_by_within(
     )
 
 
-def _trace_machine(key: str, order_cols: list[str], k: int, table: np.ndarray, fire: np.ndarray, codes: dict, other: int):
-    # Rows arrive sorted by (key, bucket, order).  For each row: the state
-    # after it and whether it alerts, for every state the bucket could start
-    # in.  The state vector restarts at the identity for each (key, bucket).
-    def run(batches):
-        cur = None
-        state = np.arange(k)
-        for pdf in batches:
-            states, alerts = [], []
-            for kv, b, e in zip(pdf[key], pdf["__bucket"], pdf["__event"]):
-                if (kv, b) != cur:
-                    cur, state = (kv, b), np.arange(k)
-                code = codes.get(e, other)
-                alerts.append(fire[state, code].tolist())
-                state = table[state, code]
-                states.append(state.tolist())
-            out = pdf.drop(columns=["__event"])
-            out["__states"] = states
-            out["__alerts"] = alerts
-            yield out
-
-    return run
-
+def _states(functions: np.ndarray, starts: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """States before and after each row, for every state that its sequence may start in.
 
-def _compose_entries(key: str):
-    # Summary rows (key, bucket, f) sorted by key and bucket: the state each
-    # bucket starts in is the composition of the earlier buckets' functions
-    # applied to the initial state 0.
+    Row ``i`` maps state ``s`` to ``functions[i, s]``; ``starts`` marks the first row
+    of each sequence, and ``held`` maps what came before the first one.
+    Functions are composed over 1, 2, 4... rows at a time.
+    """
+    rows, after, reach = np.arange(len(functions)), functions.copy(), 1
+    place = rows - np.maximum.accumulate(np.where(starts, rows, 0))
+    while reach <= place.max():
+        some = np.flatnonzero(place >= reach)
+        after[some] = np.take_along_axis(after[some], after[some - reach], 1)
+        reach *= 2
+    first = rows == place
+    after[first] = after[first][:, held]
+    before = np.vstack([held, after[:-1]])
+    before[starts & (rows > 0)] = np.arange(functions.shape[1])
+    return before, after
+
+
+def _in_sequences(columns: list[str], k: int, step):
+    # Rows arrive sorted by ``columns``; a sequence may go on in the next batch.
     def run(batches):
-        cur, state = None, 0
+        last, held = None, np.arange(k)
         for pdf in batches:
-            entry = []
-            for kv, f in zip(pdf[key], pdf["__f"]):
-                if kv != cur:
-                    cur, state = kv, 0
-                entry.append(state)
-                state = int(f[state])
-            yield pd.DataFrame({key: pdf[key], "__bucket": pdf["__bucket"], "__entry": entry})
+            if pdf.empty:
+                continue
+            codes = np.column_stack([pd.factorize(pdf[c], use_na_sentinel=False)[0] for c in columns])
+            starts = np.append(True, (codes[1:] != codes[:-1]).any(1))
+            if tuple(pdf[columns].iloc[0]) != last:
+                held = np.arange(k)
+            out, held = step(pdf, starts, held)
+            last = tuple(pdf[columns].iloc[-1])
+            yield out
 
     return run
 
 
-def state_machine(
+def run_machine(
     df: DataFrame,
     key: str,
     order_cols: list[str],
@@ -144,54 +140,71 @@ def state_machine(
     alerts: set[tuple[str, str]],
     otherwise: str,
     bucket: Column,
-) -> DataFrame:
+    held: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Run a transition table over each key's rows in ``order_cols`` order.
 
     ``transitions`` maps ``(state, event)`` to the next state; an event not
     listed for a state moves to ``otherwise``.  A row alerts when its
-    ``(state before, event)`` is in ``alerts``.  Every key starts in
-    ``states[0]``.  Returns the alerting rows.
+    ``(state before, event)`` is in ``alerts``.  A key starts in the state
+    that ``held`` (``key, state``) gives it, else in ``states[0]``.  Returns the
+    alerting rows, and ``key, state`` as its rows leave each key.
 
     The rows of a key are cut into buckets of the order.  Within a bucket
-    the machine is run once from every state (one sorted scan per
-    partition), giving the bucket's state-to-state function.  Composing those
-    small functions over each key's buckets gives the true start state of
-    every bucket, so no task ever holds more than one bucket of one key.
+    the machine is run from every state at once, giving the bucket's
+    state-to-state function.  Composing those small functions over each key's
+    buckets gives the true start state of every bucket, so no task ever holds
+    more than one bucket of one key.
     """
     idx = {s: i for i, s in enumerate(states)}
-    events = sorted({e for _, e in transitions} | {e for _, e in alerts})
-    codes = {e: i for i, e in enumerate(events)}
-    other_code = len(events)
+    codes = {e: i for i, e in enumerate(sorted({e for _, e in transitions} | {e for _, e in alerts}))}
     k = len(states)
-    table = np.full((k, len(events) + 1), idx[otherwise], dtype=np.int64)
-    fire = np.zeros((k, len(events) + 1), dtype=bool)
+    table = np.full((k, len(codes) + 1), idx[otherwise], dtype=np.int64)
+    fire = np.zeros((k, len(codes) + 1), dtype=bool)
     for (s, e), t in transitions.items():
         table[idx[s], codes[e]] = idx[t]
     for s, e in alerts:
         fire[idx[s], codes[e]] = True
 
-    staged = df.withColumn("__bucket", bucket.cast("bigint")).withColumn("__event", F.col(event_col))
-    cols = df.columns
-    schema = (
-        staged.drop("__event")
-        .schema.add("__states", T.ArrayType(T.LongType()))
-        .add("__alerts", T.ArrayType(T.BooleanType()))
-    )
+    def trace(pdf: pd.DataFrame, starts: np.ndarray, held: np.ndarray):
+        events = pdf["__event"].map(codes).fillna(len(codes)).to_numpy(np.int64)
+        before, after = _states(table.T[events], starts, held)
+        fired = fire[before, events[:, None]]
+        # Only rows that may alert and the last ones of their buckets are of use.
+        some = fired.any(1) | np.append(starts[1:], True)
+        out = pdf[some].drop(columns="__event")
+        return out.assign(__states=list(after[some]), __alerts=list(fired[some])), after[-1]
+
+    def enter(pdf: pd.DataFrame, starts: np.ndarray, held: np.ndarray):
+        before, after = _states(np.stack(pdf["__f"]), starts, held)
+        at = np.arange(len(pdf)), pdf["__start"].to_numpy()
+        return pdf[[key, "__bucket"]].assign(__entry=before[at], __exit=after[at]), after[-1]
 
+    staged = df.withColumn("__bucket", bucket.cast("bigint")).withColumn("__event", F.col(event_col))
+    schema = staged.drop("__event").schema.add("__states", T.ArrayType(T.LongType())).add("__alerts", T.ArrayType(T.BooleanType()))
     ordered = staged.repartition(key, "__bucket").sortWithinPartitions(key, "__bucket", *order_cols)
-    traced = ordered.mapInPandas(_trace_machine(key, order_cols, k, table, fire, codes, other_code), schema=schema)
+    traced = ordered.mapInPandas(_in_sequences([key, "__bucket"], k, trace), schema=schema)
 
     # The bucket's function is the state vector after its last row.
-    last = F.max(F.struct(*[F.col(c) for c in order_cols], F.col("__states").alias("s")))
-    funcs = traced.groupBy(key, "__bucket").agg(last.alias("__last")).select(
-        key, "__bucket", F.col("__last.s").alias("__f")
-    )
+    last = F.max(F.struct(*order_cols, F.col("__states").alias("s")))
+    funcs = traced.groupBy(key, "__bucket").agg(last["s"].alias("__f"))
+    known = F.array(*map(F.lit, states))
+    if held is None:
+        funcs = funcs.withColumn("__start", F.lit(0))
+    else:
+        start = F.greatest(F.array_position(known, F.col("state")).cast("int") - 1, F.lit(0))
+        funcs = funcs.join(held, key, "left").select(key, "__bucket", "__f", F.coalesce(start, F.lit(0)).alias("__start"))
     key_type = df.schema[key].dataType.simpleString()
     entries = (
         funcs.repartition(key)
         .sortWithinPartitions(key, "__bucket")
-        .mapInPandas(_compose_entries(key), schema=f"{key} {key_type}, __bucket bigint, __entry bigint")
+        .mapInPandas(_in_sequences([key], k, enter), schema=f"{key} {key_type}, __bucket bigint, __entry int, __exit int")
     )
-    joined = traced.join(entries, on=[key, "__bucket"], how="inner")
-    alerted = joined.where(F.element_at(F.col("__alerts"), (F.col("__entry") + 1).cast("int")))
-    return alerted.select(*cols)
+    alerted = traced.join(entries, on=[key, "__bucket"]).where(F.get("__alerts", F.col("__entry"))).select(*df.columns)
+    left = entries.groupBy(key).agg(F.max_by("__exit", "__bucket").alias("__exit"))
+    return alerted, left.select(key, F.get(known, F.col("__exit")).alias("state"))
+
+
+def state_machine(df: DataFrame, *machine) -> DataFrame:
+    """The alerting rows of ``run_machine`` when every key starts in the first state."""
+    return run_machine(df, *machine)[0]

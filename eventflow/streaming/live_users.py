@@ -8,12 +8,16 @@ no result depends on how the stream is cut into batches.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Set
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.time import bucket_start
+from eventflow.operators.patterns import run_machine
 from eventflow.operators.prefix import Agg, running, time_bucket
+from eventflow.plans.sequences import LOGIN_ALERTS, LOGIN_STATES, LOGIN_TRANSITIONS
 from eventflow.streaming.batches import read_batches, write_for_batch
 from eventflow.streaming.carried import Carried, RevisedTable, start_carried, with_arrival_watermark
 
@@ -205,6 +209,34 @@ def read_window_cogroup(spark: SparkSession, table: str, size_ms: int = 5_000) -
     return rows.select("user_id", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "order_times", "click_times")
 
 
+def start_login_state_machine(
+    logins: DataFrame, output: str, state: str, checkpoint: str, states: list[str] = LOGIN_STATES,
+    transitions: Mapping[tuple[str, str], str] = LOGIN_TRANSITIONS, alerts: Set[tuple[str, str]] = LOGIN_ALERTS,
+    otherwise: str = LOGIN_STATES[0], trigger: dict | None = None,
+) -> StreamingQuery:
+    """Run a transition table over each user's logins in the order of ``seq``, and write the rows that alert.
+
+    By default every failure after two straight ones alerts.  Each user's state lives on
+    from batch to batch; users in the first state need none.
+    """
+    users = Carried(f"{state}/users", "user_id string, state string")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        held = users.before(batch.sparkSession, batch_id)
+        rows = batch.select("user_id", "seq", "ts_ms", "event_type")
+        alerted, left = run_machine(
+            rows, "user_id", ["seq"], "event_type", states, transitions, alerts, otherwise, F.floor(F.col("seq") / 50_000), held
+        )
+        write_for_batch(alerted.select("user_id", "seq", "ts_ms"), output, batch_id)
+        users.save(held.join(left, "user_id", "left_anti").unionByName(left).where(F.col("state") != states[0]), batch_id)
+
+    return start_carried(logins, step, checkpoint, "login_state_machine", trigger)
+
+
+def read_login_state_machine(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, output, "user_id string, seq bigint, ts_ms bigint").drop("batch_id")
+
+
 USER_ACTIVITY_SQL = """
 SELECT seq, user_id, count(*) OVER w AS cnt, max(ts_ms) OVER w AS max_ts_ms, best.seq AS max_seq, best.url AS max_url
 FROM (

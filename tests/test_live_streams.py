@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from eventflow.plans import click_lateness, click_running, click_windows, feeds
-from eventflow.sources.tables import CLICK_SCHEMA, ORDER_EVENT_SCHEMA
+from eventflow.sources.tables import CLICK_SCHEMA, LOGIN_SCHEMA, ORDER_EVENT_SCHEMA
 from eventflow.streaming import live_users, live_windows
 
 FAR = 4_102_444_800_000
@@ -128,3 +128,31 @@ def test_orders_and_clicks_side_by_side(spark, scratch, cuts):
 
     _feed(spark, scratch, start, cuts)
     _same(live_users.read_window_cogroup(spark, f"{scratch}/table"), feeds.WINDOW_COGROUP_SQL, "user_id != 'end'")
+
+
+@pytest.mark.parametrize("size", [3, 40])
+def test_login_states_live_on(spark, scratch, size):
+    rng = random.Random(2)
+    logins = [(i, rng.choice("ab"), None, rng.choice(["fail", "fail", "fail", "success", "other"]), i) for i in range(1, size * 3)]
+    failed, want = {}, []
+    for seq, user, _, kind, ts in logins:
+        failed[user] = failed.get(user, 0) + 1 if kind == "fail" else 0
+        if failed[user] >= 3:
+            want.append((user, seq, ts))
+    for i in range(3):
+        spark.createDataFrame(logins[i * size : (i + 1) * size], LOGIN_SCHEMA).write.parquet(f"{scratch}/feed/part-{i}")
+        stream = spark.readStream.schema(LOGIN_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/feed")
+        query = live_users.start_login_state_machine(stream, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW)
+        assert query.awaitTermination(300)
+    assert sorted(map(tuple, live_users.read_login_state_machine(spark, f"{scratch}/out").collect())) == sorted(want)
+
+
+def test_a_table_of_the_callers_own(spark, scratch):
+    rows = [(i, "u", None, kind, i) for i, kind in enumerate(["open", "open", "shut", "open", "shut", "shut"])]
+    spark.createDataFrame(rows, LOGIN_SCHEMA).write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema(LOGIN_SCHEMA).parquet(f"{scratch}/feed")
+    live_users.start_login_state_machine(
+        stream, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", ["closed", "opened"], {("closed", "open"): "opened", ("opened", "open"): "opened"},
+        {("closed", "shut"), ("opened", "open")}, "closed", NOW,
+    ).awaitTermination(300)
+    assert sorted(r.seq for r in live_users.read_login_state_machine(spark, f"{scratch}/out").collect()) == [1, 5]
