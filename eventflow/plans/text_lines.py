@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.format import format_event
 from eventflow.functions.text import java_split, java_trim
 from eventflow.operators.aggregates import running_word_count, word_count
+from eventflow.sources.sinks import write_csv_table
 from eventflow.sources.tables import read_table
 from eventflow.sources.text import parse_csv_lines
 
@@ -143,9 +146,24 @@ FROM judged
 
 
 def click_csv_filter_copy(spark: SparkSession, base_dir: str, user: str = "u_bot_4471") -> DataFrame:
-    """Lines read as a typed headerless CSV table; one user's ``(url, user_id)``."""
+    """Lines read as a typed headerless CSV table; one user's ``(url, user_id)``.
+
+    The observed metrics ``click_csv_filter_copy`` count all lines and the malformed ones.
+    """
+    return _csv_copy(spark, base_dir, user, "click_csv_filter_copy")
+
+
+def _csv_copy(spark: SparkSession, base_dir: str, user: str, observation: str | Observation) -> DataFrame:
     table = parse_csv_lines(_lines(spark, base_dir), "line", ["user_id", "url", "ts_ms"], ["string", "string", "bigint"])
-    return table.where(F.col("_valid") & (F.col("user_id") == F.lit(user))).select("url", "user_id")
+    counted = table.observe(observation, F.count("*").alias("lines"), F.count_if(~F.col("_valid")).alias("malformed"))
+    return counted.where(F.col("_valid") & (F.col("user_id") == F.lit(user))).select("url", "user_id")
+
+
+def write_click_csv_copy(spark: SparkSession, base_dir: str, path: str, user: str = "u_bot_4471") -> dict[str, int]:
+    """Write one user's clicks as a headerless CSV table; returns how many ``lines`` were read and ``malformed``."""
+    seen = Observation()
+    write_csv_table(_csv_copy(spark, base_dir, user, seen), path, "errorifexists")
+    return seen.get
 
 
 CLICK_CSV_FILTER_COPY_SQL = """
@@ -161,7 +179,20 @@ def click_topic_etl(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The observed metrics ``click_topic_etl`` count all lines and those that fail to parse.
     """
-    parsed = parse_clicks(_lines(spark, base_dir)).observe(
-        "click_topic_etl", F.count("*").alias("lines"), F.count_if(~F.col("ok")).alias("failed")
-    )
+    return click_messages(_lines(spark, base_dir), "click_topic_etl")
+
+
+def click_messages(lines: DataFrame, observation: str | Observation) -> DataFrame:
+    """``line_id, value``: the message of each line that parses."""
+    parsed = parse_clicks(lines).observe(observation, F.count("*").alias("lines"), F.count_if(~F.col("ok")).alias("failed"))
     return parsed.where("ok").select("line_id", format_event("user_id", "url", "ts_ms").alias("value"))
+
+
+def publish_click_messages(spark: SparkSession, base_dir: str, publish: Callable[[DataFrame], None]) -> dict[str, int]:
+    """Hand the messages to ``publish``, such as ``kafka.write_topic`` with its servers and topic.
+
+    Messages have no key.  Returns how many ``lines`` were read and ``failed`` to parse.
+    """
+    seen = Observation()
+    publish(click_messages(_lines(spark, base_dir), seen).select("value"))
+    return seen.get

@@ -2,8 +2,7 @@
 stores reached through a per-task client.
 
 External stores (key-value hashes, search indexes, wide-column stores,
-message writers) are written with ``foreachPartition``: one client per task,
-rows handed over in chunks.  Clients are created on the executors by a
+message writers) get their rows in chunks, from one client per task.  Clients are created on the executors by a
 factory the caller passes, so connection settings are options, never
 constants.  Writes are keyed so a retried task overwrites instead of
 duplicating.
@@ -14,8 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_text_rolling(lines: DataFrame, path: str, max_file_bytes: int = 1 << 30, line_col: str = "line") -> None:
@@ -91,6 +93,14 @@ class ChunkClient(Protocol):
     def close(self) -> None: ...
 
 
+ClientFactory = Callable[[int], ChunkClient]
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """The rows of each task in an order that a retry after a shuffle repeats."""
+    return df.sortWithinPartitions(*[f.name for f in df.schema if not isinstance(f.dataType, T.MapType)])
+
+
 def _chunks(rows: Iterable[dict], size: int) -> Iterator[list[dict]]:
     chunk: list[dict] = []
     for r in rows:
@@ -102,28 +112,27 @@ def _chunks(rows: Iterable[dict], size: int) -> Iterator[list[dict]]:
         yield chunk
 
 
-def write_batched(df: DataFrame, make_client: Callable[[int], ChunkClient], batch_size: int = 10) -> None:
+def write_batched(df: DataFrame, make_client: ClientFactory, batch_size: int = 10) -> None:
     """Hand every row to an external writer in chunks of ``batch_size``.
 
     One client per task; every chunk but the last of a task is full, and
     the remainder is flushed before the task ends.  Chunk ids are
-    ``task << 32 | n``, so a retried task resends the same ids and an
-    idempotent client keeps one copy.
+    ``task << 32 | n`` and rows are sorted within each task, so a retried task
+    resends the same rows under the same ids and an idempotent client keeps one
+    copy.
     """
 
-    def per_partition(rows: Iterator) -> None:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        task = ctx.partitionId() if ctx is not None else 0
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         client = make_client(task)
         try:
-            for n, chunk in enumerate(_chunks((r.asDict() for r in rows), batch_size)):
+            for n, chunk in enumerate(_chunks((r for b in batches for r in b.to_pylist()), batch_size)):
                 client.send((task << 32) | n, chunk)
+                yield pa.RecordBatch.from_arrays([pa.array([len(chunk)], pa.int32())], ["sent"])
         finally:
             client.close()
 
-    df.foreachPartition(per_partition)
+    _settled(df).mapInArrow(send, "sent int").write.format("noop").mode("overwrite").save()
 
 
 def assign_batches(df: DataFrame, batch_size: int = 10) -> DataFrame:
@@ -131,20 +140,23 @@ def assign_batches(df: DataFrame, batch_size: int = 10) -> DataFrame:
     # The id holds the task above bit 33 and the row's number in the task below it.
     row = F.monotonically_increasing_id()
     chunk = F.floor(row.bitwiseAND((1 << 33) - 1) / batch_size)
-    return df.withColumn("batch_id", F.shiftleft(F.shiftright(row, 33), 32) + chunk)
+    return _settled(df).withColumn("batch_id", F.shiftleft(F.shiftright(row, 33), 32) + chunk)
+
 
+def upsert_key_value(df: DataFrame, key_col: str, value_col: str, make_client: ClientFactory, chunk: int = 500) -> None:
+    """Set ``key -> value`` fields of one hash per row; a null value stands for removing the field.
 
-def upsert_key_value(df: DataFrame, key_col: str, value_col: str, make_client: Callable[[int], ChunkClient], chunk: int = 500) -> None:
-    """Set ``key -> value`` fields of one hash per row; one row per key makes order irrelevant."""
+    One row per key makes order irrelevant.
+    """
     write_batched(df.select(key_col, value_col), make_client, chunk)
 
 
-def index_documents(df: DataFrame, id_col: str, doc_col: str, make_client: Callable[[int], ChunkClient], chunk: int = 500) -> None:
+def index_documents(df: DataFrame, id_col: str, doc_col: str, make_client: ClientFactory, chunk: int = 500) -> None:
     """Index JSON documents under their ids; re-indexing replaces documents."""
     write_batched(df.select(id_col, doc_col), make_client, chunk)
 
 
-def put_cells(df: DataFrame, make_client: Callable[[int], ChunkClient], chunk: int = 500) -> None:
+def put_cells(df: DataFrame, make_client: ClientFactory, chunk: int = 500) -> None:
     """Put ``(row_key, family, qualifier, value)`` cells into a wide-column store."""
     write_batched(df.select("row_key", "family", "qualifier", "value"), make_client, chunk)
 
