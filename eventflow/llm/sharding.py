@@ -3,8 +3,8 @@
 Documents are ordered by a hash of their text and then by id, so equal texts
 lie together.  A sample drawn in proportion to document size gives quantile
 boundaries that cut this order into many ranges of similar size.  A range
-that is still overfull, because copies of one text fill it, is subdivided by
-id.  Exact range sizes, summed along the order, then place every document.
+that is still overfull is subdivided: by id where copies of one text fill it, and by
+text otherwise, so that smaller groups of equal texts stay together.  Exact range sizes, summed along the order, then place every document.
 """
 
 from __future__ import annotations
@@ -55,9 +55,14 @@ def shard_by_size(
     fill = F.col("total") / (n_shards * ranges_per_shard)
     sizes = ranged.groupBy("range").agg(F.sum("size").alias("range_size")).crossJoin(total)
     parts = sizes.select("range", F.ceil(F.col("range_size") / (2 * fill)).cast("int").alias("parts"))
-    pieces = written(ranged.join(F.broadcast(parts), "range").withColumn(
-        "part", F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id", "size"), F.col("parts"))).otherwise(0)
-    ).drop("parts"), "ranged")
+    # Fewer than n_shards / group_share texts can be this large.
+    large = ranged.groupBy("text_key").agg(F.sum("size").alias("group_size")).crossJoin(total).where(
+        F.col("group_size") * n_shards > F.col("total") * group_share
+    ).select("text_key", F.lit(True).alias("large"))
+    dealt_by = F.when(F.col("large"), F.xxhash64("doc_id", "size")).otherwise(F.xxhash64("text_key"))
+    pieces = written(ranged.join(F.broadcast(parts), "range").join(F.broadcast(large), "text_key", "left").withColumn(
+        "part", F.when(F.col("parts") > 1, F.pmod(dealt_by, F.col("parts"))).otherwise(0)
+    ).drop("parts", "large"), "ranged")
 
     piece = ["range", "part"]
     held = pieces.groupBy(*piece).agg(F.sum("size").alias("piece_size"))

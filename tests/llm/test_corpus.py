@@ -27,6 +27,16 @@ def test_shards_are_even_and_gapless(odd_docs, no_docs):
     assert sharding.shard_by_size(no_docs).collect() == []
 
 
+def test_pairs_beside_a_hot_text_share_a_shard(spark):
+    rows = [(i, f"pair {i // 2} of some words") for i in range(4000)] + [(i, "one text with very many copies") for i in range(4000, 7000)]
+    got = sharding.shard_by_size(spark.createDataFrame(rows, "doc_id long, text string"), n_shards=4, ranges_per_shard=16).collect()
+    shard, sizes = {r.doc_id: r.shard for r in got}, Counter()
+    for r in got:
+        sizes[r.shard] += r.size
+    assert len(shard) == 7000 and all(shard[i] == shard[i + 1] for i in range(0, 4000, 2))
+    assert max(sizes.values()) - min(sizes.values()) < 0.02 * sum(sizes.values()) / 4
+
+
 def _targets(sizes, weights=(3, 1, 2)):
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
