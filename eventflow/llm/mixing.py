@@ -7,7 +7,8 @@ documents are taken in key order until their words fill the budget.
 
 Keys are sorted in two levels.  Word totals of a few thousand key ranges per
 source show in which range the budget ends; documents of lower ranges are all
-taken, and only that one range is sorted.  No task sorts a whole source.
+taken, and only that one range is sorted.  Each range has its own row in the plan,
+so no task sorts or joins a whole source.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, key_ranges: int = 409
     ``size`` counts words, 0 for a null text.  ``quality`` may give a positive
     ``weight`` per ``doc_id``; others weigh 1.  Documents without an id, without
     a source or without words take part like any other; a null source is a
-    source of its own.  Results depend on the rows alone, so reruns agree.
+    source of its own, and a source without any words is not taken.  Results depend on the rows alone, so reruns agree.
     An empty table gives an empty result.
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
@@ -77,13 +78,13 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, key_ranges: int = 409
     totals = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size")).withColumn(
         "before", F.sum("range_size").over(Window.partitionBy("source").orderBy("range")) - F.col("range_size")
     )
-    ends = totals.alias("r").join(targets_of.alias("t"), same_source("r", "t")).where("before <= budget").groupBy("r.source").agg(
-        F.max("range").alias("last_range"), F.max("before").alias("filled")
+    needed = F.col("before") < F.col("budget")
+    whole_source = Window.partitionBy("source")
+    plan = totals.alias("r").join(targets_of.alias("t"), same_source("r", "t")).select("t.*", "range", "before").select(
+        "*", F.coalesce(F.max(F.when(needed, F.col("range"))).over(whole_source), F.lit(-1)).alias("last_range"),
+        F.coalesce(F.max(F.when(needed, F.col("before"))).over(whole_source), F.lit(0)).alias("filled"),
     )
-    plan = targets_of.alias("t").join(ends.alias("e"), same_source("t", "e"), "left").select(
-        "t.*", F.coalesce("last_range", F.lit(-1)).alias("last_range"), F.coalesce("filled", F.lit(0)).alias("filled")
-    )
-    dealt = sized.alias("d").join(plan.alias("p"), same_source("d", "p")).select(
+    dealt = sized.alias("d").join(plan.alias("p"), same_source("d", "p") & (F.col("d.range") == F.col("p.range"))).select(
         "d.*", "p.source_size", "p.target", "p.epochs", "p.budget", "p.last_range", "p.filled"
     )
     result = ["doc_id", "source", "size", "source_size", "target"]

@@ -67,6 +67,13 @@ def test_mix_meets_targets(odd_docs, no_docs):
     assert mixing.mix(no_docs).collect() == []
 
 
+def test_documents_without_words_keep_the_limit(spark):
+    rows = [(i, "some words" if i % 2 else None, "ab"[i % 4 // 2]) for i in range(400)] + [(400, " ", "c")]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=2.0).collect()
+    assert len(got) == 401 and {r.copies for r in got if r.source != "c"} == {2}
+    assert [r.copies for r in got if r.source == "c"] == [0]
+
+
 def test_quality_learns_from_visible_labels(spark, no_docs):
     rows = [(i, ("good plain words here " if i % 2 else "bad ### words $$$ ") * (i % 7 + 1), i % 2) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
