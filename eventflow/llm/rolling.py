@@ -10,7 +10,7 @@ position in ``(window - gram) / 2`` is an anchor.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,8 +47,8 @@ class Hasher:
 
 class Anchors(NamedTuple):
     """Anchored runs of windows: the document's number, the gram's hash and
-    position, the first and the last window start that it anchors, and a hash
-    of all tokens those windows cover."""
+    position, the first and the last window start that it anchors, a hash of
+    all tokens those windows cover, and the hashes of longer grams around it."""
 
     doc: np.ndarray
     gram: np.ndarray
@@ -56,6 +56,7 @@ class Anchors(NamedTuple):
     first: np.ndarray
     last: np.ndarray
     passage: np.ndarray
+    longer: list[np.ndarray]
 
 
 def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
@@ -81,8 +82,14 @@ def _chunks(texts: Iterable[np.ndarray], window: int) -> Iterator[tuple[list, li
         yield pieces
 
 
-def anchors(texts: Iterable[np.ndarray], window: int, gram: int) -> Iterator[Anchors]:
-    """The anchors of every window in sequences of 64-bit tokens."""
+def anchors(texts: Iterable[np.ndarray], window: int, gram: int, longer: Sequence[int] = ()) -> Iterator[Anchors]:
+    """The anchors of every window in sequences of 64-bit tokens.
+
+    ``longer`` lists rising lengths, up to half the window, to which each gram
+    is extended: to the right where the window has room for it, else to the
+    left.  A run whose windows differ in that is split in two, so equal windows
+    have equal grams of every length.
+    """
     for pieces in _chunks(texts, window):
         doc, base = (np.array([p[i] for p in pieces]) for i in (0, 1))
         ends = np.cumsum([len(p[2]) for p in pieces])
@@ -96,11 +103,23 @@ def anchors(texts: Iterable[np.ndarray], window: int, gram: int) -> Iterator[Anc
         new = np.flatnonzero(np.diff(at, prepend=-1))
         first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
         at = at[new]
+        begin, size, places = at, gram, []
+        for length in longer:
+            fits = begin + length - window
+            right, left = np.flatnonzero(last >= fits), np.flatnonzero(first < fits)
+            run = np.concatenate([right, left])
+            first, last = (
+                np.concatenate([np.maximum(first, fits)[right], first[left]]),
+                np.concatenate([last[right], np.minimum(last, fits - 1)[left]]),
+            )
+            begin = np.concatenate([begin[right], begin[left] + size - length])
+            at, size, places = at[run], length, [p[run] for p in places] + [begin]
         piece = np.searchsorted(ends, at, "right")
         shift = base[piece] - (ends[piece] - np.diff(ends, prepend=0)[piece])
         yield Anchors(
             doc[piece], grams[at].view(np.int64), at + shift, first + shift, last + shift,
             hasher.ranges(first, last + window).view(np.int64),
+            [hasher.ranges(p, p + n).view(np.int64) for p, n in zip(places, longer)],
         )
 
 

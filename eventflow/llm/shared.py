@@ -43,6 +43,20 @@ def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, most: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` to ``groups``, which has one row per ``key`` and the number ``n`` of its rows.
+
+    A key that holds over one in ``most`` of all rows would fill one task.
+    There are fewer than ``most`` such keys, so their groups are broadcast and
+    their rows stay where they are; only the others are shuffled.  Both tables
+    are read twice and should be written ones.  ``n`` is dropped.
+    """
+    heavy = F.col("n") * most > rows.count()
+    hot, rest = F.broadcast(groups.where(heavy).drop("n")), groups.where(~heavy).drop("n")
+    others = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(rest, key))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id`` as a long, and ``text``.
 

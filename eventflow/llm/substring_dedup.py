@@ -1,13 +1,15 @@
 """Removing passages that earlier documents already hold, by level-wise doubling.
 
-The first level looks at windows of half the length: those whose words also
-occur in another document survive and are extended to the full length; the
-others can't be part of a longer repeat and are gone.  Survivors come in runs
-that share an anchor.  A run whose whole passage starts in an earlier document
-is settled at once; what is left is extended window by window and compared.
-
-All comparisons go through grouped counts and joins on 64-bit hashes, so a
-passage found in a third of all documents is summed up before the shuffle.
+The first level looks at short grams, one or a few for each window.  Grams that
+occur in one document only are gone, and with them all windows around them; the
+others are extended to twice their length and looked at again, until they are as
+long as the window or none survives.  Survivors come in runs that share a gram.
+A run whose whole passage starts in an earlier document is settled at once; what
+is left is extended window by window and compared.
+
+All comparisons go through grouped counts and joins on 64-bit hashes.  A passage
+found in a third of all documents is summed up before the shuffle, and its rows
+are not sent to one task to learn the outcome.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.rolling import Hasher, anchors, merged
-from eventflow.llm.shared import id_and_text, in_bulk, written
+from eventflow.llm.shared import id_and_text, in_bulk, join_groups, written
 from eventflow.sources.tables import read_table
 
 WINDOW_WORDS = 50
+#: Grams of the first level have at least this many words, if the window allows.
+SHORTEST_GRAM = 12
 
 
 def _words(text: bytes | None) -> np.ndarray:
@@ -36,23 +40,32 @@ def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
-def half_windows(docs: DataFrame, window: int) -> DataFrame:
-    """First level: ``gram, passage, doc_id, first, last`` for each run of windows that share a half-length gram."""
+def levels(window: int, shortest: int = SHORTEST_GRAM) -> list[int]:
+    """Gram lengths that double, the last time to ``window``, which is left out: 13 and 25 for 50."""
+    lengths = [(window + 1) // 2]
+    while lengths[0] // 2 >= shortest:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def gram_runs(docs: DataFrame, window: int, lengths: list[int]) -> DataFrame:
+    """``gram0, gram1, ..., passage, doc_id, first, last`` for each run of windows that share grams of all ``lengths``."""
+    grams = [f"gram{i}" for i in range(len(lengths))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for a in anchors(map(_words, _texts(batch)), window, window // 2):
+            for a in anchors(map(_words, _texts(batch)), window, lengths[0], lengths[1:]):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (a.gram, a.passage, ids[a.doc], a.first.astype(np.int32), a.last.astype(np.int32))],
-                    ["gram", "passage", "doc_id", "first", "last"],
+                    [pa.array(x) for x in (a.gram, *a.longer, a.passage, ids[a.doc], a.first.astype(np.int32), a.last.astype(np.int32))],
+                    [*grams, "passage", "doc_id", "first", "last"],
                 )
 
-    return docs.mapInArrow(run, "gram long, passage long, doc_id long, first int, last int")
+    return docs.mapInArrow(run, "".join(f"{g} long, " for g in grams) + "passage long, doc_id long, first int, last int")
 
 
 def full_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Second level: ``window_hash, doc_id, start`` for each window in the ``runs`` of a document."""
+    """Last level: ``window_hash, doc_id, start`` for each window in the ``runs`` of a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,18 +127,23 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, with_text: bool
     """
     texts = id_and_text(docs)
     named = texts.where("doc_id IS NOT NULL")
-    runs = half_windows(named, window)
-    repeated = runs.groupBy("gram").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), (F.min("passage") != F.max("passage")).alias("varied")
-    ).where("low < high").select("gram", "varied")
-    survivors = written(runs.join(repeated, "gram").drop("gram"), "repeated-runs")
-    holders = survivors.groupBy("passage").agg(F.min("doc_id").alias("holder"))
-    judged = survivors.join(holders, "passage")
+    lengths = levels(window)
+    runs = written(gram_runs(named, window, lengths), "gram-runs")
+    for gram in (f"gram{i}" for i in range(len(lengths))):
+        repeated = runs.groupBy(gram).agg(
+            F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+            (F.min("passage") != F.max("passage")).alias("varied"),
+        ).where("low < high").select(gram, "n", "varied")
+        runs = written(join_groups(runs.drop("varied"), written(repeated, "repeated-grams"), gram).drop(gram), "repeated-runs")
+    holders = runs.groupBy("passage").agg(F.count("*").alias("n"), F.min("doc_id").alias("holder"))
+    judged = join_groups(runs, written(holders, "passages"), "passage")
     settled = judged.where("holder < doc_id").select("doc_id", "first", "last")
     open_runs = judged.where("holder = doc_id AND varied").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = full_windows(named.join(open_runs, "doc_id"), window)
-    earliest = windows.groupBy("window_hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("high")).where("holder < high")
-    found = windows.join(earliest.drop("high"), "window_hash").where("holder < doc_id").select(
+    windows = written(full_windows(named.join(open_runs, "doc_id"), window), "windows")
+    earliest = windows.groupBy("window_hash").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("holder"), F.max("doc_id").alias("high")
+    ).where("holder < high").drop("high")
+    found = join_groups(windows, written(earliest, "repeated-windows"), "window_hash").where("holder < doc_id").select(
         "doc_id", F.col("start").alias("first"), F.col("start").alias("last")
     )
     removed = settled.unionByName(found).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
