@@ -3,13 +3,15 @@
 Every document gets a 64-bit hash key and the SHA-256 digest of its text, with
 each run of blanks replaced by one space.  The index holds one entry per
 distinct text.  Its buckets own prefixes of the key: the directory starts with
-one bucket and doubles, splitting only buckets that hold too many entries, so
-each bucket's files stay small and a later lookup reads one bucket.  Texts
-that share a key form a chain told apart by digest, and every copy is compared
-byte for byte with the document that stays before it is dropped.
+one bucket and doubles, splitting only buckets that hold too many entries.  One
+task writes each bucket and chains the texts that share a key.  A document asks
+the directory for its bucket, finds its key there and follows the chain to its
+own digest.  Every copy is then compared byte for byte with the document that
+stays before it is dropped.
 
 Copies are counted before the shuffle, so a text that fills a third of the
-corpus costs one row per task.
+corpus costs one row per task; its documents look their entry up without being
+shuffled, and their texts are compared in parts.
 """
 
 from __future__ import annotations
@@ -17,9 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.shared import BLANKS, written
+from eventflow.llm.shared import BLANKS, join_groups, written
 from eventflow.sources.tables import read_table
 
+#: Entries that a bucket of the index may hold before it splits.
+BUCKET_ROWS = 20_000
+#: Bits of the key that the directory can tell apart; it has at most 2 ** 16 slots.
+MAX_DEPTH = 16
+#: Documents whose texts are compared with one copy of the text that stays.
+COMPARED_ROWS = 10_000
+
 
 def normalized(text: Column) -> Column:
     """``text`` with every run of blanks as one space; null becomes empty."""
@@ -42,16 +51,33 @@ def directory(entries: DataFrame, bucket_rows: int, max_depth: int) -> DataFrame
     )
 
 
-def build_index(signatures: DataFrame, bucket_rows: int = 4_000_000, max_depth: int = 12) -> DataFrame:
-    """One entry per distinct text: ``bucket, key, text_sha256, keep_id, group_size``."""
-    entries = signatures.groupBy("key", "text_sha256").agg(
+def build_index(signatures: DataFrame, bucket_rows: int = BUCKET_ROWS, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
+    """The directory (``slot, bucket``), and the index: ``bucket, key, n, chain``, one row per key.
+
+    ``signatures`` has ``doc_id, key, slot, text_sha256``.  A chain lists
+    ``text_sha256, keep_id, group_size`` for each distinct text of a key, and
+    ``n`` counts the key's documents.
+    """
+    entries = written(signatures.groupBy("slot", "key", "text_sha256").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    ).withColumn("slot", F.shiftrightunsigned("key", 64 - max_depth).cast("int"))
-    owned = entries.join(F.broadcast(directory(entries, bucket_rows, max_depth)), "slot").drop("slot")
-    return written(owned, "text-index", "bucket")
+    ), "text-entries")
+    slots = written(directory(entries, bucket_rows, max_depth), "text-directory")
+    owned = entries.join(F.broadcast(slots), "slot").repartition("bucket").groupBy("bucket", "key").agg(
+        F.sum("group_size").alias("n"), F.collect_list(F.struct("text_sha256", "keep_id", "group_size")).alias("chain")
+    )
+    return slots, written(owned, "text-index", "bucket")
 
 
-def find_copies(docs: DataFrame, bucket_rows: int = 4_000_000, max_depth: int = 12) -> DataFrame:
+def look_up(signatures: DataFrame, slots: DataFrame, index: DataFrame) -> DataFrame:
+    """``signatures`` with ``keep_id`` and ``group_size`` from the chain of each one's key in its bucket."""
+    place = F.struct("bucket", "key")
+    asked = signatures.join(F.broadcast(slots), "slot").select("doc_id", "text_sha256", place.alias("place"))
+    found = join_groups(asked, index.select(place.alias("place"), "n", "chain"), "place")
+    entry = F.filter("chain", lambda e: e.text_sha256 == F.col("text_sha256"))[0]
+    return found.withColumn("entry", entry).select("doc_id", "text_sha256", "entry.keep_id", "entry.group_size")
+
+
+def find_copies(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, max_depth: int = MAX_DEPTH) -> DataFrame:
     """For each document the one that stays of all equal texts.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per row
@@ -61,18 +87,22 @@ def find_copies(docs: DataFrame, bucket_rows: int = 4_000_000, max_depth: int =
     all dropped.  An empty table gives an empty result.
     """
     texts = docs.select("doc_id", normalized(F.col("text")).alias("norm"))
-    signatures = written(
-        texts.select("doc_id", F.xxhash64("norm").alias("key"), F.sha2("norm", 256).alias("text_sha256")), "signatures"
-    )
-    index = build_index(signatures, bucket_rows, max_depth)
-    placed = signatures.join(index, ["key", "text_sha256"])
+    signatures = written(texts.select(
+        "doc_id", F.xxhash64("norm").alias("key"), F.sha2("norm", 256).alias("text_sha256")
+    ).withColumn("slot", F.shiftrightunsigned("key", 64 - max_depth).cast("int")), "signatures")
+    placed = written(look_up(signatures, *build_index(signatures, bucket_rows, max_depth)), "placed")
     single = placed.where("group_size = 1").withColumn("same", F.lit(True))
     copies = placed.where("group_size > 1")
+    parts = F.ceil(F.col("group_size") / COMPARED_ROWS)
     members = docs.select("doc_id", "text").join(
-        copies.select("doc_id", "keep_id").distinct(), "doc_id"
-    ).select("doc_id", "keep_id", normalized(F.col("text")).alias("norm"))
-    keepers = members.where("doc_id = keep_id").select("keep_id", F.col("norm").alias("keep_norm")).dropDuplicates(["keep_id"])
-    differing = members.join(keepers, "keep_id").where("norm != keep_norm").select("doc_id").distinct()
+        copies.select("doc_id", "keep_id", "group_size").distinct(), "doc_id"
+    ).select("doc_id", "keep_id", normalized(F.col("text")).alias("norm"), parts.alias("parts"))
+    keepers = members.where("doc_id = keep_id").dropDuplicates(["keep_id"]).select(
+        "keep_id", F.col("norm").alias("keep_norm"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    )
+    differing = members.withColumn("part", F.pmod("doc_id", "parts")).join(keepers, ["keep_id", "part"]).where(
+        "norm != keep_norm"
+    ).select("doc_id").distinct()
     compared = copies.join(differing.withColumn("differs", F.lit(True)), "doc_id", "left").withColumn(
         "same", F.col("differs").isNull()
     )

@@ -9,8 +9,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from eventflow.llm import exact_dedup, simhash, substring_dedup, suffix_dedup
+from eventflow.llm.shared import join_groups
 
 
 def _bytes(text):
@@ -28,23 +30,38 @@ def test_exact_copies(docs, corpus):
         assert {r.doc_id: tuple(r)[1:] for r in got} == want
 
 
-def test_repeated_words(docs, corpus):
+@pytest.mark.parametrize("window", [50, 7, 120])
+def test_repeated_words(docs, corpus, window):
     first = {}
     for i, text, *_ in corpus:
         words = _bytes(text).split()
-        for k in range(len(words) - 49):
-            window = tuple(words[k : k + 50])
-            first[window] = min(first.get(window, i), i)
-    got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
+        for k in range(len(words) - window + 1):
+            passage = tuple(words[k : k + window])
+            first[passage] = min(first.get(passage, i), i)
+    got = {r.doc_id: r for r in substring_dedup.remove_repeats(docs, window).collect()}
     assert len(got) == len(corpus)
     for i, text, *_ in corpus:
         words = _bytes(text).split()
-        gone = {k + j for k in range(len(words) - 49) if first[tuple(words[k : k + 50])] < i for j in range(50)}
+        gone = {k + j for k in range(len(words) - window + 1) if first[tuple(words[k : k + window])] < i for j in range(window)}
         kept = b" ".join(w for k, w in enumerate(words) if k not in gone)
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(words), len(gone), kept.decode())
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_grams_double_up_to_the_window():
+    assert substring_dedup.levels(50) == [13, 25]
+    assert substring_dedup.levels(200) == [13, 25, 50, 100]
+    assert substring_dedup.levels(3) == [2]
+
+
+def test_hot_keys_join_like_others(spark):
+    rows = spark.createDataFrame([(i % 7 if i % 3 else 0, i) for i in range(300)], "k long, v long")
+    groups = rows.where("k != 5").groupBy("k").agg(F.count("*").alias("n"), F.min("v").alias("low"))
+    want = sorted(map(tuple, rows.join(groups.drop("n"), "k").collect()))
+    for most in (1, 5, 1000):
+        assert sorted(map(tuple, join_groups(rows, groups, "k", most).collect())) == want
+
+
 @pytest.mark.parametrize("bucket_rows", [200_000, 300])
 def test_repeated_bytes(docs, corpus, bucket_rows):
     got = {r.doc_id: r for r in suffix_dedup.remove_repeated_bytes(docs, bucket_rows=bucket_rows).collect()}
