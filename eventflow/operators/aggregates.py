@@ -102,7 +102,7 @@ def running_leader(
     order = [F.col(c).asc() for c in order_cols]
     with_cnt = running(df, [key], order, bucket_by_key if bucket_by_key is not None else bucket, [Agg("__c", "count", F.lit(1))])
     cand = F.struct(F.col("__c").alias("c"), *[F.col(c) for c in order_cols], F.col(key).alias("k"))
-    lead = running(with_cnt, [], order, bucket, [Agg("__lead", "max", cand)])
+    lead = running(with_cnt, [], order, bucket, [Agg("__lead", "max", cand)], read_once=True)
     return lead.withColumn("leader_key", F.col("__lead.k")).withColumn("leader_cnt", F.col("__lead.c")).drop(
         "__lead", "__c"
     )

@@ -81,24 +81,18 @@ def late_window_counts(
     before its accepted late rows.
     """
     grp = [key, "window_start_ms", "window_end_ms"]
-    on_time = (
-        classified.where(F.col("late_class") == "on_time")
-        .groupBy(*grp)
-        .agg(F.count(F.lit(1)).alias("__on"))
+    counts = classified.where("late_class != 'too_late'").groupBy(*grp).agg(
+        F.count_if(F.col("late_class") == "on_time").alias("__on"),
+        F.count_if(F.col("late_class") == "accepted").alias("__late"),
     )
-    w = Window.partitionBy(*grp).orderBy(*[F.col(c).asc() for c in arrival_cols])
-    late = classified.where(F.col("late_class") == "accepted").withColumn("__k", F.row_number().over(w)).select(
-        *grp, "__k"
+    # The count after k late rows is the on-time count plus k; k = 0 is the first result.
+    first = F.when(F.col("__on") > 0, 0).otherwise(1).cast("bigint")
+    late = counts.withColumn("__first", first).where("__first <= __late").withColumn(
+        "__k", F.explode(F.sequence("__first", "__late"))
     )
-    first = on_time.select(
-        *grp, F.lit(1).alias("emission"), F.lit("on_time").alias("kind"), F.col("__on").alias("cnt")
-    )
-    updates = late.join(on_time, on=grp, how="left").select(
+    return late.select(
         *grp,
-        (F.col("__k") + F.when(F.col("__on").isNotNull(), 1).otherwise(0)).cast("int").alias("emission"),
-        F.lit("late_update").alias("kind"),
-        (F.col("__k") + F.coalesce(F.col("__on"), F.lit(0))).alias("cnt"),
-    )
-    return first.withColumn("emission", F.col("emission").cast("int")).unionByName(updates).withColumn(
-        "cnt", F.col("cnt").cast("bigint")
+        (F.col("__k") - F.col("__first") + 1).cast("int").alias("emission"),
+        F.when(F.col("__k") == 0, "on_time").otherwise("late_update").alias("kind"),
+        (F.col("__on") + F.col("__k")).alias("cnt"),
     )

@@ -19,6 +19,11 @@ Joining the two on ``(key, bucket)`` and combining gives the exact running
 value.  The join side with the row data keeps the hash partitioning of the
 first window, so it is not shuffled again.
 
+The totals read the input a second time, which is cheap for a table: few
+columns, added up before the shuffle.  When the input is itself the result of
+shuffles, ``read_once`` takes the totals from the shuffled rows instead, so a
+chain of running aggregates does not double the work with every link.
+
 Only aggregates that combine associatively are offered: ``sum``, ``count``,
 ``max`` and ``min`` (which covers "first" and "last" through ``min`` and
 ``max`` of structs that lead with the order columns).
@@ -33,6 +38,7 @@ from pyspark.sql import functions as F
 
 _KEY = "__run_key"
 _BUCKET = "__run_bucket"
+_NO_BUCKET = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -78,6 +84,7 @@ def running(
     aggs: list[Agg],
     exclusive: bool = False,
     bucket_descending: bool = False,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add running aggregates of each key's rows along ``order``.
 
@@ -90,9 +97,15 @@ def running(
     ``exclusive``: aggregate the rows strictly before each row instead of up
     to and including it; a row with no such rows gets null for ``max`` and
     ``min``, and 0 for ``count`` and ``sum``.
+    ``read_once``: compute ``df`` once; for inputs dearer than a scan.
     """
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     staged = df.withColumn(_KEY, key).withColumn(_BUCKET, bucket.cast("bigint"))
+    if read_once:
+        # Both readings below must ask for the same shuffle, or Spark runs two.  Ordering by
+        # every column keeps them all in both, and a bucket that cannot be null adds no filter to one.
+        order = [*order, *[F.col(c) for c in df.columns]]
+        staged = staged.withColumn(_BUCKET, F.coalesce(_BUCKET, F.lit(_NO_BUCKET)))
 
     upper = -1 if exclusive else Window.currentRow
     in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
@@ -100,9 +113,19 @@ def running(
         "*", *[_window_fn(a.kind, a.expr).over(in_bucket).alias(f"{a.name}__local") for a in aggs]
     )
 
-    totals = staged.groupBy(_KEY, _BUCKET).agg(
-        *[_window_fn(a.kind, a.expr).alias(f"{a.name}__total") for a in aggs]
-    )
+    if read_once:
+        # The last row of a bucket has seen all of it.
+        so_far = Window.partitionBy(_KEY, _BUCKET).orderBy(*order)
+        to_here = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = staged.select(
+            "*",
+            F.lead(F.lit(True)).over(so_far).alias("__more"),
+            *[_window_fn(a.kind, a.expr).over(to_here).alias(f"{a.name}__total") for a in aggs],
+        ).where("__more IS NULL")
+    else:
+        totals = staged.groupBy(_KEY, _BUCKET).agg(
+            *[_window_fn(a.kind, a.expr).alias(f"{a.name}__total") for a in aggs]
+        )
     bucket_order = F.col(_BUCKET).desc() if bucket_descending else F.col(_BUCKET).asc()
     earlier = Window.partitionBy(_KEY).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     priors = totals.select(

@@ -113,6 +113,7 @@ def periodic_counts(df: DataFrame, key: str, ts_col: str, delay_ms: int, bucket_
     runs = running(
         starts, [key], order, bucket,
         [Agg("run", "max", F.col("__run_start")), Agg("__run_base", "max", F.struct(F.col("__run_start"), F.col("__base")))],
+        read_once=True,
     ).select(F.col(key).alias("key"), "run", "ts", "rows", F.col("__run_base.__base").alias("base"))
     ordered = runs.repartition("key", "run").sortWithinPartitions("key", "run", "ts")
     out = ordered.mapInPandas(_scan_timers(delay_ms), schema="key string, timer_ms bigint, pv bigint")

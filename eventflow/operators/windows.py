@@ -158,5 +158,5 @@ def session_windows(
             F.col("__prev_ts").isNull() | (F.col(ts_col) - F.col("__prev_ts") > gap_ms), F.col(ts_col)
         ),
     )
-    labelled = running(starts, keys, order, bucket, [Agg("session_start_ms", "max", F.col("__start"))])
+    labelled = running(starts, keys, order, bucket, [Agg("session_start_ms", "max", F.col("__start"))], read_once=True)
     return labelled.drop("__prev_ts", "__start")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.operators import joins, lateness, windows
@@ -182,3 +183,22 @@ def test_periodic_counts(spark):
     out = periodic_counts(_clicks(spark, rows), "user_id", "ts_ms", 10_000, bucket_ms=7000)
     got = sorted((r["timer_ms"], r["pv"]) for r in out.collect())
     assert got == [(11000, 3), (21001, 5), (50000, 6)]
+
+
+@pytest.mark.parametrize("exclusive", [False, True])
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_running_values_agree_however_the_input_is_read(spark, keys, exclusive):
+    rows = [(("a", "b", None)[i % 3], i * 7 % 50, None if i % 11 == 0 else i * i % 13) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, at long, v long")
+    aggs = [Agg("n", "count", F.col("v")), Agg("total", "sum", F.col("v")), Agg("top", "max", F.struct("v", "at")), Agg("low", "min", F.col("v"))]
+    want = []
+    for k, at, v in rows:
+        before = [r for r in rows if (not keys or r[0] == k) and (r[1] < at or (r[1] == at and not exclusive))]
+        some = [r[2] for r in before if r[2] is not None]
+        want.append((at, len(some), sum(some), min(some, default=None)))
+    found = [
+        {tuple(r) for r in running(df, keys, [F.asc("at")], F.floor(F.col("at") / 10), aggs, exclusive=exclusive, read_once=once).collect()}
+        for once in (False, True)
+    ]
+    assert found[0] == found[1]
+    assert sorted((r[1], r[3], r[4], r[6]) for r in found[1]) == sorted(want)

@@ -47,3 +47,17 @@ def test_splitting_and_batch_numbers_need_no_shuffle(spark, data_root):
     for job in (click_rows.udtf_split, exports.buffered_click_export):
         plan = _plan(job(spark, f"{data_root}/sf0.001"))
         assert "Exchange" not in plan and "InPandas" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    click_windows.session_count, click_running.running_leader, click_running.periodic_pv, click_lateness.late_data_url_count,
+    journeys.session_top_urls, journeys.page_transitions,
+], ids=lambda job: job.__name__)
+def test_stacked_running_values_scan_at_most_twice(spark, data_root, job):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the adaptive plan shows reuse only once it has run
+    try:
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan parquet") <= 2
