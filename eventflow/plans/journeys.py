@@ -124,7 +124,7 @@ def orders_after_suspicious_login(
     order, bucket = [F.col("ts_ms").asc(), F.col("seq").asc()], time_bucket("ts_ms", EVENT_BUCKET_MS)
     numbered = running(attempts, ["user_id"], order, bucket, [Agg("nth", "count", F.lit(1))])
     other = F.when(~F.col("event_type").eqNullSafe("fail"), F.col("nth"))
-    runs = running(numbered, ["user_id"], order, bucket, [Agg("other", "max", other)], exclusive=True)
+    runs = running(numbered, ["user_id"], order, bucket, [Agg("other", "max", other)], exclusive=True, read_once=True)
     suspicious = runs.withColumn("failures", F.col("nth") - 1 - F.coalesce("other", F.lit(0))).where(
         (F.col("event_type") == "success") & (F.col("failures") >= min_failures)
     ).select("user_id", F.col("ts_ms").alias("login_ts_ms"), F.col("seq").alias("login_seq"), F.col("ip").alias("login_ip"), "failures")
