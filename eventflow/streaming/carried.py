@@ -48,18 +48,24 @@ class Arrivals:
     after: int  # and when it ended
 
 
+def move_clock(batch: DataFrame, batch_id: int, state: str, lag_ms: int) -> tuple[int, int]:
+    """The watermark before and after a micro-batch: the largest ``ts_ms`` so far less ``lag_ms``."""
+    clock = Carried(f"{state}/clock", "watermark_ms bigint")
+    before = clock.before(batch.sparkSession, batch_id).agg(F.max("watermark_ms")).first()[0]
+    before = NEVER if before is None else before
+    latest = batch.agg(F.max("ts_ms")).first()[0]
+    after = before if latest is None else max(before, latest - lag_ms)
+    clock.save(batch.sparkSession.range(1).select(F.lit(after).cast("bigint").alias("watermark_ms")), batch_id)
+    return before, after
+
+
 def with_arrival_watermark(batch: DataFrame, batch_id: int, state: str, delay_ms: int) -> Arrivals:
     """Add the largest ``ts_ms`` of all earlier arrivals, in this batch or before it, less ``delay_ms`` and 1.
 
     Rows arrive in the order ``(arrival_ms, seq)``.  The watermark of the
     stream is one number per batch.
     """
-    clock = Carried(f"{state}/clock", "watermark_ms bigint")
-    before = clock.before(batch.sparkSession, batch_id).agg(F.max("watermark_ms")).first()[0]
-    before = NEVER if before is None else before
-    latest = batch.agg(F.max("ts_ms")).first()[0]
-    after = before if latest is None else max(before, latest - delay_ms - 1)
-    clock.save(batch.sparkSession.range(1).select(F.lit(after).cast("bigint").alias("watermark_ms")), batch_id)
+    before, after = move_clock(batch, batch_id, state, delay_ms + 1)
     seen = running(batch, [], [F.asc("arrival_ms"), F.asc("seq")], time_bucket("arrival_ms", 60_000), [Agg("latest", "max", F.col("ts_ms"))], exclusive=True)
     return Arrivals(
         seen.withColumn("watermark_ms", F.greatest(F.lit(before).cast("bigint"), F.col("latest") - (delay_ms + 1))).drop("latest"), before, after

@@ -251,11 +251,10 @@ def start_order_timeouts(
     ``status=timeout`` are separate folders.
     """
     rows = orders.where("order_id IS NOT NULL AND ts_ms IS NOT NULL").select("order_id", "user_id", "event_type", "ts_ms")
-    outcomes = keyed.keyed_process(
-        rows, "order_id", "ts_ms", lateness, keyed.order_tracking(within_ms), keyed.ORDERS, keyed.ORDERS_STATE
+    return keyed.start_keyed(
+        rows, "order_id", lateness, keyed.order_tracking(within_ms), keyed.ORDERS, keyed.ORDERS_STATE, output, checkpoint,
+        "order_timeouts", trigger, {"status_dir": F.col("status")},
     )
-    by_status = outcomes.withColumn("status_dir", F.col("status"))
-    return keyed.start_keyed(by_status, output, checkpoint, "order_timeouts", trigger, ("status_dir",))
 
 
 def read_order_timeouts(spark: SparkSession, output: str) -> DataFrame:
@@ -277,12 +276,11 @@ def start_payment_reconcile(
     tagged = app.select("order_id", "channel", F.lit(None).cast("string").alias("status"), "ts_ms", F.lit("app").alias("side")).unionByName(
         provider.select("order_id", "channel", "status", "ts_ms", F.lit("provider").alias("side"))
     )
-    decided = keyed.keyed_process(
-        tagged.where("order_id IS NOT NULL AND ts_ms IS NOT NULL"), "order_id", "ts_ms", lateness,
-        keyed.payment_matching(tolerance_ms), keyed.PAYMENTS, keyed.PAYMENTS_STATE,
-    )
     outcome = F.when(F.col("status") == "matched", "matched").otherwise("unmatched")
-    return keyed.start_keyed(decided.withColumn("outcome", outcome), output, checkpoint, "payment_reconcile", trigger, ("outcome",))
+    return keyed.start_keyed(
+        tagged.where("order_id IS NOT NULL AND ts_ms IS NOT NULL"), "order_id", lateness, keyed.payment_matching(tolerance_ms),
+        keyed.PAYMENTS, keyed.PAYMENTS_STATE, output, checkpoint, "payment_reconcile", trigger, {"outcome": outcome},
+    )
 
 
 def read_payment_reconcile(spark: SparkSession, output: str) -> DataFrame:

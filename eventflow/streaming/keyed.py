@@ -1,32 +1,43 @@
 """Per-key logic with keyed state and event-time timers.
 
-``keyed_process`` wraps ``applyInPandasWithState``: Spark groups the stream
-by key, keeps each key's state in the checkpointed state store, and calls
-the handler with the key's new rows, or with none when the key's timer has
-passed the watermark.  Late rows reach the handler like any other, which
-decides what they mean.
+``start_keyed`` runs a caller's handler for every key of a stream: with the
+key's new rows, and without any when the key's timer has passed the watermark.
+Late rows reach the handler like any other, which decides what they mean.  One
+micro-batch is one sorted scan per partition: the states that the batch before
+it saved come in beside the new rows, so a key costs a function call and not a
+group of its own, and a busy key's rows pass by in pieces.
 
 The handlers here hold back what later rows could still change and report it
 once the watermark has passed it, so their results do not depend on how the
 input is batched, as long as no row is later than the stated lateness.  Keys
-keep their state for good; for many keys, set Spark's RocksDB state store.
+keep their state for good.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import Any
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from eventflow.functions.time import instant
 from eventflow.streaming.batches import write_for_batch
+from eventflow.streaming.carried import Carried, move_clock
 
-Handler = Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]
+#: ``handler(key, rows, state, watermark_ms)`` gets the key's new rows in pieces, each a list of tuples,
+#: and its state, None at first.  It returns rows to report, the new state, and the time of the key's timer or None.
+Handler = Callable[[Any, Iterator[list[tuple]], tuple | None, int], tuple[list[tuple], tuple, int | None]]
+
+#: Keys and results that a task hands over at once.
+ROWS_AT_ONCE = 5_000
 
 REPORT = "user_id string, timer_ms long, pv long"
 REPORT_STATE = "count long, timer long, times array<long>"
@@ -42,54 +53,75 @@ PAYMENTS_STATE = (
 )
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """``key, held, rows``: a key's saved state comes first; its rows may take several pieces."""
+    for batch in batches:
+        keys, states, timers = (batch.column(c).to_pylist() for c in ("key", "state", "timer"))
+        rows = list(zip(*(c.to_pylist() for c in batch.column("row").flatten())))
+        at = 0
+        for key, same in groupby(keys):
+            end = at + sum(1 for _ in same)
+            held = None if states[at] is None else (tuple(states[at].values()), timers[at])
+            yield key, held, rows[at + (held is not None) : end]
+            at = end
+
+
 def keyed_process(
-    stream: DataFrame, key: str, time_ms_col: str, lateness: str, handler: Handler, output_schema: str, state_schema: str
+    rows: DataFrame, held: DataFrame, key: str, watermark_ms: int, handler: Handler, output_schema: str, state_schema: str
 ) -> DataFrame:
-    """Run ``handler`` per key with state and event-time timers.
+    """Run ``handler`` on every key with new rows or a timer before the watermark.
 
-    Spark drops rows whose event time lies behind the watermark.  So each row
-    is doubled: one copy carries the time that moves the watermark and goes no
-    further, the other has no event time and is never dropped.
+    ``held`` is what the last call returned: ``key, timer, state, result``, with one
+    row for the state of each key and one for each row that a handler reported.
     """
-    times = F.array(F.lit(None).cast("timestamp"), instant(time_ms_col))
-    return (
-        stream.withColumn("event_time", F.explode(times))
-        .withWatermark("event_time", lateness)
-        .where("event_time IS NULL")
-        .groupBy(key)
-        .applyInPandasWithState(handler, output_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-
-
-def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[field.split()[0] for field in schema.split(", ")], dtype=object)
-
+    schema = f"key {rows.schema[key].dataType.simpleString()}, timer long, state struct<{state_schema}>, result struct<{output_schema}>"
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
+
+        def handed_over() -> pa.RecordBatch:
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), arrow.types)]
+            out.clear()
+            return pa.RecordBatch.from_arrays(columns, schema=arrow)
+
+        for name, pieces in groupby(_pieces(batches), itemgetter(0)):
+            _, saved, first = next(pieces)
+            state, timer = saved or (None, None)
+            more = next(pieces, None) if not first else None
+            if first or more or (timer is not None and timer < watermark_ms):
+                parts = chain([first], [more[2]] if more else [], (p[2] for p in pieces))
+                reported, state, timer = handler(name, parts, state, watermark_ms)
+                out.extend((name, None, None, r) for r in reported)
+            out.append((name, timer, state, None))
+            if len(out) >= ROWS_AT_ONCE:
+                yield handed_over()
+        if out:
+            yield handed_over()
 
-def _wake(state: GroupState, due: list[int]) -> None:
-    """Call the handler again when the watermark has passed the first of ``due``."""
-    if due:
-        state.setTimeoutTimestamp(max(min(due), state.getCurrentWatermarkMs() + 1))
+    new = rows.select(F.col(key).alias("key"), F.struct(*[c for c in rows.columns if c != key]).alias("row"))
+    both = held.where("state IS NOT NULL").drop("result").unionByName(new, allowMissingColumns=True)
+    ordered = both.repartition("key").sortWithinPartitions("key", F.col("state").isNull())
+    return ordered.mapInArrow(run, schema)
 
 
 def periodic_click_report(delay_ms: int = 10_000) -> Handler:
     """Handler: a user's clicks so far, at timers armed by clicks that find none pending."""
 
-    def handle(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, timer, times = state.get if state.exists else (0, None, [])
-        times = sorted([*times, *(int(t) for pdf in rows for t in pdf["ts_ms"])])
-        watermark, at, fired = state.getCurrentWatermarkMs(), 0, []
+    def handle(key: str, rows: Iterator[list[tuple]], state: tuple | None, watermark: int) -> tuple:
+        count, timer, held = state or (0, None, [])
+        new = [np.fromiter((t for (t,) in part), np.int64, len(part)) for part in rows]
+        times, at, fired = np.sort(np.concatenate([np.array(held, np.int64), *new])), 0, []
         while True:
             if timer is None and at < len(times) and times[at] < watermark:
-                timer = times[at] + delay_ms
+                timer = int(times[at]) + delay_ms
             if timer is None or timer >= watermark:
                 break
-            at = bisect_right(times, timer, at)
-            fired.append((key[0], timer, count + at))
+            at += int(np.searchsorted(times[at:], timer, "right"))
+            fired.append((key, timer, count + at))
             timer = None
-        state.update((count + at, timer, times[at:]))
-        _wake(state, [timer] if timer is not None else times[at : at + 1])
-        if fired:
-            yield _frame(fired, REPORT)
+        wake = timer if timer is not None or at == len(times) else int(times[at])
+        return fired, (count + at, timer, times[at:]), wake
 
     return handle
 
@@ -97,11 +129,11 @@ def periodic_click_report(delay_ms: int = 10_000) -> Handler:
 def order_tracking(within_ms: int) -> Handler:
     """Handler: each creation of an order once, with its first payment in time or as timed out."""
 
-    def handle(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        users, creates, reported, pays = (list(v) for v in state.get) if state.exists else ([], [], [], [])
+    def handle(key: str, rows: Iterator[list[tuple]], state: tuple | None, watermark: int) -> tuple:
+        users, creates, reported, pays = state or ([], [], [], [])
         known = set(zip(users, creates))
-        for pdf in rows:
-            for user, kind, ts in zip(pdf["user_id"], pdf["event_type"], pdf["ts_ms"].astype("int64").tolist()):
+        for part in rows:
+            for user, kind, ts in part:
                 if kind == "pay" and ts not in pays:
                     pays.append(ts)
                 elif kind == "create" and (user, ts) not in known:
@@ -109,7 +141,7 @@ def order_tracking(within_ms: int) -> Handler:
                     users.append(user)
                     creates.append(ts)
                     reported.append(False)
-        watermark, due, out = state.getCurrentWatermarkMs(), [], []
+        due, out = [], []
         for i, (user, create) in enumerate(zip(users, creates)):
             if reported[i]:
                 continue
@@ -118,13 +150,10 @@ def order_tracking(within_ms: int) -> Handler:
             final = deadline if pay is None else pay
             if final < watermark:
                 reported[i] = True
-                out.append((key[0], user, create, deadline, "timeout" if pay is None else "paid", pay))
+                out.append((key, user, create, deadline, "timeout" if pay is None else "paid", pay))
             else:
                 due.append(final)
-        state.update((users, creates, reported, pays))
-        _wake(state, due)
-        if out:
-            yield _frame(out, ORDERS)
+        return out, (users, creates, reported, pays), min(due, default=None)
 
     return handle
 
@@ -135,52 +164,61 @@ def payment_matching(tolerance_ms: int) -> Handler:
     def rank(row: tuple) -> list[tuple]:
         return [(v is not None, v) if v is not None else (False,) for v in row]
 
-    def handle(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = tuple(state.get) if state.exists else (None, None, False, None, None, None, False)
+    def handle(key: str, rows: Iterator[list[tuple]], state: tuple | None, watermark: int) -> tuple:
+        held = state or (None, None, False, None, None, None, False)
         app, app_done, provider, provider_done = held[:2], held[2], held[3:6], held[6]
-        for pdf in rows:
-            for side, ts, channel, status in zip(pdf["side"], pdf["ts_ms"].tolist(), pdf["channel"], pdf["status"]):
+        for part in rows:
+            for channel, status, ts, side in part:
                 if side == "app" and not app_done and (app[0] is None or rank((ts, channel)) < rank(app)):
                     app = (ts, channel)
                 elif side == "provider" and not provider_done and (
                     provider[0] is None or rank((ts, channel, status)) < rank(provider)
                 ):
                     provider = (ts, channel, status)
-        watermark, due, out = state.getCurrentWatermarkMs(), [], []
+        due, out = [], []
         waits = [app[0] is not None and not app_done, provider[0] is not None and not provider_done]
         if all(waits) and abs(app[0] - provider[0]) <= tolerance_ms:
             due.append(max(app[0], provider[0]))
             if due[0] < watermark:
                 due, app_done, provider_done = [], True, True
-                out.append((key[0], "matched", app[1], app[0], provider[1], provider[2], provider[0]))
+                out.append((key, "matched", app[1], app[0], provider[1], provider[2], provider[0]))
         else:
             if waits[0] and app[0] + tolerance_ms < watermark:
                 app_done = True
-                out.append((key[0], "app_only", app[1], app[0], None, None, None))
+                out.append((key, "app_only", app[1], app[0], None, None, None))
             elif waits[0]:
                 due.append(app[0] + tolerance_ms)
             if waits[1] and provider[0] + tolerance_ms < watermark:
                 provider_done = True
-                out.append((key[0], "provider_only", None, None, provider[1], provider[2], provider[0]))
+                out.append((key, "provider_only", None, None, provider[1], provider[2], provider[0]))
             elif waits[1]:
                 due.append(provider[0] + tolerance_ms)
-        state.update((*app, app_done, *provider, provider_done))
-        _wake(state, due)
-        if out:
-            yield _frame(out, PAYMENTS)
+        return out, (*app, app_done, *provider, provider_done), min(due, default=None)
 
     return handle
 
 
 def start_keyed(
-    results: DataFrame, output: str, checkpoint: str, name: str, trigger: dict | None = None, partition_cols: tuple[str, ...] = ()
+    stream: DataFrame, key: str, lateness: str, handler: Handler, output_schema: str, state_schema: str, output: str,
+    checkpoint: str, name: str, trigger: dict | None = None, folders: dict[str, Column] | None = None,
 ) -> StreamingQuery:
-    """Write what the handlers report into ``output``, one folder per batch."""
+    """Run ``handler`` per key and write what it reports into ``output``, one folder per batch and value of ``folders``.
+
+    The watermark is the largest ``ts_ms`` so far less ``lateness``.  It and the
+    keys' states live beside the checkpoint, and a repeated batch starts from the same ones.
+    """
+    lag_ms = pd.Timedelta(lateness) // pd.Timedelta(milliseconds=1)
+    key_type = stream.schema[key].dataType.simpleString()
+    states = Carried(f"{checkpoint}/keys", f"key {key_type}, timer long, state struct<{state_schema}>, result struct<{output_schema}>")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_for_batch(batch, output, batch_id, partition_cols)
+        spark = batch.sparkSession
+        _, watermark = move_clock(batch, batch_id, checkpoint, lag_ms)
+        states.save(keyed_process(batch, states.before(spark, batch_id), key, watermark, handler, output_schema, state_schema), batch_id)
+        reported = states.before(spark, batch_id + 1).where("result IS NOT NULL").select("result.*")
+        write_for_batch(reported.withColumns(folders or {}), output, batch_id, tuple(folders or ()))
 
-    writer = results.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.queryName(name).start()
@@ -192,5 +230,6 @@ def start_periodic_click_report(
 ) -> StreamingQuery:
     """Stream the periodic click report into ``output``."""
     rows = clicks.where("user_id IS NOT NULL AND ts_ms IS NOT NULL").select("user_id", "ts_ms")
-    report = keyed_process(rows, "user_id", "ts_ms", lateness, periodic_click_report(delay_ms), REPORT, REPORT_STATE)
-    return start_keyed(report, output, checkpoint, "periodic_click_report", trigger)
+    return start_keyed(
+        rows, "user_id", lateness, periodic_click_report(delay_ms), REPORT, REPORT_STATE, output, checkpoint, "periodic_click_report", trigger
+    )

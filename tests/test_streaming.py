@@ -107,3 +107,20 @@ def test_a_time_beyond_all_dates_does_not_stop_the_ingest(spark, scratch):
 def test_a_rule_starts_at_its_microsecond(spark):
     rules = spark.sql("SELECT timestamp_micros(1700000000000500) AS valid_from")
     assert rules_in_force(rules, "valid_from").first()["__from_ms"] == 1_700_000_000_001
+
+
+def test_a_busy_key_comes_in_pieces_and_quiet_keys_wait_for_their_timer(spark):
+    def handle(key, rows, state, watermark):
+        sizes = [len(part) for part in rows]
+        return [(key, len(sizes), sum(sizes))], ((state or (0,))[0] + sum(sizes),), 100 if key == "due" else None
+
+    step = lambda rows, held, watermark: keyed.keyed_process(
+        rows, held, "k", watermark, handle, "k string, pieces long, n long", "total long").localCheckpoint()
+    none = spark.createDataFrame([], "key string, timer long, state struct<total: long>, result struct<k: string>")
+    rows = spark.range(30_000).selectExpr("'busy' AS k", "id").unionByName(spark.sql("SELECT explode(array('due', 'quiet')) AS k, 0L AS id"))
+    first = step(rows, none, 50)
+    busy = first.where("result.k = 'busy'").select("result.*").first()
+    assert busy["pieces"] > 1 and busy["n"] == 30_000
+    second = step(rows.where("k = 'busy' AND id < 5"), first, 101)
+    assert sorted(map(tuple, second.where("result IS NOT NULL").select("result.k", "result.n").collect())) == [("busy", 5), ("due", 0)]
+    assert dict(second.where("state IS NOT NULL").select("key", "state.total").collect()) == {"busy": 30_005, "due": 1, "quiet": 1}
