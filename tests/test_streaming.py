@@ -124,3 +124,12 @@ def test_a_busy_key_comes_in_pieces_and_quiet_keys_wait_for_their_timer(spark):
     second = step(rows.where("k = 'busy' AND id < 5"), first, 101)
     assert sorted(map(tuple, second.where("result IS NOT NULL").select("result.k", "result.n").collect())) == [("busy", 5), ("due", 0)]
     assert dict(second.where("state IS NOT NULL").select("key", "state.total").collect()) == {"busy": 30_005, "due": 1, "quiet": 1}
+
+
+def test_an_order_is_reported_once_with_its_first_payment_in_time():
+    track = keyed.order_tracking(within_ms=100)
+    out, state, wake = track("o", iter([[("u", "create", 10), ("u", "pay", 60)], [("u", "pay", 50)]]), None, 40)
+    assert (out, wake) == ([], 50)
+    out, state, wake = track("o", iter([]), state, 51)
+    assert (out, wake) == ([("o", "u", 10, 110, "paid", 50)], None)
+    assert track("o", iter([[("u", "create", 10)]]), state, 500)[0] == []
