@@ -133,3 +133,12 @@ def test_an_order_is_reported_once_with_its_first_payment_in_time():
     out, state, wake = track("o", iter([]), state, 51)
     assert (out, wake) == ([("o", "u", 10, 110, "paid", 50)], None)
     assert track("o", iter([[("u", "create", 10)]]), state, 500)[0] == []
+
+
+def test_a_payment_waits_for_its_partner_and_is_reported_once():
+    match = keyed.payment_matching(tolerance_ms=5)
+    out, state, wake = match("o", iter([[("web", None, 10, "app")]]), None, 12)
+    assert (out, wake) == ([], 15)
+    out, state, wake = match("o", iter([[("paynet", "success", 14, "provider")]]), state, 15)
+    assert (out, wake) == ([("o", "matched", "web", 10, "paynet", "success", 14)], None)
+    assert match("o", iter([[("web", None, 10, "app")]]), state, 500)[0] == []
