@@ -5,6 +5,10 @@ and cumulating windows are computed from *panes*: rows are counted once per
 (key, pane) before any row is copied into the windows it belongs to, so the
 data that crosses the shuffle grows with the number of keys and panes, not
 with the number of rows times windows per row.
+
+Keys and panes are nearly as many as the rows when panes are short, so rows are
+dealt out by them before they are counted: a task then counts one shuffle
+partition, and its memory does not depend on how large the files are.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import bucket_start
@@ -50,6 +54,14 @@ def window_starts(ts: Column, size_ms: int, slide_ms: int) -> Column:
     return F.filter(starts, lambda s: s + F.lit(size_ms) > ts)
 
 
+def _counted(df: DataFrame, keys: list[str], *buckets: Column, value: Column | None = None) -> DataFrame:
+    """``__cnt`` rows (or non-null ``value``s) per key and buckets, dealt out by the keys and the first bucket."""
+    one = F.lit(1) if value is None else F.when(value.isNotNull(), 1)
+    rows = df.select(*keys, *buckets, one.alias("__one"))
+    groups = rows.columns[:-1]
+    return rows.repartition(*groups[: len(keys) + 1]).groupBy(*groups).agg(F.count("__one").alias("__cnt"))
+
+
 def sliding_count(
     df: DataFrame, keys: list[str], ts_col: str, size_ms: int, slide_ms: int, value: Column | None = None
 ) -> DataFrame:
@@ -79,23 +91,19 @@ def sliding_distinct(
 ) -> DataFrame:
     """Row count and exact distinct ``distinct_col`` per key and sliding window.
 
-    Rows are reduced to (key, pane, value) with their row count before they
-    are copied into windows; the distinct count then runs as two grouped
-    aggregates, which also works on streams.
+    Rows are reduced to (key, pane, value) with their row count.  A value is
+    new in the windows that reach its pane but not its pane before, so each
+    window adds up rows and new values, and keeps no list of its values.
+    A value has one row per pane, however many rows the input has.
     """
-    pane = gcd(size_ms, slide_ms)
-    reduced = (
-        df.withColumn("__pane", bucket_start(ts_col, pane))
-        .groupBy(*keys, "__pane", distinct_col)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-    )
-    exploded = reduced.withColumn(
-        "window_start_ms", F.explode(window_starts(F.col("__pane"), size_ms, slide_ms))
-    )
-    per_value = exploded.groupBy(*keys, "window_start_ms", distinct_col).agg(F.sum("__rows").alias("__rows"))
+    panes = _counted(df, [*keys, distinct_col], bucket_start(ts_col, gcd(size_ms, slide_ms)).alias("__pane"))
+    earlier = F.lag("__pane").over(Window.partitionBy(*keys, distinct_col).orderBy("__pane"))
+    starts = F.explode(window_starts(F.col("__pane"), size_ms, slide_ms)).alias("window_start_ms")
+    placed = panes.withColumn("__earlier", earlier).select(*keys, starts, "__cnt", "__earlier")
+    new = F.col("__earlier").isNull() | (F.col("__earlier") < F.col("window_start_ms"))
     return (
-        per_value.groupBy(*keys, "window_start_ms")
-        .agg(F.sum("__rows").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv"))
+        placed.groupBy(*keys, "window_start_ms")
+        .agg(F.sum("__cnt").cast("bigint").alias("pv"), F.count(F.when(new, 1)).alias("uv"))
         .withColumn("window_end_ms", F.col("window_start_ms") + size_ms)
     )
 

@@ -202,3 +202,19 @@ def test_running_values_agree_however_the_input_is_read(spark, keys, exclusive):
     ]
     assert found[0] == found[1]
     assert sorted((r[1], r[3], r[4], r[6]) for r in found[1]) == sorted(want)
+
+
+def _counts_before_the_shuffle(df):
+    """Whether tasks that read files also hold a table of counts."""
+    return "HashAggregate" in df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_distinct_values_of_sliding_windows_are_dealt_out_before_they_are_counted(spark):
+    clicks = spark.createDataFrame([("a", 0), ("a", 1), ("a", 4000), ("b", 4500), ("a", 13_000)], "user_id string, ts_ms long")
+    out = windows.sliding_distinct(clicks, [], "ts_ms", "user_id", 10_000, 2_000)
+    got = {r["window_start_ms"]: (r["pv"], r["uv"]) for r in out.collect()}
+    assert got == {
+        -8000: (2, 1), -6000: (2, 1), -4000: (4, 2), -2000: (4, 2), 0: (4, 2), 2000: (2, 2), 4000: (3, 2),
+        6000: (1, 1), 8000: (1, 1), 10_000: (1, 1), 12_000: (1, 1),
+    }
+    assert not _counts_before_the_shuffle(out)
