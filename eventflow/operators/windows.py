@@ -119,24 +119,13 @@ def cumulate_count(
     period.  One row per key, P and E for which at least one row of the key
     has ``P <= ts < E``.
     """
-    counted = F.count(value) if value is not None else F.count(F.lit(1))
-    steps = (
-        df.withColumn("__step", bucket_start(ts_col, step_ms))
-        .groupBy(*keys, "__step")
-        .agg(counted.alias("__cnt"))
-        .withColumn("window_start_ms", bucket_start("__step", period_ms))
-    )
-    ends = steps.withColumn(
-        "window_end_ms",
-        F.explode(
-            F.sequence(
-                F.col("__step") + step_ms,
-                F.col("window_start_ms") + period_ms,
-                F.lit(step_ms).cast("bigint"),
-            )
-        ),
-    )
-    return ends.groupBy(*keys, "window_start_ms", "window_end_ms").agg(F.sum("__cnt").cast("bigint").alias("cnt"))
+    steps = _counted(df, keys, bucket_start(ts_col, period_ms).alias("window_start_ms"), bucket_start(ts_col, step_ms).alias("__step"), value=value)
+    # A count holds from the end of its step to the end of the next step that has rows.
+    period = Window.partitionBy(*keys, "window_start_ms").orderBy("__step")
+    last = F.coalesce(F.lead("__step").over(period), F.col("window_start_ms") + period_ms)
+    so_far = steps.withColumn("__last", last).withColumn("cnt", F.sum("__cnt").over(period))
+    ends = F.sequence(F.col("__step") + step_ms, F.col("__last"), F.lit(step_ms).cast("bigint"))
+    return so_far.select(*keys, "window_start_ms", F.explode(ends).alias("window_end_ms"), "cnt")
 
 
 def session_windows(

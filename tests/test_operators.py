@@ -218,3 +218,11 @@ def test_distinct_values_of_sliding_windows_are_dealt_out_before_they_are_counte
         6000: (1, 1), 8000: (1, 1), 10_000: (1, 1), 12_000: (1, 1),
     }
     assert not _counts_before_the_shuffle(out)
+
+
+def test_running_counts_of_a_window_skip_steps_without_rows_and_nulls(spark):
+    clicks = spark.createDataFrame([("a", 0, "x"), ("a", 3500, "x"), ("a", 3600, None), ("b", 9000, None)], "url string, ts_ms long, v string")
+    out = windows.cumulate_count(clicks, ["url"], "ts_ms", 5_000, 1_000, F.col("v"))
+    got = sorted((r["url"], r["window_end_ms"], r["cnt"]) for r in out.collect())
+    assert got == [("a", 1000, 1), ("a", 2000, 1), ("a", 3000, 1), ("a", 4000, 2), ("a", 5000, 2), ("b", 10_000, 0)]
+    assert not _counts_before_the_shuffle(out)
