@@ -71,13 +71,7 @@ def sliding_count(
     size and slide), then each pane count is added to the windows that cover
     the pane.
     """
-    pane = gcd(size_ms, slide_ms)
-    counted = F.count(value) if value is not None else F.count(F.lit(1))
-    panes = (
-        df.withColumn("__pane", bucket_start(ts_col, pane))
-        .groupBy(*keys, "__pane")
-        .agg(counted.alias("__cnt"))
-    )
+    panes = _counted(df, keys, bucket_start(ts_col, gcd(size_ms, slide_ms)).alias("__pane"), value=value)
     exploded = panes.withColumn("window_start_ms", F.explode(window_starts(F.col("__pane"), size_ms, slide_ms)))
     return (
         exploded.groupBy(*keys, "window_start_ms")

@@ -226,3 +226,11 @@ def test_running_counts_of_a_window_skip_steps_without_rows_and_nulls(spark):
     got = sorted((r["url"], r["window_end_ms"], r["cnt"]) for r in out.collect())
     assert got == [("a", 1000, 1), ("a", 2000, 1), ("a", 3000, 1), ("a", 4000, 2), ("a", 5000, 2), ("b", 10_000, 0)]
     assert not _counts_before_the_shuffle(out)
+
+
+def test_sliding_counts_are_dealt_out_before_they_are_counted(spark):
+    clicks = spark.createDataFrame([("a", 0), ("a", 6000), (None, 6000)], "user_id string, ts_ms long")
+    out = windows.sliding_count(clicks, ["user_id"], "ts_ms", 10_000, 5_000)
+    got = {(r["user_id"], r["window_start_ms"]): r["cnt"] for r in out.collect()}
+    assert got == {("a", -5000): 1, ("a", 0): 2, ("a", 5000): 1, (None, 0): 1, (None, 5000): 1}
+    assert not _counts_before_the_shuffle(out)
