@@ -6,20 +6,24 @@ window ``partitionBy(key).orderBy(order)``.  That window sends every row of
 a key to one task, and a global running aggregate sends the whole table to
 one task.  When one user holds a third of all clicks, that task is the job.
 
-``running`` computes the same result in two levels:
+Few keys are that busy.  ``running`` counts each key's rows first, and a window
+does for all keys with up to ``BUSY_ROWS`` rows.  The others, and global
+sequences, are computed in two levels:
 
-1. Rows are cut into buckets that follow the order (for example arrival
+1. Their rows are cut into buckets that follow the order (for example arrival
    time in 60-second steps).  A window over ``(key, bucket)`` gives the
    running value inside each bucket; a hot key is spread over its buckets.
 2. A grouped aggregate gives each ``(key, bucket)`` total; a window over
    those totals, ordered by bucket, gives the value of all earlier buckets.
-   That table has one row per key and bucket, so it is small.
+   That table has one row per busy key and bucket, so it is small.
 
 Joining the two on ``(key, bucket)`` and combining gives the exact running
 value.  The join side with the row data keeps the hash partitioning of the
-first window, so it is not shuffled again.
+first window, so it is not shuffled again.  Running values that build on one
+another share it too: ``in_buckets`` deals the rows out and ``running_in_buckets``
+adds values to them, as often as needed.
 
-The totals read the input a second time, which is cheap for a table: few
+Counts and totals read the input again, which is cheap for a table: few
 columns, added up before the shuffle.  When the input is itself the result of
 shuffles, ``read_once`` takes the totals from the shuffled rows instead, so a
 chain of running aggregates does not double the work with every link.
@@ -38,7 +42,11 @@ from pyspark.sql import functions as F
 
 _KEY = "__run_key"
 _BUCKET = "__run_bucket"
+#: The columns by which ``in_buckets`` deals rows out.
+DEALT = (_KEY, _BUCKET)
 _NO_BUCKET = -(1 << 63)
+#: A key with more rows is cut into buckets.
+BUSY_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -76,37 +84,26 @@ def _fold_prior(kind: str, expr: Column) -> Column:
     return F.sum(expr) if kind == "count" else _window_fn(kind, expr)
 
 
-def running(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column],
-    bucket: Column,
-    aggs: list[Agg],
-    exclusive: bool = False,
-    bucket_descending: bool = False,
-    read_once: bool = False,
-) -> DataFrame:
-    """Add running aggregates of each key's rows along ``order``.
+def in_buckets(df: DataFrame, keys: list[str], bucket: Column, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Add the ``DEALT`` columns: the key, and the bucket of rows whose key has more than ``busy_rows`` rows.
 
-    ``keys``: columns whose equal values form one sequence; nulls form their
-    own sequence.  An empty list makes one global sequence.
-    ``order``: a total order of each sequence (ascending or descending
-    Column sort expressions).
-    ``bucket``: an integer Column that never decreases along ``order`` (or
-    never increases, with ``bucket_descending``).
-    ``exclusive``: aggregate the rows strictly before each row instead of up
-    to and including it; a row with no such rows gets null for ``max`` and
-    ``min``, and 0 for ``count`` and ``sum``.
-    ``read_once``: compute ``df`` once; for inputs dearer than a scan.
+    The bucket is null for all other keys.  With no ``keys``, or 0 ``busy_rows``, every row has one.
     """
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
-    staged = df.withColumn(_KEY, key).withColumn(_BUCKET, bucket.cast("bigint"))
-    if read_once:
-        # Both readings below must ask for the same shuffle, or Spark runs two.  Ordering by
-        # every column keeps them all in both, and a bucket that cannot be null adds no filter to one.
-        order = [*order, *[F.col(c) for c in df.columns]]
-        staged = staged.withColumn(_BUCKET, F.coalesce(_BUCKET, F.lit(_NO_BUCKET)))
-
+    staged = df.withColumn(_KEY, key)
+    # Rows without a place in the order have a bucket too.
+    bucket = F.coalesce(bucket.cast("bigint"), F.lit(_NO_BUCKET))
+    if not keys or not busy_rows:
+        return staged.withColumn(_BUCKET, bucket)
+    busy = staged.groupBy(_KEY).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > busy_rows)
+    marked = staged.join(F.broadcast(busy), _KEY, "left")
+    return marked.select(*df.columns, _KEY, F.when(F.col("__rows").isNotNull(), bucket).alias(_BUCKET))
+
+
+def running_in_buckets(
+    staged: DataFrame, order: list[Column], aggs: list[Agg], exclusive: bool = False, bucket_descending: bool = False, read_once: bool = False
+) -> DataFrame:
+    """Add running aggregates to rows from ``in_buckets``, which keep their ``DEALT`` columns; see ``running``."""
     upper = -1 if exclusive else Window.currentRow
     in_bucket = Window.partitionBy(_KEY, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     with_local = staged.select(
@@ -123,7 +120,7 @@ def running(
             *[_window_fn(a.kind, a.expr).over(to_here).alias(f"{a.name}__total") for a in aggs],
         ).where("__more IS NULL")
     else:
-        totals = staged.groupBy(_KEY, _BUCKET).agg(
+        totals = staged.where(F.col(_BUCKET).isNotNull()).groupBy(_KEY, _BUCKET).agg(
             *[_window_fn(a.kind, a.expr).alias(f"{a.name}__total") for a in aggs]
         )
     bucket_order = F.col(_BUCKET).desc() if bucket_descending else F.col(_BUCKET).asc()
@@ -135,11 +132,42 @@ def running(
     )
 
     joined = with_local.join(priors, on=[_KEY, _BUCKET], how="left")
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
+    return joined.select(
+        *[F.col(c) for c in staged.columns],
         *[_combine(a.kind, F.col(f"{a.name}__prior"), F.col(f"{a.name}__local")).alias(a.name) for a in aggs],
     )
-    return out
+
+
+def running(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    bucket: Column,
+    aggs: list[Agg],
+    exclusive: bool = False,
+    bucket_descending: bool = False,
+    read_once: bool = False,
+    busy_rows: int = BUSY_ROWS,
+) -> DataFrame:
+    """Add running aggregates of each key's rows along ``order``.
+
+    ``keys``: columns whose equal values form one sequence; nulls form their
+    own sequence.  An empty list makes one global sequence.
+    ``order``: a total order of each sequence (ascending or descending
+    Column sort expressions).
+    ``bucket``: an integer Column that never decreases along ``order`` (or
+    never increases, with ``bucket_descending``).
+    ``exclusive``: aggregate the rows strictly before each row instead of up
+    to and including it; a row with no such rows gets null for ``max`` and
+    ``min``, and 0 for ``count`` and ``sum``.
+    ``read_once``: compute ``df`` once; for inputs dearer than a scan.
+    ``busy_rows``: keys with more rows are cut into buckets; 0 cuts all of them without counting.
+    """
+    if read_once:
+        # Both readings must ask for the same shuffle, or Spark runs two.  Ordering by every column keeps them all in both.
+        order, busy_rows = [*order, *[F.col(c) for c in df.columns]], 0
+    staged = in_buckets(df, keys, bucket, busy_rows)
+    return running_in_buckets(staged, order, aggs, exclusive, bucket_descending, read_once).drop(*DEALT)
 
 
 def row_position(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, name: str = "n") -> DataFrame:

@@ -103,7 +103,7 @@ def periodic_counts(df: DataFrame, key: str, ts_col: str, delay_ms: int, bucket_
     per_ts = df.groupBy(key, F.col(ts_col).alias("ts")).agg(F.count(F.lit(1)).alias("rows"))
     order = [F.col("ts").asc()]
     bucket = F.floor(F.col("ts") / bucket_ms)
-    with_prev = running(per_ts, [key], order, bucket, [Agg("__prev", "max", F.col("ts")), Agg("__before", "sum", F.col("rows"))], exclusive=True)
+    with_prev = running(per_ts, [key], order, bucket, [Agg("__prev", "max", F.col("ts")), Agg("__before", "sum", F.col("rows"))], exclusive=True, busy_rows=0)
     starts = with_prev.withColumn(
         "__run_start",
         F.when(F.col("__prev").isNull() | (F.col("ts") - F.col("__prev") > delay_ms), F.col("ts")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import joins, lateness, windows
 from eventflow.operators.aggregates import count_changelog, running_leader
 from eventflow.operators.patterns import adjacent_runs, state_machine
-from eventflow.operators.prefix import Agg, running
+from eventflow.operators.prefix import DEALT, Agg, in_buckets, running
 from eventflow.operators.timers import periodic_counts
 from eventflow.plans.feeds import reconcile_frames
 from eventflow.plans.sequences import LOGIN_ALERTS, LOGIN_STATES, LOGIN_TRANSITIONS, login_fail_detect_frame, order_outcomes
@@ -204,6 +204,21 @@ def test_running_values_agree_however_the_input_is_read(spark, keys, exclusive):
     assert sorted((r[1], r[3], r[4], r[6]) for r in found[1]) == sorted(want)
 
 
+@pytest.mark.parametrize("exclusive", [False, True])
+def test_only_busy_keys_are_cut_into_buckets(spark, exclusive):
+    rows = [("a" if i % 4 else (None, "b", "c")[i % 3], i, i * i % 13) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, at long, v long")
+    bucket = F.floor(F.col("at") / 10)
+    dealt = in_buckets(df, ["k"], bucket, 20).groupBy("k").agg(F.count_distinct(DEALT[1]).alias("buckets"))
+    assert {r["k"]: r["buckets"] for r in dealt.collect()} == {"a": 6, "b": 0, "c": 0, None: 0}
+    aggs = [Agg("n", "count", F.lit(1)), Agg("top", "max", F.struct("v", "at"))]
+    found = [
+        {tuple(r) for r in running(df, ["k"], [F.asc("at")], bucket, aggs, exclusive=exclusive, busy_rows=busy).collect()}
+        for busy in (0, 4, 20, 100)
+    ]
+    assert all(f == found[0] for f in found) and len(found[0]) == 60
+
+
 def _counts_before_the_shuffle(df):
     """Whether tasks that read files also hold a table of counts."""
     return "HashAggregate" in df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
