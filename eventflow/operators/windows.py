@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import bucket_start
-from eventflow.operators.prefix import Agg, running, time_bucket
+from eventflow.operators.prefix import BUSY_ROWS, DEALT, Agg, in_buckets, running_in_buckets, time_bucket
 
 
 def _col(c: Column | str) -> Column:
@@ -129,25 +129,28 @@ def session_windows(
     gap_ms: int,
     tiebreak: list[str],
     bucket_ms: int = 60_000,
-    before: Sequence[Agg] = (),
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
-    """Label each row with the start of its session.
+    """Label each row with the start of its session, ``session_start_ms``.
 
     Sorted by time, a key's session ends where the next row is more than
     ``gap_ms`` later; rows exactly ``gap_ms`` apart stay together.  The
-    previous time and the session start are two-level running maxima, so a
-    hot key is spread over time buckets rather than held by one task.
-    Adds ``session_start_ms``, and the values of ``before`` over the key's
-    rows that precede each row, in this session or an earlier one.
+    previous time and the session start are running maxima over rows that are
+    dealt out once, and a hot key is spread over time buckets rather than held by one task.
+    """
+    dealt = in_buckets(df, keys, time_bucket(ts_col, bucket_ms), busy_rows)
+    return label_sessions(dealt, ts_col, gap_ms, tiebreak).drop(*DEALT)
+
+
+def label_sessions(dealt: DataFrame, ts_col: str, gap_ms: int, tiebreak: list[str], before: Sequence[Agg] = ()) -> DataFrame:
+    """``session_windows`` for rows from ``in_buckets``.
+
+    Also adds the values of ``before`` over the key's rows that precede each
+    row, in this session or an earlier one.
     """
     order = [F.col(ts_col).asc()] + [F.col(c).asc() for c in tiebreak]
-    bucket = time_bucket(ts_col, bucket_ms)
-    with_prev = running(df, keys, order, bucket, [Agg("__prev_ts", "max", F.col(ts_col)), *before], exclusive=True)
-    starts = with_prev.withColumn(
-        "__start",
-        F.when(
-            F.col("__prev_ts").isNull() | (F.col(ts_col) - F.col("__prev_ts") > gap_ms), F.col(ts_col)
-        ),
-    )
-    labelled = running(starts, keys, order, bucket, [Agg("session_start_ms", "max", F.col("__start"))], read_once=True)
+    with_prev = running_in_buckets(dealt, order, [Agg("__prev_ts", "max", F.col(ts_col)), *before], exclusive=True)
+    opens = F.col("__prev_ts").isNull() | (F.col(ts_col) - F.col("__prev_ts") > gap_ms)
+    starts = with_prev.withColumn("__start", F.when(opens, F.col(ts_col)))
+    labelled = running_in_buckets(starts, order, [Agg("session_start_ms", "max", F.col("__start"))])
     return labelled.drop("__prev_ts", "__start")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from eventflow.functions.text import ascii_lower
 from eventflow.functions.time import bucket_start
 from eventflow.operators.joins import latest_before
-from eventflow.operators.prefix import Agg, running, time_bucket
-from eventflow.operators.windows import session_windows
+from eventflow.operators.prefix import DEALT, Agg, in_buckets, running, time_bucket
+from eventflow.operators.windows import label_sessions, session_windows
 from eventflow.plans._common import EVENT_BUCKET_MS, clicks
 from eventflow.plans.sequences import FIFTEEN_MIN, order_outcomes
 from eventflow.sources.tables import read_table
@@ -68,9 +68,11 @@ def page_transitions(spark: SparkSession, base_dir: str, gap_ms: int = SESSION_G
     Redelivered clicks (same user, url and time) count once; clicks without
     a url keep a session alive but are no stop on the way.
     """
-    rows = _timed_clicks(spark, base_dir).groupBy("user_id", "ts_ms", "url").agg(F.min("seq").alias("seq"))
+    dealt = in_buckets(_timed_clicks(spark, base_dir), ["user_id"], time_bucket("ts_ms", EVENT_BUCKET_MS))
+    # Equal clicks share a bucket, so they are found where the sessions are built.
+    rows = dealt.repartition(*DEALT).groupBy(*DEALT, "ts_ms", "url").agg(F.min("seq").alias("seq"))
     stop = F.when(F.col("url").isNotNull(), F.struct("ts_ms", "seq", "url"))
-    visits = session_windows(rows, ["user_id"], "ts_ms", gap_ms, ["seq"], EVENT_BUCKET_MS, [Agg("stop", "max", stop)])
+    visits = label_sessions(rows, "ts_ms", gap_ms, ["seq"], [Agg("stop", "max", stop)])
     moves = visits.where(F.col("url").isNotNull() & (F.col("stop.ts_ms") >= F.col("session_start_ms"))).groupBy(
         F.col("stop.url").alias("from_url"), F.col("url").alias("to_url")
     ).agg(F.count(F.lit(1)).alias("cnt"))

@@ -28,3 +28,10 @@ def assert_same_rows(got, want) -> None:
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):
         assert a == b, f"first difference: {a} != {b}"
+
+
+def shuffles_of(df, column):
+    """How many shuffles carry ``column``."""
+    plan = df.sparkSession._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    nodes = [n.splitlines() for n in plan.split("\n\n")]
+    return sum(n[0].endswith(" Exchange") and f"{column}#" in n[1] for n in nodes if len(n) > 1)

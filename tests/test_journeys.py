@@ -5,6 +5,7 @@ from __future__ import annotations
 from eventflow.operators.joins import latest_before
 from eventflow.plans import journeys
 from eventflow.sources.tables import CLICK_SCHEMA
+from tests.compare import shuffles_of
 
 
 def _save(spark, folder, rows):
@@ -21,6 +22,8 @@ def test_moves_within_a_session(spark, tmp_path):
     ])
     got = {(r["from_url"], r["to_url"]): (r["cnt"], r["share"]) for r in journeys.page_transitions(spark, base).collect()}
     assert got == {("a", "b"): (1, 0.5), ("a", "a"): (1, 0.5)}
+    # The clicks, twice those of busy users for their totals, the moves and the shares.
+    assert shuffles_of(journeys.page_transitions(spark, base), "url") == 5
 
 
 def test_latest_event_at_or_before(spark):
