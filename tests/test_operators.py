@@ -12,8 +12,10 @@ from eventflow.operators.prefix import DEALT, Agg, in_buckets, running
 from eventflow.operators.timers import periodic_counts
 from eventflow.plans.feeds import reconcile_frames
 from eventflow.plans.sequences import LOGIN_ALERTS, LOGIN_STATES, LOGIN_TRANSITIONS, login_fail_detect_frame, order_outcomes
+from tests.compare import shuffles_of
 
 CLICK = "seq long, user_id string, url string, ts_ms long, arrival_ms long"
+CLICK_TIMES = "user_id string, ts_ms long, seq long, url string"
 
 # Nine clicks of three users, in arrival order.
 NINE = [
@@ -219,6 +221,16 @@ def test_only_busy_keys_are_cut_into_buckets(spark, exclusive):
     assert all(f == found[0] for f in found) and len(found[0]) == 60
 
 
+def test_sessions_deal_rows_out_once_and_busy_users_keep_their_sessions(spark):
+    times = [0, 1500, 3500, 5501, 5501, 9000, 10_999, 13_000, 13_001]
+    clicks = spark.createDataFrame([(u, t, i, "./home") for u in ("a", None) for i, t in enumerate(times)] + [("b", 1, 99, "./cart")], CLICK_TIMES)
+    found = [windows.session_windows(clicks, ["user_id"], "ts_ms", 2000, ["seq"], 1000, busy) for busy in (0, 5, 50)]
+    starts = [{(r["user_id"], r["seq"]): r["session_start_ms"] for r in f.collect()} for f in found]
+    assert starts[0] == starts[1] == starts[2]
+    assert [starts[0]["a", i] for i in range(9)] == [0, 0, 0, 5501, 5501, 9000, 9000, 13_000, 13_000]
+    assert shuffles_of(windows.session_windows(clicks, ["user_id"], "ts_ms", 2000, ["seq"]), "url") == 1
+
+
 def _counts_before_the_shuffle(df):
     """Whether tasks that read files also hold a table of counts."""
     return "HashAggregate" in df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
