@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 def partition_by_key(df: DataFrame, n: int, key: str) -> DataFrame:
     """Hash-partition into ``n`` partitions so equal keys (and all nulls) share one.
 
-    Adds ``part``, the partition each row lives in.
+    Adds ``part``, the partition each row lives in.  Tasks sort their rows by key
+    before they hand them over: equal keys side by side compress well, and
+    ``n`` partitions may each hold much of a large table.
     """
-    return df.repartition(n, F.col(key)).withColumn("part", F.spark_partition_id())
+    return df.sortWithinPartitions(key).repartition(n, F.col(key)).withColumn("part", F.spark_partition_id())
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:

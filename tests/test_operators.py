@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import joins, lateness, windows
+from eventflow.operators import joins, lateness, partitioning, windows
 from eventflow.operators.aggregates import count_changelog, running_leader
 from eventflow.operators.patterns import adjacent_runs, state_machine
 from eventflow.operators.prefix import DEALT, Agg, in_buckets, running
@@ -231,6 +231,14 @@ def test_sessions_deal_rows_out_once_and_busy_users_keep_their_sessions(spark):
     assert shuffles_of(windows.session_windows(clicks, ["user_id"], "ts_ms", 2000, ["seq"]), "url") == 1
 
 
+def test_rows_are_sorted_before_they_are_placed_by_key(spark):
+    rows = spark.createDataFrame([(i, ("a", "b", None)[i % 3]) for i in range(30)], "seq long, user_id string")
+    placed = partitioning.partition_by_key(rows, 4, "user_id")
+    assert "Sort [user_id" in placed._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    found = placed.groupBy("user_id").agg(F.count_distinct("part").alias("parts"), F.count(F.lit(1)).alias("rows")).collect()
+    assert {tuple(r) for r in found} == {("a", 1, 10), ("b", 1, 10), (None, 1, 10)}
+
+
 def _counts_before_the_shuffle(df):
     """Whether tasks that read files also hold a table of counts."""
     return "HashAggregate" in df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
