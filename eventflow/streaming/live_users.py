@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.time import bucket_start
 from eventflow.operators.patterns import run_machine
-from eventflow.operators.prefix import Agg, running, time_bucket
+from eventflow.operators.prefix import Agg, in_buckets, running, running_in_buckets, time_bucket
 from eventflow.plans.sequences import LOGIN_ALERTS, LOGIN_STATES, LOGIN_TRANSITIONS
 from eventflow.streaming.batches import read_batches, write_for_batch
 from eventflow.streaming.carried import Carried, RevisedTable, start_carried, with_arrival_watermark
@@ -169,10 +169,10 @@ def start_session_count(
 
 def read_sessions(spark: SparkSession, table: str, gap_ms: int = 2_000) -> DataFrame:
     """``user_id, session_start_ms, session_end_ms, cnt``: all sessions as they stand."""
-    parts, order, hour = RevisedTable(table, SESSION_PARTS).read(spark), [F.asc("first_ms")], time_bucket("first_ms", HOUR)
-    seen = running(parts, ["user_id"], order, hour, [Agg("until", "max", F.col("last_ms"))], exclusive=True)
+    dealt, order = in_buckets(RevisedTable(table, SESSION_PARTS).read(spark), ["user_id"], time_bucket("first_ms", HOUR)), [F.asc("first_ms")]
+    seen = running_in_buckets(dealt, order, [Agg("until", "max", F.col("last_ms"))], exclusive=True)
     opens = F.when(F.col("until").isNull() | (F.col("first_ms") - F.col("until") > gap_ms), F.col("first_ms"))
-    labelled = running(seen.withColumn("opens", opens), ["user_id"], order, hour, [Agg("session_start_ms", "max", F.col("opens"))])
+    labelled = running_in_buckets(seen.withColumn("opens", opens), order, [Agg("session_start_ms", "max", F.col("opens"))])
     return labelled.groupBy("user_id", "session_start_ms").agg(
         (F.max("last_ms") + gap_ms).alias("session_end_ms"), F.sum("cnt").alias("cnt")
     )
