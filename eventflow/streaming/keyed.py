@@ -5,7 +5,8 @@ key's new rows, and without any when the key's timer has passed the watermark.
 Late rows reach the handler like any other, which decides what they mean.  One
 micro-batch is one sorted scan per partition: the states that the batch before
 it saved come in beside the new rows, so a key costs a function call and not a
-group of its own, and a busy key's rows pass by in pieces.
+group of its own, and a busy key's rows pass by in pieces.  States of keys that
+have neither new rows nor a due timer are handed on in bulk.
 
 The handlers here hold back what later rows could still change and report it
 once the watermark has passed it, so their results do not depend on how the
@@ -23,6 +24,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -53,15 +55,25 @@ PAYMENTS_STATE = (
 )
 
 
+def asleep(batch: pa.RecordBatch, watermark_ms: int) -> np.ndarray:
+    """Marks saved states that nothing can change now: their timer is not due, and the next row is another key's state.
+
+    The last state of a batch stays unmarked, as the next batch may start with its rows.
+    """
+    saved = np.append(batch.column("state").is_valid().to_numpy(zero_copy_only=False), False)
+    due = pc.fill_null(pc.less(batch.column("timer"), watermark_ms), False).to_numpy(zero_copy_only=False)
+    return saved[:-1] & saved[1:] & ~due
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """``key, held, rows``: a key's saved state comes first; its rows may take several pieces."""
     for batch in batches:
-        keys, states, timers = (batch.column(c).to_pylist() for c in ("key", "state", "timer"))
-        rows = list(zip(*(c.to_pylist() for c in batch.column("row").flatten())))
+        keys, timers, saved = (c.to_pylist() for c in (batch.column("key"), batch.column("timer"), batch.column("state").is_valid()))
+        states, rows = (list(zip(*(c.to_pylist() for c in batch.column(name).flatten()))) for name in ("state", "row"))
         at = 0
         for key, same in groupby(keys):
             end = at + sum(1 for _ in same)
-            held = None if states[at] is None else (tuple(states[at].values()), timers[at])
+            held = (states[at], timers[at]) if saved[at] else None
             yield key, held, rows[at + (held is not None) : end]
             at = end
 
@@ -79,13 +91,25 @@ def keyed_process(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
+        unchanged: list[pa.RecordBatch] = []
 
         def handed_over() -> pa.RecordBatch:
             columns = [pa.array(c, t) for c, t in zip(zip(*out), arrow.types)]
             out.clear()
             return pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-        for name, pieces in groupby(_pieces(batches), itemgetter(0)):
+        def awake() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                quiet = asleep(batch, watermark_ms)
+                if quiet.any():
+                    kept = batch.filter(pa.array(quiet))
+                    states = [kept.column(c) for c in ("key", "timer", "state")]
+                    unchanged.append(pa.RecordBatch.from_arrays([*states, pa.nulls(len(kept), arrow.types[-1])], schema=arrow))
+                yield batch.filter(pa.array(~quiet))
+
+        for name, pieces in groupby(_pieces(awake()), itemgetter(0)):
+            while unchanged:
+                yield unchanged.pop()
             _, saved, first = next(pieces)
             state, timer = saved or (None, None)
             more = next(pieces, None) if not first else None
@@ -96,6 +120,7 @@ def keyed_process(
             out.append((name, timer, state, None))
             if len(out) >= ROWS_AT_ONCE:
                 yield handed_over()
+        yield from unchanged
         if out:
             yield handed_over()
 

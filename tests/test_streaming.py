@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from eventflow.operators import lateness
 from eventflow.operators.joins import rules_in_force
 from eventflow.plans import text_lines
@@ -142,3 +144,13 @@ def test_a_payment_waits_for_its_partner_and_is_reported_once():
     out, state, wake = match("o", iter([[("paynet", "success", 14, "provider")]]), state, 15)
     assert (out, wake) == ([("o", "matched", "web", 10, "paynet", "success", 14)], None)
     assert match("o", iter([[("web", None, 10, "app")]]), state, 500)[0] == []
+
+
+def test_only_states_with_new_rows_or_a_due_timer_are_awake():
+    some = {"total": 1}
+    batch = pa.RecordBatch.from_pydict({
+        "key": ["due", "later", "new", "new", "never", "last"],
+        "timer": pa.array([9, 10, None, None, None, None], pa.int64()),
+        "state": [some, some, some, None, some, some],
+    })
+    assert keyed.asleep(batch, 10).tolist() == [False, True, False, False, True, False]
