@@ -56,13 +56,14 @@ PAYMENTS_STATE = (
 
 
 def asleep(batch: pa.RecordBatch, watermark_ms: int) -> np.ndarray:
-    """Marks saved states that nothing can change now: their timer is not due, and the next row is another key's state.
+    """Marks saved states that nothing can change now: their timer is not due, and the next row is another key's.
 
     The last state of a batch stays unmarked, as the next batch may start with its rows.
     """
-    saved = np.append(batch.column("state").is_valid().to_numpy(zero_copy_only=False), False)
-    due = pc.fill_null(pc.less(batch.column("timer"), watermark_ms), False).to_numpy(zero_copy_only=False)
-    return saved[:-1] & saved[1:] & ~due
+    known = lambda flags: pc.fill_null(flags, False).to_numpy(zero_copy_only=False)
+    keys = batch.column("key")
+    alone = np.append(known(pc.not_equal(keys[:-1], keys[1:])), False)[: len(keys)]
+    return known(batch.column("state").is_valid()) & alone & ~known(pc.less(batch.column("timer"), watermark_ms))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -154,3 +154,11 @@ def test_only_states_with_new_rows_or_a_due_timer_are_awake():
         "state": [some, some, some, None, some, some],
     })
     assert keyed.asleep(batch, 10).tolist() == [False, True, False, False, True, False]
+
+
+def test_a_state_before_another_key_s_new_row_is_not_awake():
+    batch = pa.RecordBatch.from_pydict({
+        "key": ["a", "b", "c", "c"], "timer": pa.array([None] * 4, pa.int64()), "state": [{"done": True}, None, {"done": True}, None],
+    })
+    assert keyed.asleep(batch, 10).tolist() == [True, False, False, False]
+    assert keyed.asleep(batch[:0], 10).tolist() == []
