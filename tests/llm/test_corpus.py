@@ -139,6 +139,17 @@ def test_tree_gives_a_distribution():
         assert math.isclose((10**chances).sum(), 1, rel_tol=1e-6)
 
 
+def test_trees_share_their_contexts():
+    strings, text = context_tree.strings_of([b"one of the texts\n", b"un des textes\n", b"another text of these\n"])
+    unique, place = np.unique(strings, return_inverse=True)
+    n = [np.bincount(place, text == t, len(unique)) for t in range(2)]
+    decisions = list(context_tree.decisions(unique))
+    crowns = [[context_tree.crown(context_tree.branch(d, times)) for d in decisions] for times in n]
+    together = context_tree.log10_chances(unique, n, crowns)
+    assert all(np.allclose(found, _chances(unique, times)) for found, times in zip(together, n))
+    assert together[0][place][text == 0].sum() > together[1][place][text == 0].sum()
+
+
 def test_text_scores_learn_across_words_and_from_all_texts(spark):
     rng = np.random.default_rng(4)
     follows = {w: f"{w[::-1]}{i}" for i, w in enumerate("".join(rng.choice(list("abcdefgh"), 3)) for _ in range(60))}
