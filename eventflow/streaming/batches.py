@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 def write_for_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Write ``df`` as micro-batch ``batch_id``'s output under ``path``.
 
-    Only the partitions of this batch (``batch_id=N``) are replaced, so a
+    The rows go straight into this batch's folder (``batch_id=N``): as a
+    partition column, the number would have Spark sort them by it first.  A
     replayed batch overwrites its own earlier attempt and nothing else.
     """
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_cols)
-        .parquet(path)
-    )
+    writer = df.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:

@@ -10,6 +10,7 @@ from eventflow.plans import text_lines
 from eventflow.plans.sequences import order_outcomes
 from eventflow.sources.tables import CLICK_SCHEMA, LINE_SCHEMA, ORDER_EVENT_SCHEMA
 from eventflow.streaming import jobs, keyed
+from eventflow.streaming.batches import read_batches, write_for_batch
 
 FAR = 4_102_444_800_000
 
@@ -162,3 +163,12 @@ def test_a_state_before_another_key_s_new_row_is_not_awake():
     })
     assert keyed.asleep(batch, 10).tolist() == [True, False, False, False]
     assert keyed.asleep(batch[:0], 10).tolist() == []
+
+
+def test_a_batch_replaces_only_itself_and_may_be_empty(spark, scratch):
+    out = f"{scratch}/out"
+    write_for_batch(spark.range(0), out, 0)
+    assert read_batches(spark, out).count() == 0
+    for rows, batch_id in ((3, 1), (5, 2), (2, 1)):
+        write_for_batch(spark.range(rows), out, batch_id)
+    assert sorted(map(tuple, read_batches(spark, out, "id bigint").collect())) == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 2), (3, 2), (4, 2)]
