stream_follow_up_timers: clicks and their timers come from one reading

Symptom: Every batch read its held clicks eight times to lay out clicks and timers, and shuffled new clicks twice to add them up.
Evidence: Over 840,000 clicks the plans had 52 scans of cached tables and 101 exchanges; 964 tasks in 131 stages shuffled 4.9 million rows.
Fix: One reading gives each click and its due timer. New clicks are added to the pending ones in one grouping, and urls are no longer read or cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2964 -> 2354 s, shuffle 9.76 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 35.16 -> 15.04 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 10056 -> 7933 s, shuffle 42.47 -> 36.06 GB, spill 4.71 -> 0.32 GB, read 143.35 -> 65.70 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1040 -> 571 MB; with hot keys, at 1 GB of input CPU 2937 -> 2403 s, shuffle 9.00 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 32.24 -> 14.15 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -110,17 +110,17 @@ def start_follow_up_timers(
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrivals = with_arrival_watermark(batch, batch_id, state, delay_ms)
-        new = arrivals.rows.where("user_id IS NOT NULL AND ts_ms > watermark_ms").groupBy("user_id", "ts_ms").agg(F.count("*").alias("cnt"))
+        new = arrivals.rows.where("user_id IS NOT NULL AND ts_ms > watermark_ms").select("user_id", "ts_ms", F.lit(1).cast("bigint").alias("cnt"))
         held = pending.before(spark, batch_id).unionByName(new).groupBy("user_id", "ts_ms").agg(F.sum("cnt").alias("cnt")).persist()
         fires = F.col("ts_ms") + after_ms <= arrivals.after
-        # Clicks and timers in one order of time: a timer comes after the clicks of its own millisecond.
-        moments = held.select("user_id", F.col("ts_ms").alias("at_ms"), F.lit(0).alias("timer"), F.col("cnt").alias("clicks"), F.lit(0).cast("bigint").alias("armed"))
-        moments = moments.unionByName(held.where(fires).select(
-            "user_id", (F.col("ts_ms") + after_ms).alias("at_ms"), F.lit(1).alias("timer"), F.lit(0).cast("bigint").alias("clicks"), F.col("cnt").alias("armed")
-        ))
-        counted = running(moments, ["user_id"], [F.asc("at_ms"), F.asc("timer")], time_bucket("at_ms", MINUTE), [Agg("pv", "sum", F.col("clicks"))])
+        # One reading gives clicks and timers in one order of time: a timer comes after the clicks of its own millisecond.
+        timer = F.col("timer")
+        moments = held.withColumn("timer", F.explode(F.array(F.lit(0), F.lit(1)))).where((timer == 0) | fires).select(
+            "user_id", (F.col("ts_ms") + timer * after_ms).alias("at_ms"), (F.col("cnt") * (1 - timer)).alias("clicks"), (F.col("cnt") * timer).alias("armed")
+        )
+        counted = running(moments, ["user_id"], [F.asc("at_ms"), F.asc("armed")], time_bucket("at_ms", MINUTE), [Agg("pv", "sum", F.col("clicks"))])
         before = settled.before(spark, batch_id)
-        fired = counted.where("timer = 1").join(before.withColumnRenamed("pv", "earlier"), "user_id", "left")
+        fired = counted.where("armed > 0").join(before.withColumnRenamed("pv", "earlier"), "user_id", "left")
         write_for_batch(fired.select(
             "user_id", F.col("at_ms").alias("fire_ms"), "armed", (F.col("pv") + F.coalesce("earlier", F.lit(0))).alias("pv")
         ), output, batch_id)
@@ -129,7 +129,7 @@ def start_follow_up_timers(
         pending.save(held.where(~fires), batch_id)
         held.unpersist()
 
-    return start_carried(clicks, step, checkpoint, "follow_up_timers", trigger)
+    return start_carried(clicks.select("seq", "user_id", "ts_ms", "arrival_ms"), step, checkpoint, "follow_up_timers", trigger)
 
 
 def read_follow_up_timers(spark: SparkSession, output: str) -> DataFrame:

@@ -35,11 +35,11 @@ ORDERS = [(u, f"o{i}", kind, t) for i, (_, u, _, t, _) in enumerate(CLICKS[::7])
 END = (10_000, "end", "end", FAR, FAR)
 
 
-def _feed(spark, scratch, start, cuts):
+def _feed(spark, scratch, start, cuts, clicks=CLICKS):
     """Run the job on one part of the feed after the other; each run resumes from the checkpoint."""
-    bounds = [0, *cuts, len(CLICKS)]
+    bounds = [0, *cuts, len(clicks)]
     for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        rows = CLICKS[a:b] + [END] * (b == len(CLICKS))
+        rows = clicks[a:b] + [END] * (b == len(clicks))
         spark.createDataFrame(rows, CLICK_SCHEMA).coalesce(1).write.parquet(f"{scratch}/feed/part-{i}")
         stream = spark.readStream.schema(CLICK_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{scratch}/feed")
         assert start(stream).awaitTermination(300)
@@ -61,6 +61,18 @@ def _same(got, query, without_end=None):
     assert want and sorted(map(tuple, rows.select(*columns).collect()), key=repr) == want
 
 
+def _readings(monkeypatch, module):
+    """How many tables, cached ones included, the plan of each result reads that ``module`` writes from now on."""
+    readings, write = [], module.write_for_batch
+
+    def counted(df, *args):
+        readings.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        write(df, *args)
+
+    monkeypatch.setattr(module, "write_for_batch", counted)
+    return readings
+
+
 CUTS = pytest.mark.parametrize("cuts", [[], [90, 91, 200]])
 
 
@@ -102,6 +114,27 @@ def test_follow_up_timers(spark, scratch, cuts):
     _same(live_users.read_follow_up_timers(spark, f"{scratch}/out"), live_users.FOLLOW_UP_TIMERS_SQL)
 
 
+def test_clicks_of_one_millisecond_share_a_timer(spark, scratch):
+    """Also when they arrive twice or in several batches; clicks without a user or a time set none."""
+    a, b = START, START + 10_000
+    clicks = [
+        (1, "a", "./x", a, a), (1, "a", "./x", a, a), (2, None, "./x", a, a), (3, "a", None, a, a + 1), (4, "a", "./x", None, a + 2),
+        (5, "", "./x", a + 1, a + 3), (6, "a", "./y", b, b), (7, "a", "./y", b + 1, b + 1),
+    ]
+    _feed(spark, scratch, lambda s: live_users.start_follow_up_timers(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), [1, 3], clicks)
+    got = live_users.read_follow_up_timers(spark, f"{scratch}/out").select("user_id", "fire_ms", "armed", "pv").collect()
+    assert sorted(map(tuple, got)) == [
+        ("", a + 10_001, 1, 1), ("a", a + 10_000, 3, 4), ("a", b + 10_000, 1, 5), ("a", b + 10_001, 1, 5)
+    ]
+
+
+def test_clicks_and_timers_come_from_one_reading(spark, scratch, monkeypatch):
+    """Rows, busy users and their totals take two readings each at most, and the users' settled clicks one."""
+    readings = _readings(monkeypatch, live_users)
+    _feed(spark, scratch, lambda s: live_users.start_follow_up_timers(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), [150])
+    assert len(readings) == 2 and max(readings) <= 5
+
+
 @CUTS
 def test_sessions_stay_current(spark, scratch, cuts):
     _feed(spark, scratch, lambda s: live_users.start_session_count(s, f"{scratch}/table", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), cuts)
