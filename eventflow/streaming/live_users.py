@@ -45,6 +45,9 @@ def start_user_activity(clicks: DataFrame, output: str, state: str, checkpoint:
             "ts_ms", (-F.col("arrival_ms")).alias("before_ms"), (-F.col("seq")).alias("before_seq"), "url"
         ))
         held = users.before(batch.sparkSession, batch_id)
+        # The state comes first: it reads the batch once, and the running values find it cached for their readings.
+        new = rows.select("user_id", F.lit(1).cast("bigint").alias("cnt"), latest.alias("latest"))
+        users.save(held.unionByName(new).groupBy("user_id").agg(F.sum("cnt").alias("cnt"), F.max("latest").alias("latest")), batch_id)
         earlier = held.select("user_id", F.col("cnt").alias("cnt_before"), F.col("latest").alias("latest_before"))
         seen = _arrival_running(rows, ["user_id"], Agg("cnt", "count", F.lit(1)), Agg("latest", "max", latest)).join(earlier, "user_id", "left")
         top = F.greatest("latest", "latest_before")
@@ -52,8 +55,6 @@ def start_user_activity(clicks: DataFrame, output: str, state: str, checkpoint:
             "seq", "user_id", (F.col("cnt") + F.coalesce("cnt_before", F.lit(0))).alias("cnt"),
             top["ts_ms"].alias("max_ts_ms"), (-top["before_seq"]).alias("max_seq"), top["url"].alias("max_url"),
         ), output, batch_id)
-        new = rows.groupBy("user_id").agg(F.count("*").alias("cnt"), F.max(latest).alias("latest"))
-        users.save(held.unionByName(new).groupBy("user_id").agg(F.sum("cnt").alias("cnt"), F.max("latest").alias("latest")), batch_id)
 
     return start_carried(clicks, step, checkpoint, "user_activity", trigger)
 

@@ -102,6 +102,36 @@ def test_activity_after_each_click(spark, scratch, cuts):
     _same(live_users.read_user_activity(spark, f"{scratch}/out"), live_users.USER_ACTIVITY_SQL, "user_id != 'end'")
 
 
+def test_activity_counts_every_delivery(spark, scratch):
+    """Clicks that come twice count twice, also in the next batch; one without a time or user is no latest click."""
+    clicks = [
+        (1, "a", "./x", START, START), (1, "a", "./x", START, START), (2, "", None, START, START), (3, "b", "./x", None, START + 1),
+        (1, "a", "./x", START, START), (4, None, "./z", START + 9, START + 2), (5, "b", None, START, START + 3), (6, "", "./y", START, START + 4),
+    ]
+    _feed(spark, scratch, lambda s: live_users.start_user_activity(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), [4, 7], clicks)
+    got = live_users.read_user_activity(spark, f"{scratch}/out").where("user_id != 'end'").select("user_id", "cnt", "seq", "max_ts_ms", "max_seq", "max_url")
+    assert sorted(map(tuple, got.collect())) == [
+        ("", 1, 2, START, 2, None), ("", 2, 6, START, 2, None),
+        ("a", 1, 1, START, 1, "./x"), ("a", 2, 1, START, 1, "./x"), ("a", 3, 1, START, 1, "./x"),
+        ("b", 1, 3, None, None, None), ("b", 2, 5, START, 5, None),
+    ]
+
+
+def test_activity_reads_a_batch_once(spark, scratch, monkeypatch):
+    """The batch is cached in full before the running values read it side by side."""
+    filled, write = [], live_users.write_for_batch
+
+    def noted(df, *args):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        cached = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "InMemoryRelation"]
+        filled.extend(leaf.cacheBuilder().isCachedColumnBuffersLoaded() for leaf in cached)
+        write(df, *args)
+
+    monkeypatch.setattr(live_users, "write_for_batch", noted)
+    _feed(spark, scratch, lambda s: live_users.start_user_activity(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), [150])
+    assert filled and all(filled)
+
+
 @CUTS
 def test_leader_after_each_click(spark, scratch, cuts):
     _feed(spark, scratch, lambda s: live_users.start_running_leader(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), cuts)
