stream_follow_up_timers: the state is saved before the results

Symptom: The table of held clicks was not cached yet when the running values read it in four places at once, so each place started a stage to fill the cache.
Evidence: Over 840,000 clicks a run had 622 tasks in 111 stages; 144 of these tasks belonged to such repeated stages.
Fix: The users' settled and pending clicks are saved first. That reads the held clicks once and leaves them cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2964 -> 2354 s, shuffle 9.76 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 35.16 -> 15.04 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 10056 -> 7933 s, shuffle 42.47 -> 36.06 GB, spill 4.71 -> 0.32 GB, read 143.35 -> 65.70 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1040 -> 571 MB; with hot keys, at 1 GB of input CPU 2937 -> 2403 s, shuffle 9.00 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 32.24 -> 14.15 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -114,20 +114,21 @@ def start_follow_up_timers(
         new = arrivals.rows.where("user_id IS NOT NULL AND ts_ms > watermark_ms").select("user_id", "ts_ms", F.lit(1).cast("bigint").alias("cnt"))
         held = pending.before(spark, batch_id).unionByName(new).groupBy("user_id", "ts_ms").agg(F.sum("cnt").alias("cnt")).persist()
         fires = F.col("ts_ms") + after_ms <= arrivals.after
+        before = settled.before(spark, batch_id)
+        # The state comes first: it reads the held clicks once, and the running values find them cached for their readings.
+        done = held.where(fires).groupBy("user_id").agg(F.sum("cnt").alias("pv"))
+        settled.save(before.unionByName(done).groupBy("user_id").agg(F.sum("pv").alias("pv")), batch_id)
+        pending.save(held.where(~fires), batch_id)
         # One reading gives clicks and timers in one order of time: a timer comes after the clicks of its own millisecond.
         timer = F.col("timer")
         moments = held.withColumn("timer", F.explode(F.array(F.lit(0), F.lit(1)))).where((timer == 0) | fires).select(
             "user_id", (F.col("ts_ms") + timer * after_ms).alias("at_ms"), (F.col("cnt") * (1 - timer)).alias("clicks"), (F.col("cnt") * timer).alias("armed")
         )
         counted = running(moments, ["user_id"], [F.asc("at_ms"), F.asc("armed")], time_bucket("at_ms", MINUTE), [Agg("pv", "sum", F.col("clicks"))])
-        before = settled.before(spark, batch_id)
         fired = counted.where("armed > 0").join(before.withColumnRenamed("pv", "earlier"), "user_id", "left")
         write_for_batch(fired.select(
             "user_id", F.col("at_ms").alias("fire_ms"), "armed", (F.col("pv") + F.coalesce("earlier", F.lit(0))).alias("pv")
         ), output, batch_id)
-        done = held.where(fires).groupBy("user_id").agg(F.sum("cnt").alias("pv"))
-        settled.save(before.unionByName(done).groupBy("user_id").agg(F.sum("pv").alias("pv")), batch_id)
-        pending.save(held.where(~fires), batch_id)
         held.unpersist()
 
     return start_carried(clicks.select("seq", "user_id", "ts_ms", "arrival_ms"), step, checkpoint, "follow_up_timers", trigger)

@@ -117,8 +117,9 @@ def test_activity_counts_every_delivery(spark, scratch):
     ]
 
 
-def test_activity_reads_a_batch_once(spark, scratch, monkeypatch):
-    """The batch is cached in full before the running values read it side by side."""
+@pytest.mark.parametrize("start", [live_users.start_user_activity, live_users.start_follow_up_timers])
+def test_clicks_are_cached_once(spark, scratch, monkeypatch, start):
+    """Cached tables are filled before the running values read them side by side."""
     filled, write = [], live_users.write_for_batch
 
     def noted(df, *args):
@@ -128,7 +129,7 @@ def test_activity_reads_a_batch_once(spark, scratch, monkeypatch):
         write(df, *args)
 
     monkeypatch.setattr(live_users, "write_for_batch", noted)
-    _feed(spark, scratch, lambda s: live_users.start_user_activity(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), [150])
+    _feed(spark, scratch, lambda s: start(s, f"{scratch}/out", f"{scratch}/state", f"{scratch}/ckpt", trigger=NOW), [150])
     assert filled and all(filled)
 
 
