@@ -45,6 +45,7 @@ def start_clicks_to_stores(
             finished = f"{state}/{store}"
             if read_batches(batch.sparkSession, f"{finished}/batch_id={batch_id}", "n bigint") is None:
                 write(PAYLOADS[store](batch), batch_id)
-                write_for_batch(batch.sparkSession.range(1).select(F.col("id").alias("n")), finished, batch_id)
+                note = batch.sparkSession.range(0, 1, numPartitions=1)  # else every core gets a task for the one row
+                write_for_batch(note.select(F.col("id").alias("n")), finished, batch_id)
 
     return start_carried(clicks, step, checkpoint, "clicks_to_stores", trigger)

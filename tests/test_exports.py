@@ -120,3 +120,18 @@ def test_stream_keeps_four_stores_current_through_a_failure(spark, scratch):
     assert _stored(f"{scratch}/hash/0") == [("a", "./y"), ("b", None)] and _stored(f"{scratch}/hash/1") == [("a", "./y"), ("b", None)]
     assert [d for d, _ in _stored(f"{scratch}/index")] == [1, 2, 4, 5, 6, 7]
     assert set(_stored(f"{scratch}/cells")) == {("a", "info", "./x", "1"), ("a", "info", "./y", "1"), ("b", "info", "./x", "1")}
+
+
+def test_one_task_notes_a_finished_write(spark, scratch, monkeypatch):
+    tasks, write = [], stores.write_for_batch
+
+    def counted(df, *args):
+        tasks.append(df.rdd.getNumPartitions())
+        write(df, *args)
+
+    monkeypatch.setattr(stores, "write_for_batch", counted)
+    spark.createDataFrame(CLICKS, CLICK_SCHEMA).write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema(CLICK_SCHEMA).parquet(f"{scratch}/feed")
+    writers = {store: lambda rows, n: None for store in stores.PAYLOADS}
+    assert stores.start_clicks_to_stores(stream, writers, f"{scratch}/state", f"{scratch}/ckpt", {"availableNow": True}).awaitTermination(300)
+    assert tasks == [1] * len(writers)
